@@ -41,3 +41,38 @@ def json_record(*fields: Column | str) -> Column:
 def first_present(*cols: Column) -> Column:
     """The first non-null of ``cols``."""
     return F.coalesce(*cols)
+
+
+MS_PER_HOUR = 3_600_000
+MS_PER_DAY = 86_400_000
+
+
+def floor_ms(ms: Column, size_ms: int) -> Column:
+    """Epoch milliseconds rounded down to a multiple of ``size_ms`` (from the epoch)."""
+    return ms - F.pmod(ms, F.lit(size_ms))
+
+
+def utc_hour_of_ms(ms: Column) -> Column:
+    """The UTC hour of epoch milliseconds, as a TIMESTAMP, whatever the session zone."""
+    return F.timestamp_millis(floor_ms(ms, MS_PER_HOUR))
+
+
+def utc_date_of_ms(ms: Column) -> Column:
+    """The UTC date of epoch milliseconds, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC date of a TIMESTAMP, whatever the session zone."""
+    return utc_date_of_ms(F.unix_millis(ts))
+
+
+def epoch_ms(value) -> int:
+    """A ``datetime`` (naive means UTC) or ``date`` as epoch milliseconds."""
+    import calendar
+    import datetime as dt
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return calendar.timegm(value.timetuple()) * 1000 + value.microsecond // 1000
+    return calendar.timegm(value.timetuple()) * 1000

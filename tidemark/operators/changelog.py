@@ -22,6 +22,7 @@ def latest_by_key(
     payload: Sequence[str],
     op: str = "op",
     keep_deleted: bool = False,
+    keep_order: bool = False,
 ) -> DataFrame:
     """The last row per key in log order, with deleted keys left out.
 
@@ -29,11 +30,14 @@ def latest_by_key(
     Spark computes partially on the map side: however many changes one key
     has, each task sends one candidate per key to the shuffle, so a hot key
     does not overload a reducer.  Repeated copies of a change have the same
-    order and give the same answer.
+    order and give the same answer.  ``keep_deleted`` keeps keys whose last
+    row is a delete (a streaming sink needs them); ``keep_order`` returns the
+    order columns of the last row too.
     """
     packed = F.struct(*[F.col(c) for c in order], F.col(op).alias("_op"), *[F.col(c) for c in payload])
     last = rows.groupBy(*keys).agg(F.max(packed).alias("_last"))
-    out = last.select(*keys, F.col("_last._op").alias(op), *[F.col(f"_last.{c}").alias(c) for c in payload])
+    seq = [F.col(f"_last.{c}").alias(c) for c in order] if keep_order else []
+    out = last.select(*keys, *seq, F.col("_last._op").alias(op), *[F.col(f"_last.{c}").alias(c) for c in payload])
     if keep_deleted:
         return out
     return out.filter(F.col(op).isin(*LIVE_OPS)).drop(op)

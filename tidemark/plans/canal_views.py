@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import epoch_ms_to_timestamp, json_record, processing_time
+from tidemark.functions.columns import (
+    epoch_ms, epoch_ms_to_timestamp, json_record, processing_time, utc_date_of_ms, utc_hour_of_ms,
+)
 from tidemark.operators import canal, changelog, records as rec
 from tidemark.operators.sequence import next_value, previous_value, running_count
+from tidemark.session import checkpoint_root
 
 USERS = ("shop", "tb_user")
 ORDERS = ("shop", "tb_order")
@@ -123,11 +126,21 @@ def latest_users(records: DataFrame, as_of: dt.datetime | None = None) -> DataFr
     """
     rows = _user_rows(records)
     if as_of is not None:
-        rows = rows.filter(F.col("es").isNotNull() & (epoch_ms_to_timestamp(F.col("es")) <= F.lit(as_of)))
+        rows = rows.filter(F.col("es").isNotNull() & (F.col("es") <= F.lit(epoch_ms(as_of))))
     latest = changelog.latest_by_key(rows, ["user_id"], LOG_ORDER, USER_FIELDS)
     return latest.select("user_id", F.col("username").alias("user_name"), "mobile", "password", "create_time")
 
 
+def user_states(records: DataFrame) -> DataFrame:
+    """Last change per user_id with its order and kind, deleted keys included.
+
+    The streaming form of ``latest_users``: the sink needs deletes, and the
+    order columns let an upsert log be compacted later.
+    """
+    rows = _user_rows(records)
+    return changelog.latest_by_key(rows, ["user_id"], LOG_ORDER, USER_FIELDS, keep_deleted=True, keep_order=True)
+
+
 def _user_payload():
     return ["user_id", F.col("username").alias("user_name"), "mobile", "password", "create_time"]
 
@@ -289,7 +302,7 @@ def _counted_messages(records: DataFrame) -> DataFrame:
 def change_counts_hourly(records: DataFrame) -> DataFrame:
     """Messages and changed rows per table, change type and event hour."""
     msgs = _counted_messages(records).dropDuplicates(MESSAGE_ID)
-    hour = F.date_trunc("hour", epoch_ms_to_timestamp(F.col("es")))
+    hour = utc_hour_of_ms(F.col("es"))
     return msgs.groupBy("database", "table_name", F.col("type").alias("binlog_type"), hour.alias("event_hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("elements").cast("bigint").alias("rows_changed"),
     )
@@ -309,7 +322,7 @@ def replication_lag_hourly(records: DataFrame) -> DataFrame:
     histogram grows with the number of distinct lag values, not with the
     number of messages, so no task holds a whole group.
     """
-    lags = _lags(records).withColumn("event_hour", F.date_trunc("hour", epoch_ms_to_timestamp(F.col("es"))))
+    lags = _lags(records).withColumn("event_hour", utc_hour_of_ms(F.col("es")))
     group = ["database", "table_name", "event_hour"]
     hist = lags.groupBy(*group, "lag_ms").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*group).orderBy("lag_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -330,7 +343,7 @@ def replication_lag_approx(records: DataFrame, accuracy: int = 10_000) -> DataFr
     across tasks; with ``accuracy`` 10000 the rank error is at most n/10000.
     Message counts and maxima are exact.
     """
-    lags = _lags(records).withColumn("event_day", F.to_date(epoch_ms_to_timestamp(F.col("es"))))
+    lags = _lags(records).withColumn("event_day", utc_date_of_ms(F.col("es")))
     q = F.percentile_approx("lag_ms", [0.5, 0.95], accuracy)
     out = lags.groupBy("database", "table_name", "event_day").agg(
         F.count(F.lit(1)).alias("messages"), q.alias("_q"), F.max("lag_ms").alias("max_ms"),
@@ -382,7 +395,7 @@ def distinct_keys_daily_approx(records: DataFrame, rsd: float = 0.01) -> DataFra
     """
     msgs = canal.decode_messages(records).filter((F.col("decode_status") == "ok") & F.col("es").isNotNull())
     pk_col = F.get(F.col("pk_names"), 0)
-    keys = msgs.select("database", "table_name", F.to_date(epoch_ms_to_timestamp(F.col("es"))).alias("event_day"),
+    keys = msgs.select("database", "table_name", utc_date_of_ms(F.col("es")).alias("event_day"),
                        F.explode(F.transform("data", lambda e: e[pk_col])).alias("pk"))
     return keys.groupBy("database", "table_name", "event_day").agg(
         F.approx_count_distinct("pk", rsd).cast("double").alias("est_keys"))
@@ -413,7 +426,7 @@ def live_users_daily(records: DataFrame, first_day: dt.date = dt.date(2026, 10,
     each day; live/dead transitions are summed per day.
     """
     rows = _user_rows(records).filter(F.col("es").isNotNull() & F.col("user_id").isNotNull())
-    day = F.to_date(epoch_ms_to_timestamp(F.col("es")))
+    day = utc_date_of_ms(F.col("es"))
     rows = rows.filter(day <= F.lit(last_day)).withColumn(
         "day", F.greatest(day, F.lit(first_day)))
     packed = F.struct(*[F.col(c) for c in LOG_ORDER], F.col("op").isin(*changelog.LIVE_OPS).alias("live"))
@@ -436,8 +449,8 @@ def net_changes(records: DataFrame, start: dt.datetime = dt.datetime(2026, 10, 6
                 end: dt.datetime = dt.datetime(2026, 10, 8)) -> DataFrame:
     """Net effect per key of the user changes with event time in [start, end)."""
     rows = _user_rows(records).filter(F.col("user_id").isNotNull())
-    t = epoch_ms_to_timestamp(F.col("es"))
-    rows = rows.filter(F.col("es").isNotNull() & (t >= F.lit(start)) & (t < F.lit(end)))
+    rows = rows.filter(F.col("es").isNotNull() & (F.col("es") >= F.lit(epoch_ms(start)))
+                       & (F.col("es") < F.lit(epoch_ms(end))))
     packed = F.struct(*[F.col(c) for c in LOG_ORDER], "op", changelog.sorted_entries(F.col("image")).alias("entries"),
                       *USER_FIELDS)
     ends = rows.groupBy("user_id").agg(F.min(packed).alias("f"), F.max(packed).alias("l"))
@@ -531,3 +544,65 @@ def before_image_breaks(records: DataFrame) -> DataFrame:
         changelog.differing_columns(F.col("image"), F.col("prev.image")).alias("columns"),
     )
     return checked.filter(F.size("columns") > 0)
+
+
+def key_rename_chains(records: DataFrame) -> DataFrame:
+    """Link every renamed user_id to the id it carries at the end of the log.
+
+    Each id keeps only its last outgoing rename.  Walks advance one edge per
+    round with a join, in parallel for all ids, and stop at an id without an
+    outgoing edge or before revisiting an id (a cycle).  The loop runs once per
+    edge of the longest walk; each round's frontier is checkpointed to keep
+    the plan short.
+    """
+    checkpoint_root(records.sparkSession)
+    renames = key_change_updates(records).filter(F.col("old_user_id").isNotNull() & F.col("new_user_id").isNotNull())
+    last = renames.groupBy("old_user_id").agg(
+        F.max(F.struct("src_partition", "src_offset", "row_index", "new_user_id")).alias("_e"))
+    edges = last.select(F.col("old_user_id").alias("src"), F.col("_e.new_user_id").alias("dst")).checkpoint()
+    walks = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("cur"), F.lit(1).alias("hops"),
+                         F.array("src", "dst").alias("path"))
+    finished = []
+    while True:
+        step = walks.join(edges, walks["cur"] == edges["src"], "left")
+        stop = step["dst"].isNull() | F.array_contains(step["path"], step["dst"])
+        step = step.select("user_id", "cur", "hops", "path", "dst", stop.alias("_stop")).checkpoint()
+        finished.append(step.filter("_stop").select("user_id", F.col("cur").alias("final_user_id"),
+                                                    F.col("hops").cast("int").alias("hops")))
+        walks = step.filter(~F.col("_stop")).select(
+            "user_id", F.col("dst").alias("cur"), (F.col("hops") + 1).alias("hops"),
+            F.array_append("path", F.col("dst")).alias("path"))
+        if walks.isEmpty():
+            break
+    out = finished[0]
+    for f in finished[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def topic_metadata(records: DataFrame) -> DataFrame:
+    """Each record's envelope as columns; values are reduced to their length."""
+    out = records.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("record_ts"),
+        F.col("timestampType").alias("timestamp_type"), "headers",
+        F.lit(None).cast("int").alias("leader_epoch"),
+        F.col("key").cast("string").alias("key_text"),
+        F.length("value").alias("value_bytes"),
+    )
+    return out.dropDuplicates(["topic", "partition", "offset"])
+
+
+def topic_progress(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per topic partition: records, offset bounds, resume offset, time bounds."""
+    parts = None
+    for name, df in tables.items():
+        narrow = df.select(F.lit(name).alias("source_table"), "topic", "partition", "offset", "timestamp",
+                           F.col("value").isNull().alias("null_value")).dropDuplicates(["topic", "partition", "offset"])
+        parts = narrow if parts is None else parts.unionByName(narrow)
+    out = parts.groupBy("source_table", "topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+        F.count(F.when(F.col("null_value"), 1)).alias("null_values"),
+    )
+    return out.select("source_table", "topic", "partition", "records", "min_offset", "max_offset",
+                      (F.col("max_offset") + 1).alias("next_offset"), "first_ts", "last_ts", "null_values")

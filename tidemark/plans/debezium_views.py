@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import epoch_ms_to_timestamp, json_record
+from tidemark.functions.columns import epoch_ms_to_timestamp, utc_date
 from tidemark.operators import changelog, debezium as dbz, records as rec
 
 MEMBERS_TOPIC = "east.crm.members"
@@ -127,7 +127,7 @@ def latest_payments(records: DataFrame) -> DataFrame:
 def payments_daily_totals(records: DataFrame) -> DataFrame:
     """Exact totals of currently paid payments per UTC day and currency."""
     paid = latest_payments(records).filter((F.col("status") == "PAID") & F.col("paid_at").isNotNull())
-    return paid.groupBy(F.to_date("paid_at").alias("pay_day"), "currency").agg(
+    return paid.groupBy(utc_date(F.col("paid_at")).alias("pay_day"), "currency").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(38,2)").alias("total_amount"))
 
 
@@ -176,18 +176,26 @@ def _member_log_rows(records: DataFrame, updates_without_before: bool = False) -
     ).dropDuplicates(["topic", "src_partition", "src_offset", "step"]).drop("topic")
 
 
+def export_feed_rows(snapshot: DataFrame) -> DataFrame:
+    """The export part of ``table_change_feed``."""
+    return snapshot_rows(snapshot).select(
+        "op", "user_id", *MEMBER_FIELDS, "seq_major", "seq_minor",
+        F.lit(0).alias("step"), F.lit(None).cast("bigint").alias("src_offset"))
+
+
+def log_feed_rows(records: DataFrame) -> DataFrame:
+    """The log part of ``table_change_feed``."""
+    return _member_log_rows(records).select("op", "user_id", *MEMBER_FIELDS, "seq_major", "seq_minor",
+                                            "step", "src_offset")
+
+
 def table_change_feed(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     """The member table as one changelog: export rows first, then the log.
 
     Order of a key: ``(seq_major, seq_minor, src_offset, step)``; export rows
     have ``seq_major`` -1 so they sort first.
     """
-    snap = snapshot_rows(snapshot).select(
-        "op", "user_id", *MEMBER_FIELDS, "seq_major", "seq_minor",
-        F.lit(0).alias("step"), F.lit(None).cast("bigint").alias("src_offset"))
-    log = _member_log_rows(records).select("op", "user_id", *MEMBER_FIELDS, "seq_major", "seq_minor",
-                                           "step", "src_offset")
-    return snap.unionByName(log)
+    return export_feed_rows(snapshot).unionByName(log_feed_rows(records))
 
 
 def _member_payload():
@@ -207,6 +215,15 @@ def snapshot_to_upsert(snapshot: DataFrame, records: DataFrame) -> DataFrame:
                               carry=["origin", "src_partition", "src_offset", "step"])
 
 
+def member_events(records: DataFrame) -> DataFrame:
+    """Member events that can be applied to a table, with their binlog position.
+
+    One row per record: op, ``file_no``, ``pos``, the record position and the
+    typed image (the old image for a delete).
+    """
+    return _member_events(records)
+
+
 def _member_events(records: DataFrame) -> DataFrame:
     events = _events(records, MEMBERS_TOPIC).filter(
         (F.col("decode_status") == "ok") | (F.col("decode_status") == "missing_image") & F.col("missing_before_only"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,17 +27,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     It is read from ``spark.checkpoint.dir`` or from the SparkContext's
-    checkpoint directory.  Jobs that write intermediate tables or streaming
-    checkpoints put them under this folder so that they survive the loss of
-    any executor.
+    checkpoint directory, which is set from it when missing.  Jobs that write
+    intermediate tables or streaming checkpoints put them under this folder so
+    that they survive the loss of any executor.  Only a local session without
+    either setting gets a temporary folder; a cluster session must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir for the session"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("no shared checkpoint folder: set spark.checkpoint.dir for the session")
+        # A single-machine session has no shared storage to name; a private
+        # temporary folder serves as its checkpoint root.
+        root = tempfile.mkdtemp(prefix="tidemark-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

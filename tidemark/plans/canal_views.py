@@ -606,3 +606,134 @@ def topic_progress(tables: dict[str, DataFrame]) -> DataFrame:
     )
     return out.select("source_table", "topic", "partition", "records", "min_offset", "max_offset",
                       (F.col("max_offset") + 1).alias("next_offset"), "first_ts", "last_ts", "null_values")
+
+
+# ---- reference SQL ---------------------------------------------------------
+# DuckDB statements over views named after the captured tables.  They decode
+# the messages with DuckDB's own JSON functions, so they share no code with the
+# Spark jobs above and serve as an independent statement of their results.
+
+DECODED_CANAL_MESSAGES_SQL = """
+WITH canal_distinct AS (
+    SELECT DISTINCT topic, "partition" AS src_partition, "offset" AS src_offset, value
+    FROM canal_records
+), canal_text AS (
+    SELECT topic, src_partition, src_offset, try(decode(value)) AS v
+    FROM canal_distinct
+    WHERE value IS NOT NULL AND octet_length(value) > 0
+), canal_obj AS (
+    SELECT *, CASE WHEN v IS NOT NULL AND json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS is_obj
+    FROM canal_text
+), canal_msg AS (
+    SELECT topic, src_partition, src_offset, is_obj,
+           CASE WHEN is_obj THEN json_extract_string(v, '$.type') END AS type,
+           CASE WHEN is_obj THEN coalesce(json_extract(v, '$.isDdl')::VARCHAR = 'true', false)
+                ELSE false END AS is_ddl,
+           CASE WHEN is_obj THEN json_extract_string(v, '$.database') END AS database,
+           CASE WHEN is_obj THEN json_extract_string(v, '$.table') END AS table_name,
+           CASE WHEN is_obj THEN json_extract_string(v, '$.sql') END AS sql,
+           CASE WHEN is_obj THEN TRY_CAST(json_extract(v, '$.es')::VARCHAR AS BIGINT) END AS es,
+           CASE WHEN is_obj THEN TRY_CAST(json_extract(v, '$.ts')::VARCHAR AS BIGINT) END AS ts,
+           CASE WHEN is_obj THEN json_extract_string(v, '$.pkNames[0]') END AS pk_col,
+           CASE WHEN is_obj AND json_type(v, '$.data') = 'ARRAY' THEN json_extract(v, '$.data[*]') END AS data,
+           CASE WHEN is_obj AND json_type(v, '$.old') = 'ARRAY' THEN json_extract(v, '$.old[*]') END AS old
+    FROM canal_obj
+), canal_status AS (
+    SELECT *,
+        CASE WHEN NOT is_obj THEN 'malformed'
+             WHEN coalesce(type NOT IN ('INSERT', 'UPDATE', 'DELETE'), true) AND NOT is_ddl THEN 'unknown_type'
+             WHEN type IN ('INSERT', 'UPDATE', 'DELETE') AND data IS NULL THEN 'no_data'
+             WHEN type IN ('INSERT', 'UPDATE', 'DELETE') AND list_bool_or(list_transform(data, lambda e:
+                  NOT coalesce(regexp_full_match(json_extract_string(e, '$."' || pk_col || '"'), '[+-]?[0-9]+')
+                      AND TRY_CAST(json_extract_string(e, '$."' || pk_col || '"') AS BIGINT) IS NOT NULL, false)))
+                  THEN 'bad_key'
+             WHEN is_ddl THEN 'ddl'
+             ELSE 'ok' END AS status
+    FROM canal_msg
+), canal_elems AS (
+    SELECT *, data[i + 1] AS after_json, old[i + 1] AS old_json
+    FROM (SELECT *, unnest(range(len(data))) AS i FROM canal_status WHERE status = 'ok')
+)
+"""
+
+DELETED_USER_ROWS_SQL = DECODED_CANAL_MESSAGES_SQL + """
+SELECT 'DELETE' AS binlog_type, epoch_ms(es) AS binlog_es,
+       CAST(json_extract_string(after_json, '$.user_id') AS BIGINT) AS user_id,
+       json_extract_string(after_json, '$.username') AS username,
+       json_extract_string(after_json, '$.mobile') AS mobile,
+       json_extract_string(after_json, '$.password') AS password,
+       json_extract_string(after_json, '$.create_time') AS create_time,
+       src_partition, src_offset, CAST(i AS INTEGER) AS row_index
+FROM canal_elems
+WHERE database = 'shop' AND table_name = 'tb_user' AND type = 'DELETE'
+"""
+
+CURRENT_USERS_SQL = DECODED_CANAL_MESSAGES_SQL + """
+, user_rows AS (
+    SELECT CAST(CASE WHEN type = 'UPDATE' AND json_exists(old_json, '$.user_id')
+                     THEN json_extract_string(old_json, '$.user_id')
+                     ELSE json_extract_string(after_json, '$.user_id') END AS BIGINT) AS user_id,
+           '-U' AS op, src_partition, src_offset, i, 0 AS step, NULL AS after_json
+    FROM canal_elems WHERE database = 'shop' AND table_name = 'tb_user' AND type = 'UPDATE'
+    UNION ALL
+    SELECT CAST(json_extract_string(after_json, '$.user_id') AS BIGINT),
+           CASE type WHEN 'INSERT' THEN '+I' WHEN 'UPDATE' THEN '+U' ELSE '-D' END,
+           src_partition, src_offset, i, CASE WHEN type = 'UPDATE' THEN 1 ELSE 0 END, after_json
+    FROM canal_elems WHERE database = 'shop' AND table_name = 'tb_user'
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id
+                                 ORDER BY src_partition DESC, src_offset DESC, i DESC, step DESC) AS rn
+    FROM user_rows
+)
+SELECT user_id, json_extract_string(after_json, '$.username') AS user_name,
+       json_extract_string(after_json, '$.mobile') AS mobile,
+       json_extract_string(after_json, '$.password') AS password,
+       json_extract_string(after_json, '$.create_time') AS create_time
+FROM ranked WHERE rn = 1 AND op IN ('+I', '+U')
+"""
+
+HOURLY_CHANGE_COUNTS_SQL = DECODED_CANAL_MESSAGES_SQL + """
+SELECT database, table_name, type AS binlog_type, epoch_ms(es - es % 3600000) AS event_hour,
+       count(*) AS messages, CAST(sum(len(data)) AS BIGINT) AS rows_changed
+FROM canal_status WHERE status = 'ok'
+GROUP BY ALL
+"""
+
+DDL_STATEMENTS_SQL = DECODED_CANAL_MESSAGES_SQL + """
+SELECT database, table_name, type AS ddl_type, sql AS statement, epoch_ms(es) AS event_ts,
+       src_partition, src_offset
+FROM canal_status WHERE status <> 'malformed' AND is_ddl
+"""
+
+KEY_CHANGING_UPDATES_SQL = DECODED_CANAL_MESSAGES_SQL + """
+SELECT * FROM (
+    SELECT CAST(CASE WHEN json_exists(old_json, '$.user_id') THEN json_extract_string(old_json, '$.user_id')
+                     ELSE json_extract_string(after_json, '$.user_id') END AS BIGINT) AS old_user_id,
+           CAST(json_extract_string(after_json, '$.user_id') AS BIGINT) AS new_user_id,
+           src_partition, src_offset, CAST(i AS INTEGER) AS row_index, epoch_ms(es) AS event_ts
+    FROM canal_elems WHERE database = 'shop' AND table_name = 'tb_user' AND type = 'UPDATE'
+) WHERE old_user_id IS DISTINCT FROM new_user_id
+"""
+
+QUARANTINED_RECORDS_SQL = DECODED_CANAL_MESSAGES_SQL + """
+SELECT s.src_partition, s.src_offset, s.status AS reason, try(decode(d.value)) AS raw
+FROM canal_status s JOIN canal_distinct d USING (topic, src_partition, src_offset)
+WHERE s.status IN ('malformed', 'unknown_type', 'no_data', 'bad_key')
+"""
+
+TOPIC_PARTITION_PROGRESS_SQL = """
+WITH t AS (
+    SELECT DISTINCT 'canal_records' AS source_table, topic, "partition", "offset",
+           timezone('UTC', "timestamp") AS ts, value IS NULL AS null_value FROM canal_records
+    UNION ALL
+    SELECT DISTINCT 'debezium_records', topic, "partition", "offset",
+           timezone('UTC', "timestamp"), value IS NULL FROM debezium_records
+    UNION ALL
+    SELECT DISTINCT 'history_records', topic, "partition", "offset",
+           timezone('UTC', "timestamp"), value IS NULL FROM history_records
+)
+SELECT source_table, topic, "partition" AS "partition", count(*) AS records,
+       min("offset") AS min_offset, max("offset") AS max_offset, max("offset") + 1 AS next_offset,
+       min(ts) AS first_ts, max(ts) AS last_ts, count(*) FILTER (WHERE null_value) AS null_values
+FROM t GROUP BY ALL
+"""

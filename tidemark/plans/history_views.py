@@ -57,3 +57,29 @@ def to_upsert(records: DataFrame) -> DataFrame:
     paired = (F.col("_next.op") == "+U") & (F.col("_next.user_id") == F.col("user_id"))
     return rec.upsert_records(ok, ["user_id"], FIELDS, key_changed=~F.coalesce(paired, F.lit(False)),
                               carry=["src_partition", "src_offset"])
+
+
+#: DuckDB reference SQL for ``inserts`` over a view named ``history_records``.
+HISTORY_INSERT_ROWS_SQL = """
+WITH h AS (
+    SELECT DISTINCT topic, "partition" AS src_partition, "offset" AS src_offset, value FROM history_records
+), t AS (
+    SELECT *, try(decode(value)) AS v FROM h
+), o AS (
+    SELECT *, CASE WHEN v IS NOT NULL AND json_valid(v)
+                   THEN coalesce(json_type(v) = 'OBJECT' AND json_type(v, '$.data') = 'OBJECT', false)
+                   ELSE false END AS ok
+    FROM t
+), k AS (
+    SELECT *, CASE WHEN ok THEN json_extract_string(v, '$.data.user_id') END AS uid FROM o
+)
+SELECT json_extract_string(v, '$.op') AS op, CAST(uid AS BIGINT) AS user_id,
+       json_extract_string(v, '$.data.user_name') AS user_name,
+       json_extract_string(v, '$.data.mobile') AS mobile,
+       json_extract_string(v, '$.data.password') AS password,
+       json_extract_string(v, '$.data.create_time') AS create_time,
+       src_partition, src_offset
+FROM k
+WHERE ok AND regexp_full_match(coalesce(uid, ''), '[+-]?[0-9]+') AND TRY_CAST(uid AS BIGINT) IS NOT NULL
+  AND json_extract_string(v, '$.op') = '+I'
+"""

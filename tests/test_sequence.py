@@ -12,7 +12,7 @@ ROWS = st.lists(
 
 
 def _expected(rows):
-    prev, nxt, count = {}, {}, {}
+    prev, nxt, count, nxt_flag = {}, {}, {}, {}
     by_key = {}
     for k, p, o, flag in rows:
         by_key.setdefault(k, []).append((p, o, flag))
@@ -28,7 +28,9 @@ def _expected(rows):
             count[(k, p, o)] = seen
             later = [q for q in items[i + 1:]]
             nxt[(k, p, o)] = later[0][1] if later else None
-    return prev, nxt, count
+            flagged = [q for q in later if q[2]]
+            nxt_flag[(k, p, o)] = flagged[0][1] if flagged else None
+    return prev, nxt, count, nxt_flag
 
 
 @settings(max_examples=12, deadline=None)
@@ -40,9 +42,11 @@ def test_scans_match_replay(spark, rows):
     out = previous_value(df, ["k"], order, F.col("o"), "prev", where=F.col("flag"), chunk=chunk)
     out = next_value(out, ["k"], order, F.col("o"), "nxt", chunk=chunk)
     out = running_count(out, ["k"], order, F.col("flag"), "n", chunk=chunk)
-    prev, nxt, count = _expected(rows)
+    out = next_value(out, ["k"], order, F.col("o"), "nxt_flag", where=F.col("flag"), chunk=chunk)
+    prev, nxt, count, nxt_flag = _expected(rows)
     for r in out.collect():
         key = (r.k, r.p, r.o)
         assert r.prev == prev[key]
         assert r.nxt == nxt[key]
         assert r.n == count[key]
+        assert r.nxt_flag == nxt_flag[key]

@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from tidemark.functions.columns import (
     epoch_ms, epoch_ms_to_timestamp, json_record, processing_time, utc_date_of_ms, utc_hour_of_ms,
 )
+from tidemark.sources.topics import dedupe_on, distinct_capture
 from tidemark.operators import canal, changelog, records as rec
-from tidemark.operators.sequence import next_value, previous_value, running_count
+from tidemark.operators.sequence import Count, Following, next_value, previous_value, scan
 from tidemark.session import checkpoint_root
 
 USERS = ("shop", "tb_user")
@@ -60,9 +61,14 @@ def _row_time():
 
 
 def changelog_rows(records: DataFrame) -> DataFrame:
-    """Every Canal message of every table expanded to text changelog rows."""
-    rows = canal.expand(canal.decode_messages(records))
-    return rows.select("topic", *canal.CHANGELOG_COLUMNS).dropDuplicates(ROW_ID).drop("topic")
+    """Every Canal message of every table expanded to text changelog rows.
+
+    The output carries every image, so copies are removed from the raw
+    records first (a hash aggregate on the record and its bytes) rather than
+    from the expanded rows, whose maps only a sorting aggregate can compare.
+    """
+    rows = canal.expand(canal.decode_messages(distinct_capture(records)))
+    return rows.select(*canal.CHANGELOG_COLUMNS)
 
 
 def quarantined(records: DataFrame) -> DataFrame:
@@ -70,7 +76,7 @@ def quarantined(records: DataFrame) -> DataFrame:
     msgs = canal.decode_messages(records).filter(F.col("decode_status").isin(*canal.REASONS))
     return msgs.select(
         "topic", "src_partition", "src_offset", F.col("decode_status").alias("reason"), "raw"
-    ).dropDuplicates(MESSAGE_ID).drop("topic")
+    ).transform(dedupe_on, MESSAGE_ID).drop("topic")
 
 
 def _listing(records: DataFrame, change_type: str, with_proc_time: bool) -> DataFrame:
@@ -88,7 +94,7 @@ def _listing(records: DataFrame, change_type: str, with_proc_time: bool) -> Data
     cols += [image[c].alias(c) for c in USER_FIELDS]
     cols += ["src_partition", "src_offset", "row_index"]
     out = el.select("topic", *cols)
-    return out.dropDuplicates(["topic", "src_partition", "src_offset", "row_index"]).drop("topic")
+    return dedupe_on(out, ["topic", "src_partition", "src_offset", "row_index"]).drop("topic")
 
 
 def inserts(records: DataFrame) -> DataFrame:
@@ -113,9 +119,8 @@ def with_metadata(records: DataFrame, keys: list[str] | None = None) -> DataFram
     keys = list(canal.METADATA_KEYS) if keys is None else keys
     meta = canal.metadata_columns(keys, {"table": "table_name", "sql-type": "sql_type", "pk-names": "pk_names",
                                          "ingestion-timestamp": "ingestion_ts", "event-timestamp": "event_ts"})
-    rows = canal.expand(canal.decode_messages(records))
-    out = rows.select("topic", *meta, "src_partition", "src_offset", "row_index", "step")
-    return out.dropDuplicates(ROW_ID).drop("topic")
+    rows = canal.expand(canal.decode_messages(distinct_capture(records)))
+    return rows.select(*meta, "src_partition", "src_offset", "row_index", "step")
 
 
 def latest_users(records: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -160,7 +165,7 @@ def to_upsert(records: DataFrame) -> DataFrame:
         key_changed=~F.col("user_id").eqNullSafe(F.col("new_user_id")),
         carry=["topic", "src_partition", "src_offset", "row_index", "step"],
     )
-    return out.dropDuplicates(ROW_ID).drop("topic")
+    return dedupe_on(out, ROW_ID).drop("topic")
 
 
 def to_history(records: DataFrame) -> DataFrame:
@@ -168,7 +173,7 @@ def to_history(records: DataFrame) -> DataFrame:
     rows = _user_rows(records).select("topic", "op", *_user_payload(), *LOG_ORDER)
     out = rec.history_records(rows, ["user_id", "user_name", "mobile", "password", "create_time"],
                               carry=["topic", *LOG_ORDER])
-    return out.dropDuplicates(ROW_ID).drop("topic")
+    return dedupe_on(out, ROW_ID).drop("topic")
 
 
 def _order_rows(records: DataFrame) -> DataFrame:
@@ -185,7 +190,7 @@ def order_changes(records: DataFrame) -> DataFrame:
     amount) is left out whole; ``order_conversion_quarantine`` lists it.
     """
     rows = _order_rows(records).select("topic", "op", *ORDER_SCHEMA.fieldNames(), *LOG_ORDER)
-    return rows.dropDuplicates(ROW_ID).drop("topic")
+    return dedupe_on(rows, ROW_ID).drop("topic")
 
 
 def order_conversion_quarantine(records: DataFrame) -> DataFrame:
@@ -193,7 +198,7 @@ def order_conversion_quarantine(records: DataFrame) -> DataFrame:
     msgs = canal.good_messages(canal.decode_messages(records), *ORDERS)
     bad = msgs.filter(canal.conversion_errors(ORDER_SCHEMA))
     return bad.select("topic", "src_partition", "src_offset", F.lit("bad_value").alias("reason"), "raw") \
-        .dropDuplicates(MESSAGE_ID).drop("topic")
+        .transform(dedupe_on, MESSAGE_ID).drop("topic")
 
 
 def latest_orders(records: DataFrame) -> DataFrame:
@@ -247,7 +252,7 @@ def key_change_updates(records: DataFrame) -> DataFrame:
         epoch_ms_to_timestamp(F.col("es")).alias("event_ts"),
     )
     out = el.filter(~F.col("old_user_id").eqNullSafe(F.col("new_user_id")))
-    return out.dropDuplicates(["topic", "src_partition", "src_offset", "row_index"]).drop("topic")
+    return dedupe_on(out, ["topic", "src_partition", "src_offset", "row_index"]).drop("topic")
 
 
 def ddl_events(records: DataFrame) -> DataFrame:
@@ -258,7 +263,7 @@ def ddl_events(records: DataFrame) -> DataFrame:
         "topic", "database", "table_name", F.col("type").alias("ddl_type"), F.col("sql").alias("statement"),
         epoch_ms_to_timestamp(F.col("es")).alias("event_ts"), "src_partition", "src_offset",
     )
-    return out.dropDuplicates(MESSAGE_ID).drop("topic")
+    return dedupe_on(out, MESSAGE_ID).drop("topic")
 
 
 def late_captures(records: DataFrame, threshold_ms: int = 600_000) -> DataFrame:
@@ -270,7 +275,7 @@ def late_captures(records: DataFrame, threshold_ms: int = 600_000) -> DataFrame:
         epoch_ms_to_timestamp(F.col("es")).alias("event_ts"), epoch_ms_to_timestamp(F.col("ts")).alias("ingest_ts"),
         lag.alias("lag_ms"),
     )
-    return out.dropDuplicates(MESSAGE_ID).drop("topic")
+    return dedupe_on(out, MESSAGE_ID).drop("topic")
 
 
 def resent_messages(records: DataFrame) -> DataFrame:
@@ -284,7 +289,7 @@ def resent_messages(records: DataFrame) -> DataFrame:
         "topic", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
         F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("size"),
     )
-    valid = msgs.select(*MESSAGE_ID).join(digests, MESSAGE_ID).dropDuplicates(MESSAGE_ID)
+    valid = msgs.select(*MESSAGE_ID).join(digests, MESSAGE_ID).transform(dedupe_on, MESSAGE_ID)
     groups = valid.groupBy("topic", "src_partition", "digest", "size").agg(
         F.min("src_offset").alias("first_offset"), F.max("src_offset").alias("last_offset"),
         F.count(F.lit(1)).alias("copies"),
@@ -301,7 +306,7 @@ def _counted_messages(records: DataFrame) -> DataFrame:
 
 def change_counts_hourly(records: DataFrame) -> DataFrame:
     """Messages and changed rows per table, change type and event hour."""
-    msgs = _counted_messages(records).dropDuplicates(MESSAGE_ID)
+    msgs = _counted_messages(records).transform(dedupe_on, MESSAGE_ID)
     hour = utc_hour_of_ms(F.col("es"))
     return msgs.groupBy("database", "table_name", F.col("type").alias("binlog_type"), hour.alias("event_hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("elements").cast("bigint").alias("rows_changed"),
@@ -309,7 +314,7 @@ def change_counts_hourly(records: DataFrame) -> DataFrame:
 
 
 def _lags(records: DataFrame) -> DataFrame:
-    msgs = _counted_messages(records).filter(F.col("es").isNotNull()).dropDuplicates(MESSAGE_ID)
+    msgs = _counted_messages(records).filter(F.col("es").isNotNull()).transform(dedupe_on, MESSAGE_ID)
     return msgs.select("database", "table_name", "es", (F.col("ts") - F.col("es")).alias("lag_ms"))
 
 
@@ -357,7 +362,7 @@ def _key_changes(records: DataFrame) -> DataFrame:
     msgs = canal.decode_messages(records).filter(F.col("decode_status") == "ok")
     pk_col = F.get(F.col("pk_names"), 0)
     keyed = msgs.select(*MESSAGE_ID, "database", "table_name",
-                        F.transform("data", lambda e: e[pk_col]).alias("pks")).dropDuplicates(MESSAGE_ID)
+                        F.transform("data", lambda e: e[pk_col]).alias("pks")).transform(dedupe_on, MESSAGE_ID)
     return keyed.select("database", "table_name", F.explode("pks").alias("pk")) \
         .groupBy("database", "table_name", "pk").agg(F.count(F.lit(1)).alias("changes"))
 
@@ -411,7 +416,7 @@ def column_change_counts(records: DataFrame) -> DataFrame:
             F.coalesce(F.map_keys(p["o"]), F.array().cast("array<string>")),
             lambda k: F.struct(k.alias("column_name"), (~p["o"][k].eqNullSafe(p["d"][k])).alias("changed"))
         ))).alias("cols"),
-    ).dropDuplicates(MESSAGE_ID)
+    ).transform(dedupe_on, MESSAGE_ID)
     cols = per_msg.select("database", "table_name", F.inline("cols"))
     return cols.groupBy("database", "table_name", "column_name").agg(
         F.count(F.lit(1)).alias("named"), F.count(F.when(F.col("changed"), 1)).alias("changed"))
@@ -483,13 +488,14 @@ def to_debezium_events(records: DataFrame) -> DataFrame:
         F.lit(USERS[0]).alias("db"), F.lit(USERS[1]).alias("table_name"), F.col("es").alias("ts_ms"),
         "src_partition", "src_offset", "row_index",
     )
-    return out.dropDuplicates(["topic", "src_partition", "src_offset", "row_index"]).drop("topic")
+    return dedupe_on(out, ["topic", "src_partition", "src_offset", "row_index"]).drop("topic")
 
 
 def user_lifetimes(records: DataFrame) -> DataFrame:
     """Per user key: first insert, last delete, counts, and whether it is live."""
-    rows = _user_rows(records).filter(F.col("user_id").isNotNull()).withColumn("t", _row_time())
-    rows = rows.dropDuplicates(ROW_ID)
+    rows = _user_rows(records).filter(F.col("user_id").isNotNull()).select(
+        "topic", "user_id", "op", *LOG_ORDER, _row_time().alias("t"))
+    rows = dedupe_on(rows, ROW_ID)
     seq = F.struct(*[F.col(c) for c in LOG_ORDER])
     out = rows.groupBy("user_id").agg(
         F.min(F.when(F.col("op") == "+I", F.struct(seq.alias("s"), F.col("t").alias("t"))))["t"].alias("first_insert"),
@@ -507,11 +513,11 @@ def user_versions(records: DataFrame) -> DataFrame:
     Ordinals and next-change times come from chunked scans (see
     ``operators.sequence``), so a hot key is split across many tasks.
     """
-    rows = _user_rows(records).filter(F.col("user_id").isNotNull()).withColumn("t", _row_time())
-    rows = rows.dropDuplicates(ROW_ID)
+    rows = _user_rows(records).filter(F.col("user_id").isNotNull()).select(
+        "topic", "user_id", "op", *USER_FIELDS, *LOG_ORDER, _row_time().alias("t"))
+    rows = dedupe_on(rows, ROW_ID)
     live = F.col("op").isin(*changelog.LIVE_OPS)
-    rows = running_count(rows, ["user_id"], LOG_ORDER, live, "version")
-    rows = next_value(rows, ["user_id"], LOG_ORDER, F.col("t"), "valid_to")
+    rows = scan(rows, ["user_id"], LOG_ORDER, [Count("version", live), Following("valid_to", F.col("t"))])
     out = rows.filter(live).select(
         "user_id", F.col("username").alias("user_name"), "mobile", "password", "create_time",
         F.col("version").cast("int"), F.col("t").alias("valid_from"), "valid_to",
@@ -523,7 +529,7 @@ def user_versions(records: DataFrame) -> DataFrame:
 def order_status_durations(records: DataFrame) -> DataFrame:
     """Seconds each order spent in each status, from closed intervals."""
     rows = _order_rows(records).filter(F.col("order_id").isNotNull()).withColumn("t", _row_time())
-    rows = rows.select("topic", "op", "order_id", "status", "t", *LOG_ORDER).dropDuplicates(ROW_ID)
+    rows = rows.select("topic", "op", "order_id", "status", "t", *LOG_ORDER).transform(dedupe_on, ROW_ID)
     rows = next_value(rows, ["order_id"], LOG_ORDER, F.col("t"), "t_end")
     closed = rows.filter(F.col("op").isin(*changelog.LIVE_OPS) & F.col("t_end").isNotNull())
     secs = (F.unix_micros(F.col("t_end")) - F.unix_micros(F.col("t"))) / F.lit(1_000_000.0)
@@ -533,8 +539,8 @@ def order_status_durations(records: DataFrame) -> DataFrame:
 
 def before_image_breaks(records: DataFrame) -> DataFrame:
     """Updates and deletes whose before image differs from the key's last after image."""
-    rows = _user_rows(records).filter(F.col("user_id").isNotNull())
-    rows = rows.select("topic", "user_id", "op", "image", *LOG_ORDER).dropDuplicates(ROW_ID)
+    rows = _user_rows(distinct_capture(records)).filter(F.col("user_id").isNotNull())
+    rows = rows.select("user_id", "op", "image", *LOG_ORDER)
     live = F.col("op").isin(*changelog.LIVE_OPS)
     carried = F.struct(F.col("src_offset").alias("offset"), F.col("image").alias("image"))
     rows = previous_value(rows, ["user_id"], LOG_ORDER, carried, "prev", where=live)
@@ -589,7 +595,7 @@ def topic_metadata(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("key_text"),
         F.length("value").alias("value_bytes"),
     )
-    return out.dropDuplicates(["topic", "partition", "offset"])
+    return dedupe_on(out, ["topic", "partition", "offset"])
 
 
 def topic_progress(tables: dict[str, DataFrame]) -> DataFrame:
@@ -597,7 +603,7 @@ def topic_progress(tables: dict[str, DataFrame]) -> DataFrame:
     parts = None
     for name, df in tables.items():
         narrow = df.select(F.lit(name).alias("source_table"), "topic", "partition", "offset", "timestamp",
-                           F.col("value").isNull().alias("null_value")).dropDuplicates(["topic", "partition", "offset"])
+                           F.col("value").isNull().alias("null_value")).transform(dedupe_on, ["topic", "partition", "offset"])
         parts = narrow if parts is None else parts.unionByName(narrow)
     out = parts.groupBy("source_table", "topic", "partition").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),

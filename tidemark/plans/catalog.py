@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import canal
 from tidemark.plans import canal_views as cv, debezium_views as dv, history_views as hv, roundtrip
 from tidemark.session import new_run_dir
+from tidemark.sources.topics import read_capture
 from tidemark.streaming import jobs
 
 
@@ -28,7 +29,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return read_capture(spark, table_path(tables_dir, name))
 
 
 def _canal(spark, d):

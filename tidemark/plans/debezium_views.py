@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import epoch_ms_to_timestamp, utc_date
+from tidemark.sources.topics import dedupe_on, distinct_capture
 from tidemark.operators import changelog, debezium as dbz, records as rec
 
 MEMBERS_TOPIC = "east.crm.members"
@@ -61,7 +62,7 @@ def change_log(records: DataFrame, databases: Sequence[str] = ("crm", "billing")
         F.col("topic").alias("source"), dbz.image_json(F.col("image"), drop_nulls=True).alias("data"),
         F.col("row_op").alias("op"), "src_partition", "src_offset", "step", "topic",
     )
-    return out.dropDuplicates(["topic", "src_partition", "src_offset", "step"]).drop("topic")
+    return dedupe_on(out, ["topic", "src_partition", "src_offset", "step"]).drop("topic")
 
 
 def change_log_lines(log: DataFrame) -> DataFrame:
@@ -80,12 +81,12 @@ def change_feed(records: DataFrame, databases: Sequence[str] = ("crm",)) -> Data
         dbz.image_json(F.col("after"), drop_nulls=False).alias("after"),
         "src_partition", "src_offset", "topic",
     )
-    return out.dropDuplicates(RECORD_ID).drop("topic")
+    return dedupe_on(out, RECORD_ID).drop("topic")
 
 
 def quarantined(records: DataFrame) -> DataFrame:
     """Debezium records that cannot become changelog rows, with the reason."""
-    return dbz.quarantine(_events(records)).dropDuplicates(RECORD_ID)
+    return dbz.quarantine(_events(records)).transform(dedupe_on, RECORD_ID)
 
 
 def payment_changes(records: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def payment_changes(records: DataFrame) -> DataFrame:
         F.col("row_op").alias("op"), *dbz.fit(F.col("image"), PAYMENT_SCHEMA, epoch_ms_fields=("paid_at",)),
         "src_partition", "src_offset", "step", "topic",
     )
-    return out.dropDuplicates(["topic", "src_partition", "src_offset", "step"]).drop("topic")
+    return dedupe_on(out, ["topic", "src_partition", "src_offset", "step"]).drop("topic")
 
 
 def _last_images(records: DataFrame, topic: str, key: str, schema: T.StructType,
@@ -138,7 +139,7 @@ def dedup_events(records: DataFrame) -> DataFrame:
     connector restart re-sends events with their original positions.
     """
     events = _events(records).filter(~F.col("decode_status").isin("tombstone", "malformed"))
-    ids = events.select(*RECORD_ID, "key_text", "binlog_file", "binlog_pos", "binlog_row", "op").dropDuplicates(RECORD_ID)
+    ids = events.select(*RECORD_ID, "key_text", "binlog_file", "binlog_pos", "binlog_row", "op").transform(dedupe_on, RECORD_ID)
     groups = ids.groupBy("topic", "key_text", "binlog_file", "binlog_pos", "binlog_row", "op").agg(
         F.min(F.struct("src_offset", "src_partition")).alias("_first"), F.count(F.lit(1)).alias("copies"))
     return groups.select("topic", F.col("_first.src_partition").alias("src_partition"),
@@ -150,7 +151,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
     events = _events(records).filter(~F.col("decode_status").isin("tombstone", "malformed"))
     images = events.select(*RECORD_ID, "db", "table_name", "source_ts_ms",
                            F.filter(F.array(F.map_keys("before"), F.map_keys("after")),
-                                    lambda x: x.isNotNull()).alias("_keys")).dropDuplicates(RECORD_ID)
+                                    lambda x: x.isNotNull()).alias("_keys")).transform(dedupe_on, RECORD_ID)
     cols = images.select("db", "table_name", "source_ts_ms", F.explode("_keys").alias("_k")) \
         .select("db", "table_name", "source_ts_ms", F.explode("_k").alias("column_name"))
     return cols.groupBy("db", "table_name", "column_name").agg(
@@ -173,7 +174,7 @@ def _member_log_rows(records: DataFrame, updates_without_before: bool = False) -
         F.col("row_op").alias("op"), *dbz.fit(F.col("image"), MEMBER_SCHEMA),
         dbz.binlog_file_number(F.col("binlog_file")).alias("seq_major"), F.col("binlog_pos").alias("seq_minor"),
         "step", "src_partition", "src_offset", "topic",
-    ).dropDuplicates(["topic", "src_partition", "src_offset", "step"]).drop("topic")
+    ).transform(dedupe_on, ["topic", "src_partition", "src_offset", "step"]).drop("topic")
 
 
 def export_feed_rows(snapshot: DataFrame) -> DataFrame:
@@ -233,7 +234,7 @@ def _member_events(records: DataFrame) -> DataFrame:
     return events.select(
         *RECORD_ID, "op", file_no.alias("file_no"), F.col("binlog_pos").alias("pos"),
         *dbz.fit(image, MEMBER_SCHEMA),
-    ).dropDuplicates(RECORD_ID)
+    ).transform(dedupe_on, RECORD_ID)
 
 
 def _at_or_after(position: tuple[int, int]) -> Column:
@@ -283,7 +284,7 @@ def map_changes(records: DataFrame, mapper: Callable[[DataFrame], Column], schem
     Written with built-in expressions, the mapper runs inside the JVM; Python
     logic can use ``map_changes_in_arrow``.
     """
-    events = _events(records).filter(F.col("decode_status") == "ok").dropDuplicates(RECORD_ID)
+    events = _events(distinct_capture(records)).filter(F.col("decode_status") == "ok")
     out_type = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     rows = mapper(events).cast(T.ArrayType(out_type))
     return events.select(F.inline(rows))
@@ -296,7 +297,7 @@ def map_changes_in_arrow(records: DataFrame, fn, schema: T.StructType | str) ->
     ``db``, ``table_name``, ``before``, ``after`` as JSON text, positions) and
     yields batches of ``schema``.  Spark runs it per partition, in parallel.
     """
-    events = _events(records).filter(F.col("decode_status") == "ok").dropDuplicates(RECORD_ID)
+    events = _events(distinct_capture(records)).filter(F.col("decode_status") == "ok")
     flat = events.select("topic", "src_partition", "src_offset", "op", "db", "table_name",
                          dbz.image_json(F.col("before"), False).alias("before"),
                          dbz.image_json(F.col("after"), False).alias("after"))

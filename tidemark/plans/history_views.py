@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import changelog, history, records as rec
+from tidemark.sources.topics import dedupe_on
 from tidemark.operators.sequence import next_value
 
 RECORD_ID = ["topic", "src_partition", "src_offset"]
@@ -25,13 +26,13 @@ def quarantined(records: DataFrame) -> DataFrame:
     """History records that cannot be read as changelog rows, with the reason."""
     out = decoded(records).filter(F.col("decode_status") != "ok")
     return out.select("topic", "src_partition", "src_offset", F.col("decode_status").alias("reason"), "raw") \
-        .dropDuplicates(RECORD_ID).drop("topic")
+        .transform(dedupe_on, RECORD_ID).drop("topic")
 
 
 def inserts(records: DataFrame) -> DataFrame:
     """Every inserted row of the history topic with its fields as columns."""
     ok = decoded(records).filter((F.col("decode_status") == "ok") & (F.col("op") == "+I"))
-    return ok.select("topic", "op", *FIELDS, "src_partition", "src_offset").dropDuplicates(RECORD_ID).drop("topic")
+    return ok.select("topic", "op", *FIELDS, "src_partition", "src_offset").transform(dedupe_on, RECORD_ID).drop("topic")
 
 
 def latest(records: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def to_upsert(records: DataFrame) -> DataFrame:
     partition is not processed by a single task.
     """
     rows = decoded(records).select("topic", "src_partition", "src_offset", "decode_status", "op", *FIELDS) \
-        .dropDuplicates(RECORD_ID)
+        .transform(dedupe_on, RECORD_ID)
     nxt = F.struct(F.col("op").alias("op"), F.col("user_id").alias("user_id"))
     rows = next_value(rows, ["topic", "src_partition"], ["src_offset"], nxt, "_next")
     ok = rows.filter(F.col("decode_status") == "ok")

@@ -25,7 +25,21 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 def read_capture(spark: SparkSession, path: str) -> DataFrame:
     """Read a topic capture (Parquet file or folder) as a bounded DataFrame."""
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it arrives in fewer splits than that.
+
+    Decoding JSON is the costly step, and a capture stored as a few large row
+    groups would otherwise be decoded by a few tasks.  A large capture yields
+    many more splits than cores and is returned unchanged, so no shuffle is
+    added where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,14 +112,39 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
+def distinct_capture(records: DataFrame) -> DataFrame:
+    """One copy of each record, for jobs whose outputs carry maps.
+
+    Copies are identical rows, so a whole-row ``distinct`` (a hash aggregate
+    over the record's position and bytes) removes them; the decoded maps
+    could only be compared by a sorting aggregate.  Headers are left out.
+    """
+    return records.select(*[c for c in TOPIC_COLUMNS if c != "headers"]).distinct()
+
+
 def dedupe_on(df: DataFrame, columns: list[str]) -> DataFrame:
     """Drop repeated rows of a narrowed result by its identity columns.
 
     Used after decoding and filtering: since copies of a record are identical,
     removing repeated output rows equals removing repeated input records, and
-    the shuffle then carries only the few columns that survive.
+    the shuffle then carries only the few columns that survive.  Rows without
+    map columns are de-duplicated as whole rows, which Spark does with a hash
+    aggregate; ``dropDuplicates`` on a subset would sort every row.
     """
-    return df.dropDuplicates(columns)
+    if any(_has_map(f.dataType) for f in df.schema.fields):
+        return df.dropDuplicates(columns)
+    return df.distinct()
+
+
+def _has_map(data_type) -> bool:
+    from pyspark.sql import types as T
+    if isinstance(data_type, T.MapType):
+        return True
+    if isinstance(data_type, T.ArrayType):
+        return _has_map(data_type.elementType)
+    if isinstance(data_type, T.StructType):
+        return any(_has_map(f.dataType) for f in data_type.fields)
+    return False
 
 
 def value_text(value: Column) -> Column:

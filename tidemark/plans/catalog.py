@@ -98,6 +98,10 @@ def order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cv.order_changes(_canal(spark, tables_dir))
 
 
+def order_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cv.order_conversion_quarantine(_canal(spark, tables_dir))
+
+
 def orders_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cv.latest_orders(_canal(spark, tables_dir))
 

@@ -325,3 +325,21 @@ def field_changes(events: DataFrame) -> Column:
         F.col("table_name"), F.col("key_text").alias("key"), k.alias("column_name"), F.col("op"),
         text(before, k).alias("old_value"), text(after, k).alias("new_value"),
         F.col("src_partition"), F.col("src_offset")))
+
+
+def merge_member_changes(spark, target: str, snapshot: DataFrame, records: DataFrame,
+                         position: tuple[int, int] = EXPORT_POSITION) -> int:
+    """Write the current member table to ``target`` by merging logged changes.
+
+    The first run seeds the table from the export; each run merges every
+    event at or after the export's position, by key, into the latest version
+    and commits the next one.  Merging the same events again leaves the table
+    unchanged.  Returns the committed version number.
+    """
+    from tidemark.operators.merge import merge_into_folder
+
+    seed = snapshot.select("user_id", *MEMBER_FIELDS).distinct()
+    events = _member_events(records).filter(F.col("op").isin("c", "u", "d") & _at_or_after(position))
+    changes = events.select("user_id", "file_no", "pos", "src_offset", "op", *MEMBER_FIELDS)
+    return merge_into_folder(spark, target, seed, changes, ["user_id"], ["file_no", "pos", "src_offset"],
+                             MEMBER_FIELDS, F.col("op") == "d")

@@ -82,3 +82,34 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str], order: Sequence[str]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
     last = updates.groupBy(*keys).agg(F.max(packed).alias("_l"))
     return last.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in payload])
+
+
+def topic_records(df: DataFrame, key: str, value: str, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Encode rows as Kafka records: UTF-8 key and value, and a ``seq`` header.
+
+    The header holds the row's log position as JSON so that a reader can
+    restore per-key order after at-least-once delivery.  With ``partitions``,
+    the record's topic partition is chosen from the key hash, keeping each
+    key's records in one partition.
+    """
+    seq = F.to_json(F.struct(*[F.col(c) for c in order])).cast("binary")
+    out = df.select(
+        F.col(key).cast("binary").alias("key"),
+        F.col(value).cast("binary").alias("value"),
+        F.array(F.struct(F.lit("seq").alias("key"), seq.alias("value"))).alias("headers"),
+        *[F.col(c) for c in order],
+    )
+    if partitions:
+        out = out.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    return out
+
+
+def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Write encoded records to a Kafka topic (needs Spark's Kafka package).
+
+    Delivery is at least once; readers de-duplicate on key and ``seq``.
+    """
+    cols = [c for c in ("key", "value", "headers", "partition") if c in records.columns]
+    (records.select(*cols).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+     .option("includeHeaders", "true").save())

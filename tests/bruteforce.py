@@ -112,3 +112,67 @@ def by_key(rows):
     for r in rows:
         keyed.setdefault(r["uid"], []).append(r)
     return keyed
+
+
+def debezium_events(folder):
+    from decimal import Decimal
+    out = []
+    for r in load(folder, "debezium_records"):
+        v = r["value"]
+        e = {"topic": r["topic"], "p": r["partition"], "o": r["offset"], "key": r["key"], "raw": v}
+        if v is None:
+            e["status"] = "tombstone"
+            out.append(e)
+            continue
+        try:
+            obj = json.loads(v.decode("utf-8"), parse_float=Decimal)
+        except (UnicodeDecodeError, ValueError):
+            obj = None
+        if not isinstance(obj, dict):
+            e["status"] = "malformed"
+            out.append(e)
+            continue
+        src = obj.get("source") or {}
+        e.update(op=obj.get("op"), before=obj.get("before"), after=obj.get("after"), db=src.get("db"),
+                 table=src.get("table"), file=src.get("file"), pos=src.get("pos"), row=src.get("row"),
+                 src_ts=src.get("ts_ms"))
+        if e["op"] not in ("c", "r", "u", "d"):
+            e["status"] = "unknown_op"
+        elif (e["op"] in ("c", "r", "u") and e["after"] is None) or (e["op"] in ("u", "d") and e["before"] is None):
+            e["status"] = "missing_image"
+        else:
+            e["status"] = "ok"
+        out.append(e)
+    return out
+
+
+def file_no(name):
+    return int(name.rsplit(".", 1)[1])
+
+
+def history_records(folder):
+    out = []
+    for r in load(folder, "history_records"):
+        v = r["value"]
+        h = {"p": r["partition"], "o": r["offset"], "topic": r["topic"]}
+        try:
+            obj = json.loads(v.decode("utf-8")) if v is not None else None
+        except (UnicodeDecodeError, ValueError):
+            obj = None
+        if not isinstance(obj, dict) or not isinstance(obj.get("data"), dict):
+            h["status"] = "malformed"
+            out.append(h)
+            continue
+        uid = obj["data"].get("user_id")
+        h["op"] = obj.get("op")
+        if isinstance(uid, bool) or not (isinstance(uid, int) or is_long(uid)):
+            h["status"] = "bad_key"
+        elif h["op"] not in ("+I", "-U", "+U", "-D"):
+            h["status"] = "bad_op"
+        else:
+            h["status"] = "ok"
+            h["uid"] = int(uid)
+            h["data"] = obj["data"]
+        out.append(h)
+    out.sort(key=lambda h: (h["topic"], h["p"], h["o"]))
+    return out

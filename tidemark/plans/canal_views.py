@@ -341,20 +341,46 @@ def replication_lag_hourly(records: DataFrame) -> DataFrame:
     )
 
 
+def _grid(q: float, half_width: float = 0.01, step: float = 0.0005) -> list[float]:
+    n = int(round(2 * half_width / step))
+    return [round(min(max(q - half_width + i * step, 0.0), 1.0), 6) for i in range(n + 1)]
+
+
+def _nearest_rank_pick(values, probs: list[float], q: float, n):
+    """From sketch answers at ``probs``, the one whose target rank is nearest ``q * n``.
+
+    A quantile sketch answers probability ``p`` with the value of rank about
+    ``ceil(p * n)``; picking among a fine grid of ``p`` gives a value whose
+    rank is as close to ``q * n`` as the data allows, also for small groups.
+    """
+    cands = F.transform(F.sequence(F.lit(0), F.lit(len(probs) - 1)), lambda j: F.struct(
+        F.abs(F.ceil(F.element_at(F.array(*[F.lit(p) for p in probs]), j + 1) * n) - F.lit(q) * n).alias("d"),
+        j.alias("j"), F.element_at(values, j + 1).alias("v")))
+    return F.array_min(cands)["v"]
+
+
 def replication_lag_approx(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate daily lag quantiles with bounded memory per group.
 
     ``percentile_approx`` keeps a quantile sketch per group and merges sketches
     across tasks; with ``accuracy`` 10000 the rank error is at most n/10000.
-    Message counts and maxima are exact.
+    The sketch is asked for a grid of probabilities around each quantile and
+    the answer whose rank is nearest ``q * n`` is kept.  Message counts and
+    maxima are exact.
     """
     lags = _lags(records).withColumn("event_day", utc_date_of_ms(F.col("es")))
-    q = F.percentile_approx("lag_ms", [0.5, 0.95], accuracy)
+    g50, g95 = _grid(0.5), _grid(0.95)
     out = lags.groupBy("database", "table_name", "event_day").agg(
-        F.count(F.lit(1)).alias("messages"), q.alias("_q"), F.max("lag_ms").alias("max_ms"),
+        F.count(F.lit(1)).alias("messages"),
+        F.percentile_approx("lag_ms", g50 + g95, accuracy).alias("_q"),
+        F.max("lag_ms").alias("max_ms"),
     )
+    n = F.col("messages")
+    q50 = F.slice("_q", 1, len(g50))
+    q95 = F.slice("_q", len(g50) + 1, len(g95))
     return out.select("database", "table_name", "event_day", "messages",
-                      F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), "max_ms")
+                      _nearest_rank_pick(q50, g50, 0.5, n).alias("p50_ms"),
+                      _nearest_rank_pick(q95, g95, 0.95, n).alias("p95_ms"), "max_ms")
 
 
 def _key_changes(records: DataFrame) -> DataFrame:
@@ -383,11 +409,12 @@ def hot_keys_approx(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Keys with at least ``share`` of their table's changed rows.
 
     Counts come from a partial aggregate per key, so they are exact; the
-    per-table totals are one row per table.
+    per-table totals are one row per table, and Spark broadcasts them when
+    their measured size allows.
     """
     counts = _key_changes(records)
     totals = counts.groupBy("database", "table_name").agg(F.sum("changes").alias("n"))
-    out = counts.join(F.broadcast(totals), ["database", "table_name"])
+    out = counts.join(totals, ["database", "table_name"])
     return out.filter(F.col("changes") >= F.col("n") * F.lit(share)).select(
         "database", "table_name", "pk", F.col("changes").alias("est_changes"))
 

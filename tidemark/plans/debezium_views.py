@@ -51,16 +51,18 @@ def _events(records: DataFrame, topic: str | None = None) -> DataFrame:
     return events
 
 
-def change_log(records: DataFrame, databases: Sequence[str] = ("crm", "billing")) -> DataFrame:
+def change_log(records: DataFrame, databases: Sequence[str] = ("crm", "billing"), with_key: bool = False) -> DataFrame:
     """One JSON change log ``{source, data, op}`` for the listed databases.
 
     ``data`` is the row image as a JSON object with null fields left out and
-    numbers exact; ``source`` is the record's topic.
+    numbers exact; ``source`` is the record's topic.  ``with_key`` adds the
+    record key as ``_key``, for sinks that keep each key's rows together.
     """
     rows = dbz.expand(_events(records).filter(F.col("db").isin(*databases)))
     out = rows.select(
         F.col("topic").alias("source"), dbz.image_json(F.col("image"), drop_nulls=True).alias("data"),
         F.col("row_op").alias("op"), "src_partition", "src_offset", "step", "topic",
+        *([F.col("key_text").alias("_key")] if with_key else []),
     )
     return dedupe_on(out, ["topic", "src_partition", "src_offset", "step"]).drop("topic")
 

@@ -88,7 +88,7 @@ def history_inserts_outputs() -> list[TableOutput]:
 
 def database_log_outputs(databases: Sequence[str] = ("crm", "billing")) -> list[TableOutput]:
     return [
-        TableOutput("log", lambda b: dv.change_log(b, databases), keys=["source", "src_partition"],
+        TableOutput("log", lambda b: dv.change_log(b, databases, with_key=True), keys=["source", "_key"],
                     order=["src_partition", "src_offset", "step"]),
         TableOutput("quarantine", dv.quarantined),
     ]

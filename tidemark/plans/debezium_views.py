@@ -230,7 +230,9 @@ def member_events(records: DataFrame) -> DataFrame:
 def _member_events(records: DataFrame) -> DataFrame:
     events = _events(records, MEMBERS_TOPIC).filter(
         (F.col("decode_status") == "ok") | (F.col("decode_status") == "missing_image") & F.col("missing_before_only"))
-    events = events.filter(F.col("op").isin("c", "r", "u", "d"))
+    # An insert or update needs its new image; a delete names its key in the old one.
+    events = events.filter((F.col("op").isin("c", "r", "u") & F.col("after").isNotNull())
+                           | ((F.col("op") == "d") & F.col("before").isNotNull()))
     file_no = dbz.binlog_file_number(F.col("binlog_file"))
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     return events.select(

@@ -142,3 +142,13 @@ def test_archive_once(spark, canal_capture, scratch):
     got = jobs.read_topic_archive(spark, root)
     assert got.count() == canal_capture.dropDuplicates(["topic", "partition", "offset"]).count()
     assert got.dropDuplicates(["topic", "partition", "offset"]).count() == got.count()
+
+
+def test_bounded_dedup_horizon(spark, canal_capture, scratch):
+    twice = canal_capture.unionByName(canal_capture.filter("offset % 3 = 0"))
+
+    def start(inbox, root, ckpt):
+        stream = jobs.open_stream(spark, inbox, 1, dedupe_horizon="3650 days")
+        return jobs.start_tables(stream, jobs.canal_inserts_outputs(), root, ckpt)
+    root = _run_in_two_parts(spark, twice, scratch, start)
+    _same(jobs.read_output(spark, root, "inserts").drop("procTime"), cv.inserts(canal_capture).drop("procTime"))

@@ -282,14 +282,14 @@ def resent_messages(records: DataFrame) -> DataFrame:
     """Messages delivered more than once: identical bytes at several offsets.
 
     Values are grouped by their SHA-256 digest and length, so the shuffles
-    carry 40 bytes per record instead of the message.
+    carry about 40 bytes per record instead of the message.  A valid JSON
+    object is valid UTF-8, so the digest of its text is the digest of its
+    bytes and no second pass over the records is needed.
     """
     msgs = canal.decode_messages(records).filter(~F.col("decode_status").isin("malformed", "empty"))
-    digests = records.select(
-        "topic", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("size"),
-    )
-    valid = msgs.select(*MESSAGE_ID).join(digests, MESSAGE_ID).transform(dedupe_on, MESSAGE_ID)
+    body = F.col("raw").cast("binary")
+    digests = msgs.select(*MESSAGE_ID, F.sha2(body, 256).alias("digest"), F.length(body).alias("size"))
+    valid = dedupe_on(digests, MESSAGE_ID)
     groups = valid.groupBy("topic", "src_partition", "digest", "size").agg(
         F.min("src_offset").alias("first_offset"), F.max("src_offset").alias("last_offset"),
         F.count(F.lit(1)).alias("copies"),

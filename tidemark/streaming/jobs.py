@@ -34,9 +34,20 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def open_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic capture as a stream, each record once across all batches."""
-    return read_capture_stream(spark, path, max_files_per_trigger).dropDuplicates(RECORD_ID)
+def open_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                dedupe_horizon: str | None = None) -> DataFrame:
+    """A topic capture as a stream, each record once across all batches.
+
+    By default every record identity stays in the de-duplication state, so a
+    copy is dropped however late it arrives; the state grows with the topic.
+    With ``dedupe_horizon`` (such as ``"1 day"``) identities are kept only
+    that long past the newest record timestamp seen: the state stays bounded,
+    and a copy arriving later than that would be written again.
+    """
+    stream = read_capture_stream(spark, path, max_files_per_trigger)
+    if dedupe_horizon:
+        return stream.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    return stream.dropDuplicates(RECORD_ID)
 
 
 def start_tables(stream: DataFrame, outputs: Sequence[TableOutput], root: str, checkpoint: str,

@@ -38,3 +38,13 @@ def test_top_keys_limit_before_shuffle(spark):
 def test_last_row_per_key_is_partially_aggregated(spark):
     plan = _plan(cv.latest_users(records(spark, CASES)))
     assert "partial_max" in plan or "Partial" in plan
+
+
+def test_debezium_and_history_parse_once(spark):
+    from tidemark.operators import debezium, history
+    ev = records(spark, ['{"op":"c","after":{"id":1},"source":{"db":"a","table":"t"}}'], topic="s.a.t")
+    plan = _plan(debezium.expand(debezium.decode_events(ev)))
+    assert plan.count("from_json(StructField(op") == 1 and "Exchange" not in plan
+    h = records(spark, ['{"data":{"user_id":1},"op":"+I"}']).select("value")
+    plan = _plan(history.decode_records(h).filter("decode_status = 'ok'"))
+    assert plan.count("from_json(StructField(op") == 1 and "Exchange" not in plan

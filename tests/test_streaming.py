@@ -152,3 +152,14 @@ def test_bounded_dedup_horizon(spark, canal_capture, scratch):
         return jobs.start_tables(stream, jobs.canal_inserts_outputs(), root, ckpt)
     root = _run_in_two_parts(spark, twice, scratch, start)
     _same(jobs.read_output(spark, root, "inserts").drop("procTime"), cv.inserts(canal_capture).drop("procTime"))
+
+
+def test_snapshot_upserts_stream(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    dbz = spark.read.parquet(os.path.join(base, "debezium_records.parquet"))
+    snap = spark.read.parquet(os.path.join(base, "member_snapshot.parquet"))
+
+    def start(inbox, root, ckpt):
+        return jobs.start_snapshot_upserts(spark, snap, inbox, root, ckpt, max_files_per_trigger=1)
+    root = _run_in_two_parts(spark, dbz, scratch, start)
+    _same(jobs.read_snapshot_upserts(spark, root), dv.snapshot_to_upsert(snap, dbz))

@@ -3,7 +3,7 @@
 A plain window ``partitionBy(key).orderBy(seq)`` sends all rows of a key to
 one task; a key holding a large share of the log would then be processed by a
 single core.  ``scan`` cuts each key's log into *chunks* of consecutive
-positions (by default ``offset div 2**22`` within a topic partition):
+positions (by default ``offset div 2**20`` within a topic partition):
 
 1. one window over ``(key, chunk)`` answers every row whose neighbour lies in
    the same chunk;
@@ -25,8 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Positions per chunk.  Bounds the rows one window task sorts for one key.
-DEFAULT_CHUNK = 1 << 22
+#: Positions per chunk.  Bounds the rows one window task sorts for one key:
+#: at most about a million messages' rows, however hot the key.
+DEFAULT_CHUNK = 1 << 20
 
 
 def default_chunk(order: Sequence[str], size: int = DEFAULT_CHUNK) -> Column:

@@ -350,6 +350,13 @@ def table_change_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_table_change_feed(spark, root)
 
 
+def table_snapshot_to_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = table_path(tables_dir, "debezium_records")
+    snap = _snap(spark, tables_dir)
+    root = _run(spark, "table_snapshot_to_upsert", lambda r, c: jobs.start_snapshot_upserts(spark, snap, path, r, c))
+    return jobs.read_snapshot_upserts(spark, root)
+
+
 def members_replica_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, "debezium_records")
     snap = _snap(spark, tables_dir)

@@ -205,17 +205,28 @@ def _member_payload():
     return ["user_id", F.col("username").alias("user_name"), "mobile", "password", "create_time"]
 
 
-def snapshot_to_upsert(snapshot: DataFrame, records: DataFrame) -> DataFrame:
-    """Upsert records of the member table: export rows first, then the log."""
+_UPSERT_FIELDS = ["user_id", "user_name", "mobile", "password", "create_time"]
+
+
+def export_upserts(snapshot: DataFrame) -> DataFrame:
+    """Upsert records of the export rows (origin ``snapshot``)."""
     snap = snapshot_rows(snapshot).select("op", *_member_payload(),
                                           F.lit("snapshot").alias("origin"),
                                           F.lit(None).cast("int").alias("src_partition"),
                                           F.lit(None).cast("bigint").alias("src_offset"), F.lit(0).alias("step"))
+    return rec.upsert_records(snap, ["user_id"], _UPSERT_FIELDS, carry=["origin", "src_partition", "src_offset", "step"])
+
+
+def log_upserts(records: DataFrame) -> DataFrame:
+    """Upsert records of the member log (origin ``log``); ``-U`` rows emit nothing."""
     log = _member_log_rows(records, updates_without_before=True).select(
         "op", *_member_payload(), F.lit("log").alias("origin"), "src_partition", "src_offset", "step")
-    rows = snap.unionByName(log)
-    return rec.upsert_records(rows, ["user_id"], ["user_id", "user_name", "mobile", "password", "create_time"],
-                              carry=["origin", "src_partition", "src_offset", "step"])
+    return rec.upsert_records(log, ["user_id"], _UPSERT_FIELDS, carry=["origin", "src_partition", "src_offset", "step"])
+
+
+def snapshot_to_upsert(snapshot: DataFrame, records: DataFrame) -> DataFrame:
+    """Upsert records of the member table: export rows first, then the log."""
+    return export_upserts(snapshot).unionByName(log_upserts(records))
 
 
 def member_events(records: DataFrame) -> DataFrame:

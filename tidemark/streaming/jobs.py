@@ -234,6 +234,26 @@ def read_table_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return export_rows.unionByName(log.select(*export_rows.columns))
 
 
+def start_snapshot_upserts(spark: SparkSession, snapshot: DataFrame, path: str, root: str, checkpoint: str,
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Replicate the member table to upsert records: the export once, then the log.
+
+    The export's records are written completely before the stream starts and
+    never again on a restart; log records follow in per-key order.
+    """
+    write_export_once(spark, dv.export_upserts(snapshot), root)
+    outputs = [TableOutput("log", dv.log_upserts, keys=["key"], order=["src_partition", "src_offset", "step"])]
+    return start_tables(open_stream(spark, path, max_files_per_trigger), outputs, root, checkpoint, trigger)
+
+
+def read_snapshot_upserts(spark: SparkSession, root: str) -> DataFrame:
+    """Export records followed by the log records written so far."""
+    export_rows = spark.read.parquet(f"{root}/export")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in export_rows.schema)
+    log = read_table(spark, root, "log", schema)
+    return export_rows.unionByName(log.select(*export_rows.columns))
+
+
 MEMBER_ORDER = ["file_no", "pos", "src_offset"]
 
 

@@ -67,3 +67,13 @@ def test_member_merge_is_idempotent(spark, scratch):
     assert first == rows_of(dv.snapshot_merge(snap, recs), "user_id", "username") == [(1, "a2"), (3, "c")]
     assert dv.merge_member_changes(spark, target, snap, recs) == 2
     assert rows_of(read_version(spark, target), "user_id", "username") == first
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    from tidemark.streaming.sinks import TableOutput, read_table, write_batch
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    outputs = [TableOutput("t", lambda b: b, keys=["k"], order=["k"])]
+    write_batch(batch, 0, scratch, outputs)
+    write_batch(batch, 0, scratch, outputs)
+    write_batch(batch, 1, scratch, outputs)
+    assert read_table(spark, scratch, "t").count() == 4

@@ -4,7 +4,7 @@
     python -m tidemark run canal_inserts /data/captures --out /data/reports/inserts
     python -m tidemark run latest_by_key /data/captures --show 20
 
-``--out`` writes the result as Parquet (overwriting that folder); ``--show``
+``--out`` writes the result as Parquet to a folder that must not exist yet; ``--show``
 prints the first rows.  Session settings come from ``spark-submit`` or the
 environment; the shared checkpoint folder is read from
 ``spark.checkpoint.dir``.
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     apply_recommended_conf(spark)
     result = table[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

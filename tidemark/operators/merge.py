@@ -4,8 +4,8 @@
 UPDATE / DELETE WHEN NOT MATCHED INSERT``: the current rows take the lowest
 order, every change competes by its order, and the last row per key wins
 unless it is a delete.  ``merge_into_folder`` writes the result as the next
-version of a table folder, so readers always see a complete version and a
-rerun with the same changes produces the same table.
+version of a table folder, so readers always see a complete version, a rerun
+with the same changes produces the same table, and no file is ever replaced.
 """
 
 from __future__ import annotations
@@ -85,6 +85,20 @@ def merge_into_folder(
     current = read_version(spark, target)
     current = seed.select(*keys, *payload) if current is None else current
     merged = merge_changes(current, changes, keys, order, payload, is_delete)
-    nxt = (latest_version(spark, target) or 0) + 1
-    merged.write.mode("overwrite").parquet(f"{target}/version={nxt}")
+    nxt = _highest_folder(spark, target) + 1
+    merged.write.mode("errorifexists").parquet(f"{target}/version={nxt}")
     return nxt
+
+
+def _highest_folder(spark: SparkSession, target: str) -> int:
+    """The highest version number used so far, committed or not (0 if none).
+
+    A new version never reuses the folder of an attempt that failed, so no
+    existing file is ever replaced or removed.
+    """
+    p, fs = _fs(spark, target)
+    if not fs.exists(p):
+        return 0
+    numbers = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+               if st.getPath().getName().startswith("version=")]
+    return max(numbers, default=0)

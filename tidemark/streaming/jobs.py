@@ -205,7 +205,8 @@ def write_export_once(spark: SparkSession, snapshot: DataFrame, root: str, name:
     """Write the export rows completely, once; return False if already written.
 
     The ``_SUCCESS`` marker written by Spark at commit tells a restarted job
-    that the export is complete, so it is never written twice.
+    that the export is complete, so it is never written twice; an attempt
+    that failed before its commit left only hidden temporary files.
     """
     path = f"{root}/{name}"
     jvm = spark.sparkContext._jvm
@@ -213,7 +214,7 @@ def write_export_once(spark: SparkSession, snapshot: DataFrame, root: str, name:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         return False
-    snapshot.write.mode("overwrite").parquet(path)
+    snapshot.write.mode("append").parquet(path)
     return True
 
 

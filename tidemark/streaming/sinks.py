@@ -1,10 +1,12 @@
 """Exactly-once table sinks for micro-batch jobs.
 
-Each micro-batch is written to its own folder ``<table>/batch_id=<n>`` with
-overwrite.  Spark re-runs a batch after a failure with the same id and the
-same input, so a re-run replaces whatever a failed attempt left; together
-with the checkpointed source offsets this gives exactly-once tables.  Readers
-see one table per name, partitioned by ``batch_id``.
+Each micro-batch is written to its own folder ``<table>/batch_id=<n>``.
+Spark re-runs a batch after a failure with the same id and the same input; a
+batch whose folder already holds the commit marker ``_SUCCESS`` is skipped, so
+a re-run never writes it twice, and an attempt that failed before its commit
+left only hidden temporary files, which readers ignore.  Nothing is deleted.
+Together with the checkpointed source offsets this gives exactly-once
+tables.  Readers see one table per name, partitioned by ``batch_id``.
 """
 
 from __future__ import annotations
@@ -35,16 +37,20 @@ class TableOutput:
 
 def write_batch(batch: DataFrame, batch_id: int, root: str, outputs: Sequence[TableOutput]) -> None:
     """Write every output of one micro-batch, idempotently by batch id."""
+    spark = batch.sparkSession
+    pending = [out for out in outputs if not _exists(spark, f"{root}/{out.name}/batch_id={batch_id}/_SUCCESS")]
+    if not pending:
+        return
     batch = batch.persist()
     try:
-        for out in outputs:
+        for out in pending:
             df = out.build(batch)
             if out.keys:
                 n = out.partitions or batch.sparkSession.sparkContext.defaultParallelism
                 df = df.repartition(n, *out.keys)
             if out.order:
                 df = df.sortWithinPartitions(*out.order)
-            df.write.mode("overwrite").parquet(f"{root}/{out.name}/batch_id={batch_id}")
+            df.write.mode("append").parquet(f"{root}/{out.name}/batch_id={batch_id}")
     finally:
         batch.unpersist()
 

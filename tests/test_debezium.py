@@ -120,3 +120,25 @@ def test_custom_mapper_runs_per_event(cases):
     out = dv.map_changes(cases, dv.field_changes, dv.FIELD_CHANGE_SCHEMA)
     upd = rows_of(out.filter("op = 'u'"), "column_name", "old_value", "new_value")
     assert upd == [("mobile", "null", '"m1"')]
+
+
+def test_python_mapper_over_arrow_batches(cases):
+    # Defined here so that Spark ships the function itself to the Python workers.
+    def _count_ops(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            keys = pc.binary_join_element_wise(table["db"], table["op"], "/")
+            counts = pc.value_counts(keys)
+            if len(counts) == 0:
+                continue
+            parts = [str(v).split("/") for v in counts.field("values").to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "db": [p[0] for p in parts], "op": [p[1] for p in parts],
+                "n": counts.field("counts").cast(pa.int64()).to_pylist(),
+            })
+
+    out = dv.map_changes_in_arrow(cases, _count_ops, "db string, op string, n long")
+    got = {(r.db, r.op): n for r, n in [(r, r.n) for r in out.groupBy("db", "op").agg(F.sum("n").alias("n")).collect()]}
+    assert got == {("app", "r"): 1, ("app", "c"): 1, ("app", "u"): 1, ("app", "d"): 1, ("other", "c"): 1}

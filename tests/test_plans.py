@@ -48,3 +48,16 @@ def test_debezium_and_history_parse_once(spark):
     h = records(spark, ['{"data":{"user_id":1},"op":"+I"}']).select("value")
     plan = _plan(history.decode_records(h).filter("decode_status = 'ok'"))
     assert plan.count("from_json(StructField(op") == 1 and "Exchange" not in plan
+
+
+def test_no_job_evaluates_python(spark, data_root):
+    import inspect
+    folder = os.path.join(data_root, "sf0.001")
+    batch_jobs = [fn for name, fn in inspect.getmembers(catalog, inspect.isfunction)
+                  if fn.__module__ == catalog.__name__ and not name.startswith("_")
+                  and name not in ("table_path", "key_rename_chains", "topic_archive") and not name.endswith("_stream")]
+    assert len(batch_jobs) > 40
+    for fn in batch_jobs:
+        plan = _plan(fn(spark, folder))
+        for node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"):
+            assert node not in plan, (fn.__name__, node)

@@ -17,6 +17,23 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Settings for long-running streaming jobs: the RocksDB state store keeps
+#: per-key state and record identities on local disk instead of the JVM heap,
+#: and changelog checkpointing uploads only what changed in each batch.  A
+#: checkpoint remembers its provider, so choose these before the first run.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_streaming_conf(spark: SparkSession) -> None:
+    """Set the state store options for continuous jobs (see ``STREAMING_CONF``)."""
+    for key, value in STREAMING_CONF.items():
+        spark.conf.set(key, value)
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the session options that the jobs assume (time zone, AQE)."""
     for key, value in RECOMMENDED_CONF.items():

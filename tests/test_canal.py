@@ -188,3 +188,12 @@ def test_typed_order_conversion_quarantine(spark):
     assert len(rows) == 1 and str(rows[0]["amount"]) == "12.30"
     assert str(rows[0]["update_time"]) == "2026-10-05 01:02:03"
     assert rows_of(cv.order_conversion_quarantine(recs), "src_offset") == [(1,)]
+
+
+def test_non_integer_old_key_does_not_fail_the_job(spark):
+    # A made-up update whose old image names a key that is not an integer.
+    msg = {"database": "shop", "table": "tb_user", "type": "UPDATE", "es": 1, "ts": 2, "pkNames": ["user_id"],
+           "data": [{"user_id": "4", "username": "d"}], "old": [{"user_id": "x4"}]}
+    recs = records(spark, [msg])
+    assert rows_of(cv.latest_users(recs), "user_id") == [(4,)]
+    assert rows_of(cv.key_change_updates(recs), "old_user_id", "new_user_id") == [(None, 4)]

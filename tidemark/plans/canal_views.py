@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import (
-    epoch_ms, epoch_ms_to_timestamp, json_record, processing_time, utc_date_of_ms, utc_hour_of_ms,
+    epoch_ms, epoch_ms_to_timestamp, json_record, long_from_text, processing_time, utc_date_of_ms, utc_hour_of_ms,
 )
 from tidemark.sources.topics import dedupe_on, distinct_capture
 from tidemark.operators import canal, changelog, records as rec
@@ -45,14 +45,18 @@ ORDER_SCHEMA = T.StructType([
 
 
 def _user_rows(records: DataFrame, table: tuple[str, str] = USERS) -> DataFrame:
-    """Changelog rows of the user table with typed key and text payload."""
+    """Changelog rows of the user table with typed key and text payload.
+
+    A ``-U`` row whose old key (from ``old``) is not an integer has no key to
+    apply it to and is left out of the keyed views.
+    """
     rows = canal.expand(canal.good_messages(canal.decode_messages(records), *table))
     return rows.select(
         "*",
-        F.col("pk").cast("bigint").alias("user_id"),
-        F.col("new_pk").cast("bigint").alias("new_user_id"),
+        long_from_text(F.col("pk")).alias("user_id"),
+        long_from_text(F.col("new_pk")).alias("new_user_id"),
         *[F.col("image")[c].alias(c) for c in USER_FIELDS],
-    )
+    ).filter(F.col("user_id").isNotNull())
 
 
 def _row_time():
@@ -90,7 +94,7 @@ def _listing(records: DataFrame, change_type: str, with_proc_time: bool) -> Data
     if with_proc_time:
         cols.append(processing_time().alias("procTime"))
     image = F.col("after")
-    cols += [F.col("pk").cast("bigint").alias("user_id")]
+    cols += [long_from_text(F.col("pk")).alias("user_id")]
     cols += [image[c].alias(c) for c in USER_FIELDS]
     cols += ["src_partition", "src_offset", "row_index"]
     out = el.select("topic", *cols)
@@ -246,8 +250,8 @@ def key_change_updates(records: DataFrame) -> DataFrame:
     msgs = canal.good_messages(canal.decode_messages(records), *USERS).filter(F.col("type") == "UPDATE")
     el = canal.elements(msgs).select(
         "topic",
-        F.col("pk").cast("bigint").alias("old_user_id"),
-        F.col("new_pk").cast("bigint").alias("new_user_id"),
+        long_from_text(F.col("pk")).alias("old_user_id"),
+        long_from_text(F.col("new_pk")).alias("new_user_id"),
         "src_partition", "src_offset", "row_index",
         epoch_ms_to_timestamp(F.col("es")).alias("event_ts"),
     )
@@ -506,7 +510,7 @@ def to_debezium_events(records: DataFrame) -> DataFrame:
 
     def image(img):
         return F.when(img.isNotNull(), json_record(
-            img["user_id"].cast("bigint").alias("user_id"), *[img[c].alias(c) for c in USER_FIELDS]))
+            long_from_text(img["user_id"]).alias("user_id"), *[img[c].alias(c) for c in USER_FIELDS]))
 
     op = F.when(F.col("type") == "INSERT", "c").when(F.col("type") == "UPDATE", "u").otherwise("d")
     after = F.when(F.col("type") != "DELETE", F.col("after"))

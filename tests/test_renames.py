@@ -31,3 +31,12 @@ def test_chains_and_cycles(spark):
         edges[a] = b
     assert got == walk(edges)
     assert got[1] == (3, 2) and got[7] == (9, 2) and got[5] == (4, 1)
+
+
+def test_long_chain_and_cycle_with_tail(spark):
+    # A made-up chain of 25 renames, and a tail 100 -> 101 running into the cycle 101 -> 102 -> 103 -> 101.
+    pairs = [(i, i + 1) for i in range(10, 35)] + [(100, 101), (101, 102), (102, 103), (103, 101)]
+    recs = records(spark, [rename(a, b) for a, b in pairs])
+    got = {r.user_id: (r.final_user_id, r.hops) for r in cv.key_rename_chains(recs).collect()}
+    assert got == walk(dict(pairs))
+    assert got[10] == (35, 25) and got[100] == (103, 3) and got[102] == (101, 2)

@@ -586,35 +586,39 @@ def before_image_breaks(records: DataFrame) -> DataFrame:
 def key_rename_chains(records: DataFrame) -> DataFrame:
     """Link every renamed user_id to the id it carries at the end of the log.
 
-    Each id keeps only its last outgoing rename.  Walks advance one edge per
-    round with a join, in parallel for all ids, and stop at an id without an
-    outgoing edge or before revisiting an id (a cycle).  The loop runs once per
-    edge of the longest walk; each round's frontier is checkpointed to keep
-    the plan short.
+    Each id keeps only its last outgoing rename.  A walk from an id stops at an
+    id without an outgoing edge, or before revisiting an id (a cycle).  Walks
+    are built by pointer doubling: every round, each unfinished walk appends
+    the walk already computed for the id it has reached, cut before the first
+    id it repeats, so the number of rounds grows with the logarithm of the
+    longest chain.  All walks advance together in one join per round, and each
+    round is checkpointed to keep the plan short.
     """
     checkpoint_root(records.sparkSession)
     renames = key_change_updates(records).filter(F.col("old_user_id").isNotNull() & F.col("new_user_id").isNotNull())
     last = renames.groupBy("old_user_id").agg(
         F.max(F.struct("src_partition", "src_offset", "row_index", "new_user_id")).alias("_e"))
-    edges = last.select(F.col("old_user_id").alias("src"), F.col("_e.new_user_id").alias("dst")).checkpoint()
-    walks = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("cur"), F.lit(1).alias("hops"),
-                         F.array("src", "dst").alias("path"))
-    finished = []
+    edges = last.select(F.col("old_user_id").alias("src"), F.col("_e.new_user_id").alias("dst"))
+    starts = edges.select(F.col("src").alias("_node"))
+    walks = edges.join(starts, edges["dst"] == starts["_node"], "left").select(
+        F.col("src").alias("start"), F.array("src", "dst").alias("path"),
+        (F.col("_node").isNull() | (F.col("dst") == F.col("src"))).alias("done"),
+    ).checkpoint()
     while True:
-        step = walks.join(edges, walks["cur"] == edges["src"], "left")
-        stop = step["dst"].isNull() | F.array_contains(step["path"], step["dst"])
-        step = step.select("user_id", "cur", "hops", "path", "dst", stop.alias("_stop")).checkpoint()
-        finished.append(step.filter("_stop").select("user_id", F.col("cur").alias("final_user_id"),
-                                                    F.col("hops").cast("int").alias("hops")))
-        walks = step.filter(~F.col("_stop")).select(
-            "user_id", F.col("dst").alias("cur"), (F.col("hops") + 1).alias("hops"),
-            F.array_append("path", F.col("dst")).alias("path"))
-        if walks.isEmpty():
+        active = walks.filter(~F.col("done"))
+        if active.isEmpty():
             break
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out
+        reached = walks.select(F.col("start").alias("_s2"), F.col("path").alias("_p2"), F.col("done").alias("_d2"))
+        step = active.join(reached, F.element_at("path", -1) == F.col("_s2"))
+        tail = F.slice("_p2", 2, F.size("_p2") - 1)
+        hits = F.filter(F.sequence(F.lit(1), F.size(tail)), lambda i: F.array_contains(F.col("path"), F.element_at(tail, i)))
+        step = step.select("start", "path", tail.alias("_tail"), F.array_min(hits).alias("_hit"), "_d2")
+        grown = F.when(F.col("_hit").isNull(), F.concat("path", "_tail")).otherwise(
+            F.concat("path", F.slice("_tail", 1, F.col("_hit") - 1)))
+        advanced = step.select("start", grown.alias("path"), (F.col("_hit").isNotNull() | F.col("_d2")).alias("done"))
+        walks = walks.filter(F.col("done")).unionByName(advanced).checkpoint()
+    return walks.select(F.col("start").alias("user_id"), F.element_at("path", -1).alias("final_user_id"),
+                        (F.size("path") - 1).cast("int").alias("hops"))
 
 
 def topic_metadata(records: DataFrame) -> DataFrame:

@@ -61,3 +61,20 @@ def test_no_job_evaluates_python(spark, data_root):
         plan = _plan(fn(spark, folder))
         for node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas"):
             assert node not in plan, (fn.__name__, node)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    jobs = [catalog.live_users_daily, catalog.change_counts_hourly, catalog.payments_daily_totals,
+            catalog.distinct_keys_daily_approx, catalog.point_in_time_users, catalog.net_changes_window]
+
+    def run():
+        return [sorted(map(tuple, fn(spark, folder).collect()), key=repr) for fn in jobs]
+
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == before

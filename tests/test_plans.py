@@ -78,3 +78,12 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == before
+
+
+def test_already_distinct_input_skips_the_dedup_shuffle(spark):
+    from tidemark.sources.topics import records_already_distinct
+    recs = records(spark, CASES)
+    assert "Exchange" in _plan(cv.inserts(recs))
+    with records_already_distinct():
+        plan = _plan(cv.inserts(recs))
+    assert "Exchange" not in plan and "Aggregate" not in plan

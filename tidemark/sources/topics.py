@@ -9,6 +9,8 @@ every decoder downstream is transport-agnostic.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,6 +114,24 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
+_ALREADY_DISTINCT = contextvars.ContextVar("tidemark_records_already_distinct", default=False)
+
+
+@contextlib.contextmanager
+def records_already_distinct():
+    """Within this block, treat every input as free of captured-twice copies.
+
+    Streaming jobs remove copies once, in checkpointed state, before each
+    micro-batch reaches the jobs' operators; inside the batch the jobs then
+    skip their own de-duplication shuffle.
+    """
+    token = _ALREADY_DISTINCT.set(True)
+    try:
+        yield
+    finally:
+        _ALREADY_DISTINCT.reset(token)
+
+
 def distinct_capture(records: DataFrame) -> DataFrame:
     """One copy of each record, for jobs whose outputs carry maps.
 
@@ -119,6 +139,8 @@ def distinct_capture(records: DataFrame) -> DataFrame:
     over the record's position and bytes) removes them; the decoded maps
     could only be compared by a sorting aggregate.  Headers are left out.
     """
+    if _ALREADY_DISTINCT.get():
+        return records
     return records.select(*[c for c in TOPIC_COLUMNS if c != "headers"]).distinct()
 
 
@@ -131,6 +153,8 @@ def dedupe_on(df: DataFrame, columns: list[str]) -> DataFrame:
     map columns are de-duplicated as whole rows, which Spark does with a hash
     aggregate; ``dropDuplicates`` on a subset would sort every row.
     """
+    if _ALREADY_DISTINCT.get():
+        return df
     if any(_has_map(f.dataType) for f in df.schema.fields):
         return df.dropDuplicates(columns)
     return df.distinct()

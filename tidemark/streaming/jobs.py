@@ -51,9 +51,14 @@ def open_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def start_tables(stream: DataFrame, outputs: Sequence[TableOutput], root: str, checkpoint: str,
-                 trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Run a stateless job: every batch's outputs are written under ``root``."""
-    writer = stream.writeStream.foreachBatch(batch_writer(root, outputs)).option("checkpointLocation", checkpoint)
+                 trigger: dict | None = None, name: str | None = None, input_distinct: bool = True) -> StreamingQuery:
+    """Run a stateless job: every batch's outputs are written under ``root``.
+
+    ``input_distinct`` says the stream holds each record once, as
+    ``open_stream`` ensures; pass False for a stream that may carry copies.
+    """
+    writer = stream.writeStream.foreachBatch(batch_writer(root, outputs, input_distinct)) \
+        .option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, trigger).start()

@@ -11,12 +11,15 @@ tables.  Readers see one table per name, partitioned by ``batch_id``.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.topics import records_already_distinct
+
 
 @dataclass
 class TableOutput:
@@ -35,8 +38,14 @@ class TableOutput:
     extra: dict = field(default_factory=dict)
 
 
-def write_batch(batch: DataFrame, batch_id: int, root: str, outputs: Sequence[TableOutput]) -> None:
-    """Write every output of one micro-batch, idempotently by batch id."""
+def write_batch(batch: DataFrame, batch_id: int, root: str, outputs: Sequence[TableOutput],
+                input_distinct: bool = False) -> None:
+    """Write every output of one micro-batch, idempotently by batch id.
+
+    With ``input_distinct`` the batch is known to hold each record once (the
+    stream removed copies in its state), and the outputs skip their own
+    de-duplication.
+    """
     spark = batch.sparkSession
     pending = [out for out in outputs if not _exists(spark, f"{root}/{out.name}/batch_id={batch_id}/_SUCCESS")]
     if not pending:
@@ -44,7 +53,8 @@ def write_batch(batch: DataFrame, batch_id: int, root: str, outputs: Sequence[Ta
     batch = batch.persist()
     try:
         for out in pending:
-            df = out.build(batch)
+            with records_already_distinct() if input_distinct else contextlib.nullcontext():
+                df = out.build(batch)
             if out.keys:
                 n = out.partitions or batch.sparkSession.sparkContext.defaultParallelism
                 df = df.repartition(n, *out.keys)
@@ -55,10 +65,11 @@ def write_batch(batch: DataFrame, batch_id: int, root: str, outputs: Sequence[Ta
         batch.unpersist()
 
 
-def batch_writer(root: str, outputs: Sequence[TableOutput]) -> Callable[[DataFrame, int], None]:
+def batch_writer(root: str, outputs: Sequence[TableOutput],
+                 input_distinct: bool = False) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes ``outputs`` under ``root``."""
     def _write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, root, outputs)
+        write_batch(batch, batch_id, root, outputs, input_distinct)
     return _write
 
 

@@ -197,3 +197,21 @@ def test_non_integer_old_key_does_not_fail_the_job(spark):
     recs = records(spark, [msg])
     assert rows_of(cv.latest_users(recs), "user_id") == [(4,)]
     assert rows_of(cv.key_change_updates(recs), "old_user_id", "new_user_id") == [(None, 4)]
+
+
+def test_keep_old_keys_on_key_change(cases):
+    out = cv.to_upsert(cases, on_key_change="keep")
+    assert out.count() == 7
+    assert rows_of(out.filter(F.col("value").isNull()), "src_offset") == [(4,)]
+    with pytest.raises(ValueError):
+        cv.to_upsert(cases, on_key_change="drop")
+
+
+def test_fail_fast_names_the_record(spark):
+    from pyspark.errors import PySparkException
+    msgs = canal.fail_on_bad_records(canal.decode_messages(records(spark, BAD)))
+    with pytest.raises(PySparkException) as err:
+        msgs.collect()
+    assert "undecodable Canal record" in str(err.value)
+    ok = canal.fail_on_bad_records(canal.decode_messages(records(spark, CASES[1:])))
+    assert ok.count() == 5

@@ -142,6 +142,18 @@ def decode_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def fail_on_bad_records(messages: DataFrame) -> DataFrame:
+    """Fail the job at the first record that cannot be decoded.
+
+    For pipelines that must stop rather than set records aside: the error
+    names the record's position and the reason.
+    """
+    bad = F.col("decode_status").isin(*REASONS)
+    message = F.concat(F.lit("undecodable Canal record at partition "), F.col("src_partition").cast("string"),
+                       F.lit(" offset "), F.col("src_offset").cast("string"), F.lit(": "), F.col("decode_status"))
+    return messages.filter(F.when(bad, F.raise_error(message)).isNull())
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
     """Records that cannot be decoded, with the first reason that applies."""
     return messages.filter(F.col("decode_status").isin(*REASONS)).select(

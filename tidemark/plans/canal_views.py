@@ -154,19 +154,23 @@ def _user_payload():
     return ["user_id", F.col("username").alias("user_name"), "mobile", "password", "create_time"]
 
 
-def to_upsert(records: DataFrame) -> DataFrame:
+def to_upsert(records: DataFrame, on_key_change: str = "tombstone") -> DataFrame:
     """Keyed upsert records of the user table, with tombstones.
 
     A ``-U`` whose update gives the row another user_id emits a tombstone for
     the old key; the pair is known within the element, so no shuffle is
-    needed to find it.
+    needed to find it.  ``on_key_change="keep"`` drops every ``-U`` instead,
+    leaving the old key alive as a plain upsert sink would.
     """
+    if on_key_change not in ("tombstone", "keep"):
+        raise ValueError(f"on_key_change must be 'tombstone' or 'keep', not {on_key_change!r}")
     rows = _user_rows(records).select(
         "topic", "op", *_user_payload(), "new_user_id", "src_partition", "src_offset", "row_index", "step"
     )
+    changed = ~F.col("user_id").eqNullSafe(F.col("new_user_id")) if on_key_change == "tombstone" else F.lit(False)
     out = rec.upsert_records(
         rows, ["user_id"], ["user_id", "user_name", "mobile", "password", "create_time"],
-        key_changed=~F.col("user_id").eqNullSafe(F.col("new_user_id")),
+        key_changed=changed,
         carry=["topic", "src_partition", "src_offset", "row_index", "step"],
     )
     return dedupe_on(out, ROW_ID).drop("topic")

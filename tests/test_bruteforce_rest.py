@@ -194,3 +194,21 @@ def test_window_and_alert_streams(spark, folder):
     got = {(r.src_partition, r.window_start): (r.messages, r.late_messages, r.max_lag_ms)
            for r in catalog.lag_alerts_stream(spark, folder).collect()}
     assert got == {k: v for k, v in alerts.items() if v[2] > 60_000}
+
+
+def test_table_freshness(spark, folder):
+    import pyarrow.parquet as pq
+    newest = max(r["timestamp"] for r in pq.read_table(f"{folder}/canal_records.parquet").to_pylist())
+    newest = newest.replace(tzinfo=None) if newest.tzinfo is None else newest.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    want = {}
+    for m in bf.canal_messages(folder):
+        if m["status"] == "ok":
+            k = (m["db"], m["table"])
+            es, ts = want.get(k, (None, None))
+            want[k] = (m["es"] if es is None else (es if m["es"] is None else max(es, m["es"])), m["ts"] if ts is None else max(ts, m["ts"]))
+    got = {(r.database, r.table_name): r for r in catalog.canal_table_freshness(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (es, ts) in want.items():
+        r = got[k]
+        assert r.last_event_ts == bf.ts(es) and r.last_ingest_ts == bf.ts(ts) and r.topic_last_ts == newest
+        assert abs(r.behind_seconds - (newest - bf.ts(ts)).total_seconds()) < 1e-6

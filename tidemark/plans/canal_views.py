@@ -782,3 +782,31 @@ SELECT source_table, topic, "partition" AS "partition", count(*) AS records,
        min(ts) AS first_ts, max(ts) AS last_ts, count(*) FILTER (WHERE null_value) AS null_values
 FROM t GROUP BY ALL
 """
+
+
+def table_freshness(records: DataFrame) -> DataFrame:
+    """Per Canal table: when it last changed, and how far it trails the topic.
+
+    ``last_event_ts`` and ``last_ingest_ts`` are the newest event and capture
+    times of the table's decodable row messages; ``topic_last_ts`` is the
+    newest record timestamp of the whole capture, and ``behind_seconds`` the
+    gap between the two capture times, which grows for a table that stopped
+    changing or whose capture stalled.  One aggregation per table covers every
+    record (undecodable ones under a null table); the topic-wide maximum is a
+    window over those few per-table rows.  Copies do not change maxima, so no
+    de-duplication is needed.
+    """
+    msgs = canal.decode_messages(records)
+    ok = F.col("decode_status") == "ok"
+    per_table = msgs.groupBy("database", "table_name").agg(
+        F.count(F.when(ok, 1)).alias("_n"),
+        F.max(F.when(ok, F.col("es"))).alias("_es"),
+        F.max(F.when(ok, F.col("ts"))).alias("_ts"),
+        F.max("record_ts").alias("_record_ts"),
+    )
+    topic_last = F.max("_record_ts").over(Window.partitionBy())
+    out = per_table.select("*", topic_last.alias("topic_last_ts")).filter(F.col("_n") > 0)
+    last_ingest = epoch_ms_to_timestamp(F.col("_ts"))
+    behind = (F.unix_micros("topic_last_ts") - F.unix_micros(last_ingest)) / F.lit(1_000_000.0)
+    return out.select("database", "table_name", epoch_ms_to_timestamp(F.col("_es")).alias("last_event_ts"),
+                      last_ingest.alias("last_ingest_ts"), "topic_last_ts", behind.alias("behind_seconds"))

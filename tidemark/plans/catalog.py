@@ -190,6 +190,10 @@ def before_image_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cv.before_image_breaks(_canal(spark, tables_dir))
 
 
+def canal_table_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cv.table_freshness(_canal(spark, tables_dir))
+
+
 def topic_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cv.topic_metadata(_canal(spark, tables_dir))
 

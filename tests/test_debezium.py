@@ -99,7 +99,6 @@ def test_snapshot_merge_and_reconcile(spark):
     merged = rows_of(dv.snapshot_merge(snap, recs), "user_id", "username")
     assert merged == [(1, "a2"), (3, "c")]
     assert dv.snapshot_log_reconcile(snap, recs).count() == 0
-    assert dv.snapshot_scan if hasattr(dv, "snapshot_scan") else True
     assert dv.snapshot_rows(snap).count() == 2
     ups = dv.snapshot_to_upsert(snap, recs)
     assert ups.filter("origin = 'snapshot'").count() == 2

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import epoch_ms_to_timestamp, utc_date
+from tidemark.operators import debezium as dbz, records as rec
 from tidemark.sources.topics import dedupe_on, distinct_capture
-from tidemark.operators import changelog, debezium as dbz, records as rec
 
 MEMBERS_TOPIC = "east.crm.members"
 PAYMENTS_TOPIC = "east.billing.payments"

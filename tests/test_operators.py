@@ -77,3 +77,12 @@ def test_replayed_batch_is_written_once(spark, scratch):
     write_batch(batch, 0, scratch, outputs)
     write_batch(batch, 1, scratch, outputs)
     assert read_table(spark, scratch, "t").count() == 4
+
+
+def test_kafka_options_map_consumer_settings():
+    from tidemark.sources.topics import kafka_options
+    opts = kafka_options("broker:9092", "ods_binlog", session_timeout_ms=90000, request_timeout_ms=325000)
+    assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["subscribe"] == "ods_binlog"
+    assert opts["startingOffsets"] == "earliest" and opts["includeHeaders"] == "true"
+    assert opts["kafka.session.timeout.ms"] == "90000" and opts["kafka.request.timeout.ms"] == "325000"
+    assert not any("auto.commit" in k for k in opts)

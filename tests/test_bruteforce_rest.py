@@ -212,3 +212,15 @@ def test_table_freshness(spark, folder):
         r = got[k]
         assert r.last_event_ts == bf.ts(es) and r.last_ingest_ts == bf.ts(ts) and r.topic_last_ts == newest
         assert abs(r.behind_seconds - (newest - bf.ts(ts)).total_seconds()) < 1e-6
+
+
+def test_metadata_rows(spark, folder):
+    want = {}
+    for p, o, i, s, op, img, m in bf.changelog(bf.canal_messages(folder)):
+        obj = m["obj"]
+        want[(p, o, i, s)] = (m["db"], m["table"], m["type"], obj.get("sqlType"), obj.get("pkNames"),
+                              bf.ts(m["ts"]), bf.ts(m["es"]))
+    got = {(r.src_partition, r.src_offset, r.row_index, r.step):
+           (r.database, r.table_name, r.binlog_type, r.sql_type, r.pk_names, r.ingestion_ts, r.event_ts)
+           for r in catalog.canal_metadata(spark, folder).collect()}
+    assert got == want

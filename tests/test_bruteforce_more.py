@@ -167,3 +167,50 @@ def test_approximate_reports_within_bounds(spark, folder):
             else:
                 # No rank fits a window this narrow; the nearest one is returned.
                 assert min(abs(k - q * n) for k in ranks) <= 1
+
+
+def _log_rows(folder, topic, key):
+    rows = []
+    for e in bf.debezium_events(folder):
+        if e["status"] != "ok" or e["topic"] != topic:
+            continue
+        seq = (bf.file_no(e["file"]), e["pos"], e["o"])
+        if e["op"] in ("c", "r"):
+            rows.append((*seq, 0, "+I", e["after"], e))
+        elif e["op"] == "d":
+            rows.append((*seq, 0, "-D", e["before"], e))
+        else:
+            rows.append((*seq, 0, "-U", e["before"], e))
+            rows.append((*seq, 1, "+U", e["after"], e))
+    keyed = {}
+    for r in sorted(rows, key=lambda r: r[:4]):
+        keyed.setdefault(r[5][key], []).append(r)
+    return keyed
+
+
+def test_member_versions(spark, folder):
+    want = {}
+    for uid, rs in _log_rows(folder, "east.crm.members", "user_id").items():
+        n = 0
+        for j, r in enumerate(rs):
+            if r[4] in ("+I", "+U"):
+                n += 1
+                nxt = bf.ts(rs[j + 1][6]["src_ts"]) if j + 1 < len(rs) else None
+                want[(uid, n)] = (r[5].get("username"), bf.ts(r[6]["src_ts"]), nxt)
+    got = {(r.user_id, r.version): (r.username, r.valid_from, r.valid_to)
+           for r in catalog.member_versions_scd2(spark, folder).collect()}
+    assert got == want
+
+
+def test_payment_status_durations(spark, folder):
+    want = {}
+    for pid, rs in _log_rows(folder, "east.billing.payments", "id").items():
+        for j, r in enumerate(rs[:-1]):
+            if r[4] in ("+I", "+U"):
+                k = (pid, r[5].get("status"))
+                secs, n = want.get(k, (0.0, 0))
+                want[k] = (secs + (rs[j + 1][6]["src_ts"] - r[6]["src_ts"]) / 1000.0, n + 1)
+    got = {(r.id, r.status): (r.seconds, r.intervals) for r in catalog.payment_status_durations(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (secs, n) in want.items():
+        assert got[k][1] == n and abs(got[k][0] - secs) < 1e-6

@@ -241,6 +241,14 @@ def custom_change_mapper(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.map_changes(_dbz(spark, tables_dir), dv.field_changes, dv.FIELD_CHANGE_SCHEMA)
 
 
+def member_versions_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dv.member_versions(_dbz(spark, tables_dir))
+
+
+def payment_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dv.payment_status_durations(_dbz(spark, tables_dir))
+
+
 def snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.snapshot_rows(_snap(spark, tables_dir))
 

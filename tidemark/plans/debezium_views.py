@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.columns import epoch_ms_to_timestamp, utc_date
 from tidemark.operators import debezium as dbz, records as rec
+from tidemark.operators.sequence import Count, Following, scan
 from tidemark.sources.topics import dedupe_on, distinct_capture
 
 MEMBERS_TOPIC = "east.crm.members"
@@ -358,3 +359,47 @@ def merge_member_changes(spark, target: str, snapshot: DataFrame, records: DataF
     changes = events.select("user_id", "file_no", "pos", "src_offset", "op", *MEMBER_FIELDS)
     return merge_into_folder(spark, target, seed, changes, ["user_id"], ["file_no", "pos", "src_offset"],
                              MEMBER_FIELDS, F.col("op") == "d")
+
+
+BINLOG_ORDER = ["file_no", "pos", "src_offset", "step"]
+
+
+def _timed_log_rows(records: DataFrame, topic: str, schema: T.StructType, epoch_ms_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Typed changelog rows of one table with binlog order and event time."""
+    rows = dbz.expand(_events(records, topic)).select(
+        "topic", F.col("row_op").alias("op"), *dbz.fit(F.col("image"), schema, epoch_ms_fields),
+        dbz.binlog_file_number(F.col("binlog_file")).alias("file_no"), F.col("binlog_pos").alias("pos"),
+        "src_partition", "src_offset", "step", epoch_ms_to_timestamp(F.col("source_ts_ms")).alias("t"),
+    )
+    return dedupe_on(rows, ["topic", "src_partition", "src_offset", "step"])
+
+
+def member_versions(records: DataFrame) -> DataFrame:
+    """Version history (SCD type 2) of members from the Debezium log.
+
+    Per user_id in binlog order, every ``+I`` or ``+U`` row opens a version
+    valid from its event time (``source.ts_ms``) until the key's next change
+    of any kind.  Ordinals and next times come from chunked scans, so a hot key
+    is split across tasks.
+    """
+    rows = _timed_log_rows(records, MEMBERS_TOPIC, MEMBER_SCHEMA).filter(F.col("user_id").isNotNull())
+    live = F.col("op").isin("+I", "+U")
+    rows = scan(rows, ["user_id"], BINLOG_ORDER, [Count("version", live), Following("valid_to", F.col("t"))])
+    return rows.filter(live).select(
+        "user_id", *MEMBER_FIELDS, F.col("version").cast("int"), F.col("t").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"))
+
+
+def payment_status_durations(records: DataFrame) -> DataFrame:
+    """Seconds each payment spent in each status, from closed intervals.
+
+    Per payment id in binlog order, each ``+I`` or ``+U`` row starts an
+    interval in its status that ends at the event time of the id's next row
+    of any kind; the last, open interval is left out.
+    """
+    rows = _timed_log_rows(records, PAYMENTS_TOPIC, PAYMENT_SCHEMA, ("paid_at",)).filter(F.col("id").isNotNull())
+    rows = scan(rows.select("id", "op", "status", "t", *BINLOG_ORDER, "src_partition"), ["id"], BINLOG_ORDER,
+                [Following("t_end", F.col("t"))])
+    closed = rows.filter(F.col("op").isin("+I", "+U") & F.col("t_end").isNotNull())
+    secs = (F.unix_micros("t_end") - F.unix_micros("t")) / F.lit(1_000_000.0)
+    return closed.groupBy("id", "status").agg(F.sum(secs).alias("seconds"), F.count(F.lit(1)).alias("intervals"))

@@ -165,3 +165,13 @@ def test_upserts_replay_to_latest(spark, folder):
     want = {r.user_id for r in catalog.latest_by_key(spark, folder).collect()}
     import json
     assert {json.loads(k)["user_id"] for k in table} == want
+
+
+@pytest.mark.parametrize("seed", [1, 7])
+def test_keyed_results_ignore_order_and_copies(spark, data_root, seed):
+    from pyspark.sql import functions as F
+    from tidemark.plans import canal_views as views
+    recs = spark.read.parquet(os.path.join(data_root, "sf0.001", "canal_records.parquet"))
+    shuffled = recs.unionByName(recs.sample(fraction=0.3, seed=seed)).orderBy(F.rand(seed)).repartition(5)
+    for job in (views.latest_users, views.user_lifetimes, views.live_users_daily, views.change_counts_hourly):
+        assert sorted(map(tuple, job(shuffled).collect()), key=repr) == sorted(map(tuple, job(recs).collect()), key=repr)

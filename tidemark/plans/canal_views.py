@@ -574,8 +574,10 @@ def order_status_durations(records: DataFrame) -> DataFrame:
 
 def before_image_breaks(records: DataFrame) -> DataFrame:
     """Updates and deletes whose before image differs from the key's last after image."""
-    rows = _user_rows(distinct_capture(records)).filter(F.col("user_id").isNotNull())
-    rows = rows.select("user_id", "op", "image", *LOG_ORDER)
+    # Images travel as entry arrays, which a hash aggregate can compare, so
+    # copies are removed after decoding and the decode runs once.
+    rows = _user_rows(records).select("topic", "user_id", "op", F.map_entries("image").alias("_entries"), *LOG_ORDER)
+    rows = dedupe_on(rows, ROW_ID).select("user_id", "op", F.map_from_entries("_entries").alias("image"), *LOG_ORDER)
     live = F.col("op").isin(*changelog.LIVE_OPS)
     carried = F.struct(F.col("src_offset").alias("offset"), F.col("image").alias("image"))
     rows = previous_value(rows, ["user_id"], LOG_ORDER, carried, "prev", where=live)

@@ -18,6 +18,8 @@ CASES = [
     ("canal_quarantine", cv.QUARANTINED_RECORDS_SQL),
     ("topic_progress", cv.TOPIC_PARTITION_PROGRESS_SQL),
     ("history_inserts", hv.HISTORY_INSERT_ROWS_SQL),
+    ("late_captures", cv.LATE_MESSAGES_SQL),
+    ("resent_messages", cv.REPEATED_MESSAGES_SQL),
 ]
 
 

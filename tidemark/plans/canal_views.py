@@ -812,3 +812,19 @@ def table_freshness(records: DataFrame) -> DataFrame:
     behind = (F.unix_micros("topic_last_ts") - F.unix_micros(last_ingest)) / F.lit(1_000_000.0)
     return out.select("database", "table_name", epoch_ms_to_timestamp(F.col("_es")).alias("last_event_ts"),
                       last_ingest.alias("last_ingest_ts"), "topic_last_ts", behind.alias("behind_seconds"))
+
+
+LATE_MESSAGES_SQL = DECODED_CANAL_MESSAGES_SQL + """
+SELECT src_partition, src_offset, database, table_name, type AS binlog_type,
+       epoch_ms(es) AS event_ts, epoch_ms(ts) AS ingest_ts, ts - es AS lag_ms
+FROM canal_status
+WHERE status <> 'malformed' AND es IS NOT NULL AND ts IS NOT NULL AND ts - es > 600000
+"""
+
+REPEATED_MESSAGES_SQL = DECODED_CANAL_MESSAGES_SQL + """
+SELECT d.src_partition, min(d.src_offset) AS first_offset, max(d.src_offset) AS last_offset, count(*) AS copies
+FROM canal_distinct d JOIN canal_status s USING (topic, src_partition, src_offset)
+WHERE s.status <> 'malformed'
+GROUP BY d.topic, d.src_partition, d.value
+HAVING count(*) >= 2
+"""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, embedding_dedup, language_id, license_scan, minhash_dedup, packing, secret_scan, token_counts, token_files
+from tidemark.llm import decontamination, embedding_dedup, language_id, license_scan, minhash_dedup, packing, repeated_text, secret_scan, token_counts, token_files
 from tidemark.llm.shared import new_table_path
 
 
@@ -91,6 +91,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(packing.pieces(rows, tokenizer_file("byte_bpe_50k.json"), end_id=2))
 
 
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in an earlier one too, and a digest of what remains."""
+    found = repeated_text.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "unrepeated.n_bytes", "unrepeated.n_removed", "unrepeated.n_spans", F.sha2("unrepeated.kept", 256).alias("kept_sha256"))
+
+
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the token ids of all documents to files, and returns what those files hold for each document."""
     path = new_table_path(spark, "token-files")

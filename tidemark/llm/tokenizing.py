@@ -48,7 +48,7 @@ class PieceEncoder:
     The ids of each piece are kept until `limit` pieces are known; then the memory starts anew.
     """
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 1_500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
         self.mark = self._ids(MARK)[-1]

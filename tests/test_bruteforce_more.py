@@ -46,7 +46,8 @@ def test_debezium_quarantine_and_log(spark, folder):
 def test_payments_latest_exact(spark, folder):
     last = {}
     for e in sorted(bf.debezium_events(folder), key=lambda e: (e["p"], e["o"])):
-        if e["status"] == "ok" and e["topic"] == "east.billing.payments":
+        usable = e["status"] == "ok" or e["status"] == "missing_image" and e.get("op") == "u" and e.get("after") is not None
+        if usable and e["topic"] == "east.billing.payments":
             img = e["before"] if e["op"] == "d" else e["after"]
             last[img["id"]] = (e["op"], img)
     want = {k: (Decimal(img["amount"]).quantize(Decimal("0.01")) if img.get("amount") is not None else None,

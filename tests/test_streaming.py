@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import records
 from test_canal import CASES
 from tidemark.plans import canal_views as cv, debezium_views as dv, history_views as hv
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, sinks
 
 
 def _split(df, folder, parts):
@@ -144,14 +144,14 @@ def test_archive_once(spark, canal_capture, scratch):
     assert got.dropDuplicates(["topic", "partition", "offset"]).count() == got.count()
 
 
-def test_bounded_dedup_horizon(spark, canal_capture, scratch):
-    twice = canal_capture.unionByName(canal_capture.filter("offset % 3 = 0"))
-
-    def start(inbox, root, ckpt):
-        stream = jobs.open_stream(spark, inbox, 1, dedupe_horizon="3650 days")
-        return jobs.start_tables(stream, jobs.canal_inserts_outputs(), root, ckpt)
-    root = _run_in_two_parts(spark, twice, scratch, start)
-    _same(jobs.read_output(spark, root, "inserts").drop("procTime"), cv.inserts(canal_capture).drop("procTime"))
+def test_half_finished_batch_is_written_once(spark, scratch):
+    """An attempt that left files but did not complete its folder adds nothing to the table."""
+    rows = spark.range(10)
+    out = sinks.TableOutput("numbers", lambda batch: batch)
+    rows.limit(4).write.parquet(f"{scratch}/numbers/_batch_id-0-left")
+    for _ in range(2):
+        sinks.write_batch(rows, 0, str(scratch), [out])
+    assert spark.read.parquet(f"{scratch}/numbers").count() == 10
 
 
 def test_snapshot_upserts_stream(spark, data_root, scratch):

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A base-10 integer as text: optional sign, then digits only.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def is_long_text(text: Column) -> Column:

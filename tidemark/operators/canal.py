@@ -304,7 +304,7 @@ def convert_text(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
-        return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(data_type))
+        return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(data_type))
     if isinstance(data_type, T.TimestampNTZType):
         return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), text.try_cast(data_type))
     return text.try_cast(data_type)

@@ -106,7 +106,8 @@ def _last_images(records: DataFrame, topic: str, key: str, schema: T.StructType,
                  order: Sequence[Column], epoch_ms_fields: tuple[str, ...] = (),
                  ops: Sequence[str] = ("c", "r", "u", "d"), where: Column | None = None) -> DataFrame:
     """Last event per key (partial max aggregate), deletes left out."""
-    events = _events(records, topic).filter(F.col("decode_status") == "ok").filter(F.col("op").isin(*ops))
+    usable = (F.col("decode_status") == "ok") | (F.col("decode_status") == "missing_image") & F.col("missing_before_only")
+    events = _events(records, topic).filter(usable).filter(F.col("op").isin(*ops))
     if where is not None:
         events = events.filter(where)
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
@@ -293,14 +294,14 @@ def snapshot_log_reconcile(snapshot: DataFrame, records: DataFrame,
 
 
 def map_changes(records: DataFrame, mapper: Callable[[DataFrame], Column], schema: T.StructType | str) -> DataFrame:
-    """Apply a user's event-to-rows function to every decodable event.
+    """Apply a user's event-to-rows function to every event but tombstones and malformed values.
 
     ``mapper`` receives the decoded events and returns a column of
     ``array<struct>`` matching ``schema``; each struct becomes one output row.
     Written with built-in expressions, the mapper runs inside the JVM; Python
     logic can use ``map_changes_in_arrow``.
     """
-    events = _events(distinct_capture(records)).filter(F.col("decode_status") == "ok")
+    events = _events(distinct_capture(records)).filter(~F.col("decode_status").isin("tombstone", "malformed"))
     out_type = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     rows = mapper(events).cast(T.ArrayType(out_type))
     return events.select(F.inline(rows))
@@ -313,7 +314,7 @@ def map_changes_in_arrow(records: DataFrame, fn, schema: T.StructType | str) ->
     ``db``, ``table_name``, ``before``, ``after`` as JSON text, positions) and
     yields batches of ``schema``.  Spark runs it per partition, in parallel.
     """
-    events = _events(distinct_capture(records)).filter(F.col("decode_status") == "ok")
+    events = _events(distinct_capture(records)).filter(~F.col("decode_status").isin("tombstone", "malformed"))
     flat = events.select("topic", "src_partition", "src_offset", "op", "db", "table_name",
                          dbz.image_json(F.col("before"), False).alias("before"),
                          dbz.image_json(F.col("after"), False).alias("after"))

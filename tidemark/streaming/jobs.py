@@ -25,7 +25,7 @@ from tidemark.functions.columns import epoch_ms_to_timestamp, utc_date
 from tidemark.operators import canal
 from tidemark.plans import canal_views as cv, debezium_views as dv, history_views as hv
 from tidemark.sources.topics import RECORD_ID, read_capture_stream
-from tidemark.streaming.sinks import TableOutput, batch_writer, latest_per_key, read_table
+from tidemark.streaming.sinks import TableOutput, batch_writer, latest_per_key, read_table, write_once
 
 LOG_ORDER = ["src_partition", "src_offset", "row_index", "step"]
 
@@ -34,20 +34,14 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def open_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                dedupe_horizon: str | None = None) -> DataFrame:
+def open_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic capture as a stream, each record once across all batches.
 
-    By default every record identity stays in the de-duplication state, so a
-    copy is dropped however late it arrives; the state grows with the topic.
-    With ``dedupe_horizon`` (such as ``"1 day"``) identities are kept only
-    that long past the newest record timestamp seen: the state stays bounded,
-    and a copy arriving later than that would be written again.
+    Every record identity stays in the de-duplication state, so a copy is
+    dropped however late it arrives and no distinct record is ever lost; the
+    state grows with the topic.
     """
-    stream = read_capture_stream(spark, path, max_files_per_trigger)
-    if dedupe_horizon:
-        return stream.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
-    return stream.dropDuplicates(RECORD_ID)
+    return read_capture_stream(spark, path, max_files_per_trigger).dropDuplicates(RECORD_ID)
 
 
 def start_tables(stream: DataFrame, outputs: Sequence[TableOutput], root: str, checkpoint: str,
@@ -209,18 +203,10 @@ def read_lag_alerts(spark: SparkSession, root: str) -> DataFrame:
 def write_export_once(spark: SparkSession, snapshot: DataFrame, root: str, name: str = "export") -> bool:
     """Write the export rows completely, once; return False if already written.
 
-    The ``_SUCCESS`` marker written by Spark at commit tells a restarted job
-    that the export is complete, so it is never written twice; an attempt
-    that failed before its commit left only hidden temporary files.
+    The folder appears only when all of its rows are written, so a restarted
+    job neither repeats the export nor reads part of it.
     """
-    path = f"{root}/{name}"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        return False
-    snapshot.write.mode("append").parquet(path)
-    return True
+    return write_once(snapshot, f"{root}/{name}")
 
 
 def start_table_change_feed(spark: SparkSession, snapshot: DataFrame, path: str, root: str, checkpoint: str,

@@ -2,9 +2,9 @@
 
 Each micro-batch is written to its own folder ``<table>/batch_id=<n>``.
 Spark re-runs a batch after a failure with the same id and the same input; a
-batch whose folder already holds the commit marker ``_SUCCESS`` is skipped, so
-a re-run never writes it twice, and an attempt that failed before its commit
-left only hidden temporary files, which readers ignore.  Nothing is deleted.
+batch whose folder exists is skipped.  A folder is written under a hidden name
+and renamed when it is complete, so a failed attempt leaves only what readers
+ignore, and a re-run writes each row once.  Nothing is deleted.
 Together with the checkpointed source offsets this gives exactly-once
 tables.  Readers see one table per name, partitioned by ``batch_id``.
 """
@@ -12,6 +12,7 @@ tables.  Readers see one table per name, partitioned by ``batch_id``.
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -38,6 +39,21 @@ class TableOutput:
     extra: dict = field(default_factory=dict)
 
 
+def write_once(frame: DataFrame, path: str) -> bool:
+    """Write the rows to a new folder at ``path``, all or none; return False if it exists."""
+    spark = frame.sparkSession
+    if _exists(spark, path):
+        return False
+    parent, _, name = path.rpartition("/")
+    staged = f"{parent}/_{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    frame.write.parquet(staged)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(to_path(staged), to_path(path)):
+        raise OSError(f"could not rename {staged} to {path}")
+    return True
+
+
 def write_batch(batch: DataFrame, batch_id: int, root: str, outputs: Sequence[TableOutput],
                 input_distinct: bool = False) -> None:
     """Write every output of one micro-batch, idempotently by batch id.
@@ -47,7 +63,7 @@ def write_batch(batch: DataFrame, batch_id: int, root: str, outputs: Sequence[Ta
     de-duplication.
     """
     spark = batch.sparkSession
-    pending = [out for out in outputs if not _exists(spark, f"{root}/{out.name}/batch_id={batch_id}/_SUCCESS")]
+    pending = [out for out in outputs if not _exists(spark, f"{root}/{out.name}/batch_id={batch_id}")]
     if not pending:
         return
     batch = batch.persist()
@@ -60,7 +76,7 @@ def write_batch(batch: DataFrame, batch_id: int, root: str, outputs: Sequence[Ta
                 df = df.repartition(n, *out.keys)
             if out.order:
                 df = df.sortWithinPartitions(*out.order)
-            df.write.mode("append").parquet(f"{root}/{out.name}/batch_id={batch_id}")
+            write_once(df, f"{root}/{out.name}/batch_id={batch_id}")
     finally:
         batch.unpersist()
 

@@ -5,20 +5,23 @@ from __future__ import annotations
 from math import log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.shared import GOLDEN, components, mix, settled
+from tidemark.llm.shared import GOLDEN, components, local_roots, mix, settled
 
 #: Words in a shingle, and the least weighted Jaccard similarity of near-duplicates.
 SHINGLE, SIMILARITY = 5, 0.8
 #: Signature registers: bands times rows. Pairs at 0.8 share a band but for a chance of 0.00007.
 BANDS, ROWS = 24, 5
+#: Texts of a bucket that are compared with each other in one task, at most twice as many.
+BLOCK = 512
 #: Known word hashes that a task keeps.
-WORDS = 500_000
+WORDS = 200_000
 
 
 class WordHashes(dict):
@@ -126,6 +129,32 @@ def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([overlap(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.float64())
 
 
+def _across_groups(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the groups of some texts (columns node, group and bag), as few as that takes."""
+    bags = [np.frombuffer(x, np.uint32) for x in rows["bag"]]
+    sizes = np.array([len(x) for x in bags])
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    items = np.concatenate([x.astype(np.uint64) << np.uint64(32) | _repeats(x) for x in bags])
+    _, column, count = np.unique(items, return_inverse=True, return_counts=True)
+    number = np.cumsum(count > 1) - 1  # items that two texts share, numbered
+    shared = count[column] > 1
+    owner, column = owner[shared], number[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(bags), len(bags)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, (at, at + 4096)))
+        held = np.zeros((len(bags), 4096), np.float32)
+        held[owner[part], column[part] - at] = 1
+        both += held @ held.T
+    group = rows["group"].to_numpy()
+    close = both >= SIMILARITY * (sizes[:, None] + sizes[None, :] - both)
+    a, b = np.nonzero(np.triu(close, 1) & (group[:, None] != group[None, :]))
+    roots = local_roots(len(bags), a, b)
+    node, far = rows["node"].to_numpy(), roots != np.arange(len(bags))
+    return pd.DataFrame({"a": node[far], "b": node[roots[far]]})
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """Identifies a row by its id and text; rows equal in both are copies of one document."""
     return F.xxhash64(id_column, text_column)
@@ -138,10 +167,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     or more. component_id is the smallest id of the group, kept marks the document that has it. A document without
     words (null, empty or white space) links with nothing. Repeated rows count as one document.
 
-    Equal texts are one node. Texts that share a signature band are candidates: in each band's bucket all are
-    compared with one, which links most large groups with few comparisons; those that remain in another group
-    are then compared with every text of the bucket outside their own group. Every candidate is verified by its
-    exact overlap.
+    Equal texts are one node. Texts that share a signature band are candidates, and links are verified by the exact
+    overlap. In each band's bucket, all are first compared with one, which joins most groups with few comparisons.
+    Where a bucket still holds several groups, its texts are compared across groups, in blocks of a bounded
+    size, and only the links that join groups leave a task.
     """
     rows = documents.select(row_key(id_column, text_column).alias("row_key"), F.xxhash64(text_column).alias("node"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = settled(rows.select("row_key", "node", "id", _bands("text").alias("bands")))
@@ -158,14 +187,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         return settled(pairs.join(left, "a").join(right, "b").where(_overlap("bag_a", "bag_b") >= SIMILARITY).select("a", "b"))
 
     first = linked(members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
-    groups = components(first)
-    placed = members.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("group", F.coalesce("component", "node"))
-    main = placed.where("node = pivot").select("bucket", F.col("group").alias("main"))
-    placed = settled(placed.join(main, "bucket").select("bucket", "node", "pivot", "group", "main"))
-    apart = placed.where("group <> main").select("bucket", F.col("node").alias("a"), F.col("group").alias("group_a"))
-    others = placed.where("node <> pivot").select("bucket", F.col("node").alias("b"), F.col("group").alias("group_b"), (F.col("group") != F.col("main")).alias("apart"))
-    rest = apart.join(others, "bucket").where("group_a <> group_b and (a < b or not apart)")
-    second = linked(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    placed = members.join(components(first).withColumnRenamed("id", "node"), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
+    mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low <> high")
+    dealt = placed.join(mixed.select("bucket", "blocks"), "bucket").join(bags, "node").withColumn("block", F.pmod("node", "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "group", "bag")
+    second = settled(dealt.groupBy("bucket", "low", "high").applyInPandas(_across_groups, "a long, b long"))
     groups = components(first.unionByName(second)).withColumnRenamed("id", "node")
 
     placed = signed.select("row_key", "node", "id", (F.size("bands") > 0).alias("worded"))

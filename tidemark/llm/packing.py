@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import chain
 from math import ceil
 from zlib import crc32
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.shared import settled
 from tidemark.llm.tokenizing import encoder
 
+#: Pieces of text whose ids a task keeps.
+PIECES = 250_000
 #: Pieces packed together in one task. Each group may leave one sequence partly filled.
 GROUP = 8000
 
@@ -28,7 +31,8 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int, length: int = 1024
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def cut(texts: pa.Array) -> pa.Array:
         out = []
-        for ids in encoder(tokenizer).encode(texts.to_pylist()):
+        parts = (texts.slice(at, 250).to_pylist() for at in range(0, len(texts), 250))  # bounds the memory for ids
+        for ids in chain.from_iterable(encoder(tokenizer, PIECES).encode(part) for part in parts):
             ids = np.append(ids, np.uint32(end_id)).astype("<u4")
             first = len(ids) % length or length
             edges = [0, *range(first, len(ids) + 1, length)]

@@ -105,6 +105,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, limit: int = 1_500_000) -> PieceEncoder:
     """One encoder for each Python process, so that its memory serves all of its tasks."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, limit)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.shared import GOLDEN, mix, settled
+from tidemark.llm.shared import GOLDEN, mix, settled, texts_of
 
 #: Words that a passage must share to count, and in a fingerprinted gram. Of every WINDOW - GRAM + 1 grams in a
 #: row the one with the least hash is kept, so that each shared passage of WINDOW words holds a shared fingerprint.
@@ -121,8 +121,8 @@ def _matcher(items: list[tuple[str, str]]) -> Column:
         if not held:
             held.append(Benchmark(items))
         out = []
-        for text, known in zip(texts, before, strict=True):
-            n, spans, found = held[0].match(text.as_py())
+        for text, known in zip(texts_of(texts), before, strict=True):
+            n, spans, found = held[0].match(text)
             known = known.as_py() or {"spans": [], "items": []}
             out.append({"n_words": n, "spans": merged(known["spans"], spans), "items": sorted(found.union(known["items"]))})
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))]))

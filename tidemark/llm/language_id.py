@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.shared import settled
+from tidemark.llm.shared import settled, texts_of
 
 #: Hash buckets for runs of three bytes.
 BUCKETS = 1 << 14
@@ -59,7 +59,9 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS, least_share: float = 0.01) ->
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def runs(texts: pa.Array) -> pa.Array:
-        return pa.array([_runs(x.as_py()).tolist() for x in texts], pa.list_(pa.int32()))
+        found = [_runs(x).astype(np.int32) for x in texts_of(texts)]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
     each = drawn.select("declared", runs("text").alias("runs"))
     counts = each.select("declared", F.explode("runs").alias("run")).groupBy("declared", "run").count()
@@ -92,8 +94,8 @@ def identify(documents: DataFrame, text: Column, declared: Column, host: Column,
     def likelihood(texts: pa.Array) -> pa.Array:
         """By language; null for a text without letters."""
         out = []
-        for x in texts:
-            found = _runs(x.as_py())
+        for x in texts_of(texts):
+            found = _runs(x)
             each = [table[k][found].mean() * min(len(found), RUNS) for k in range(len(codes))] if len(found) else None
             out.append(each)
         return pa.array(out, pa.list_(pa.float64()))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.shared import GOLDEN, components, local_roots, mix, settled
+from tidemark.llm.shared import GOLDEN, components, local_roots, mix, settled, texts_of
 
 #: Words in a shingle, and the least weighted Jaccard similarity of near-duplicates.
 SHINGLE, SIMILARITY = 5, 0.8
@@ -116,12 +116,12 @@ def _repeats(values: np.ndarray) -> np.ndarray:
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _bands(texts: pa.Array) -> pa.Array:
-    return pa.array([bands(x.as_py()) for x in texts], pa.list_(pa.int64()))
+    return pa.array([bands(x) for x in texts_of(texts)], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(T.BinaryType())
 def _bag(texts: pa.Array) -> pa.Array:
-    return pa.array([np.sort((shingles(x.as_py()) >> np.uint64(32)).astype(np.uint32)).tobytes() for x in texts], pa.binary())
+    return pa.array([np.sort((shingles(x) >> np.uint64(32)).astype(np.uint32)).tobytes() for x in texts_of(texts)], pa.binary())
 
 
 @F.arrow_udf(T.DoubleType())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import batched, chain
 from math import ceil
 from zlib import crc32
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import settled
+from tidemark.llm.shared import settled, texts_of
 from tidemark.llm.tokenizing import encoder
 
 #: Pieces of text whose ids a task keeps.
@@ -31,7 +31,7 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int, length: int = 1024
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def cut(texts: pa.Array) -> pa.Array:
         out = []
-        parts = (texts.slice(at, 250).to_pylist() for at in range(0, len(texts), 250))  # bounds the memory for ids
+        parts = map(list, batched(texts_of(texts), 250))  # bounds the memory for ids
         for ids in chain.from_iterable(encoder(tokenizer, PIECES).encode(part) for part in parts):
             ids = np.append(ids, np.uint32(end_id)).astype("<u4")
             first = len(ids) % length or length

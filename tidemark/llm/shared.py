@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def texts_of(batch: pa.Array) -> Iterator[str | None]:
+    """The batch's texts one by one.
+
+    Arrow keeps the memory of earlier batches for later use. A Python worker outlives its stage, and its executor
+    would be short of what idle workers hold, so that memory is first given back.
+    """
+    pa.default_memory_pool().release_unused()
+    return (x.as_py() for x in batch)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads the bits of unsigned 64-bit integers; the same on every machine."""
     x = x ^ (x >> np.uint64(32))

@@ -14,7 +14,7 @@ def _plan(df):
 
 def test_one_parse_per_record(spark):
     plan = _plan(canal.changelog(canal.decode_messages(records(spark, CASES))))
-    assert plan.count("from_json(StructField(data") == 1
+    assert plan.count("from_json(StructField(only") == 1
 
 
 def test_decoding_is_narrow_and_stays_in_the_jvm(spark):
@@ -44,10 +44,10 @@ def test_debezium_and_history_parse_once(spark):
     from tidemark.operators import debezium, history
     ev = records(spark, ['{"op":"c","after":{"id":1},"source":{"db":"a","table":"t"}}'], topic="s.a.t")
     plan = _plan(debezium.expand(debezium.decode_events(ev)))
-    assert plan.count("from_json(StructField(op") == 1 and "Exchange" not in plan
+    assert plan.count("from_json(StructField(only") == 1 and "Exchange" not in plan
     h = records(spark, ['{"data":{"user_id":1},"op":"+I"}']).select("value")
     plan = _plan(history.decode_records(h).filter("decode_status = 'ok'"))
-    assert plan.count("from_json(StructField(op") == 1 and "Exchange" not in plan
+    assert plan.count("from_json(StructField(only") == 1 and "Exchange" not in plan
 
 
 def test_no_job_evaluates_python(spark, data_root):

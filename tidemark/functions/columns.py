@@ -23,6 +23,11 @@ def long_from_text(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
 
 
+def decimal_text(scale: int) -> str:
+    """A pattern for plain decimal numbers that ``scale`` digits after the point hold exactly."""
+    return rf"^[+-]?[0-9]+(\.[0-9]{{1,{scale}}}0*)?\z" if scale else r"^[+-]?[0-9]+(\.0+)?\z"
+
+
 def epoch_ms_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds to a UTC TIMESTAMP; null stays null."""
     return F.timestamp_millis(ms)
@@ -38,11 +43,6 @@ def json_record(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def first_present(*cols: Column) -> Column:
-    """The first non-null of ``cols``."""
-    return F.coalesce(*cols)
-
-
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 

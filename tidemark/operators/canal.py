@@ -22,34 +22,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import epoch_ms_to_timestamp, is_long_text
-from tidemark.sources.topics import value_text
+from tidemark.functions.columns import decimal_text, epoch_ms_to_timestamp, is_long_text, long_from_text
+from tidemark.sources.topics import value_text, with_json_object
 
 #: Envelope of a Canal flat message.  Images are read as string maps because
-#: Canal quotes every value; typed fields are cast afterwards.
+#: Canal quotes every value; typed fields are cast afterwards.  So are the side
+#: fields, for a message is good even if one of them has another type.
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("data", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
     T.StructField("old", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
     T.StructField("type", T.StringType()),
     T.StructField("database", T.StringType()),
     T.StructField("table", T.StringType()),
-    T.StructField("isDdl", T.BooleanType()),
+    T.StructField("isDdl", T.StringType()),
     T.StructField("sql", T.StringType()),
-    T.StructField("es", T.LongType()),
-    T.StructField("ts", T.LongType()),
-    T.StructField("id", T.LongType()),
+    T.StructField("es", T.StringType()),
+    T.StructField("ts", T.StringType()),
     T.StructField("pkNames", T.ArrayType(T.StringType())),
-    T.StructField("sqlType", T.MapType(T.StringType(), T.IntegerType())),
-    T.StructField("_corrupt", T.StringType()),
-])
-
-# Used only for records the typed schema rejects, to tell a wrong field type
-# (such as a non-array ``data``) from text that is not JSON at all.
-_LOOSE_SCHEMA = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("isDdl", T.StringType()),
-    T.StructField("data", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
+    T.StructField("sqlType", T.MapType(T.StringType(), T.StringType())),
 ])
 
 ROW_TYPES = ["INSERT", "UPDATE", "DELETE"]
@@ -68,29 +58,18 @@ METADATA_KEYS = {
     "event-timestamp": "es",
 }
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-
 
-def _status(raw: Column, env: Column, loose: Column) -> Column:
-    is_object = raw.rlike(r"^\s*\{")
-    typ = env["type"]
-    row_type = typ.isin(*ROW_TYPES)
+def _status(raw: Column, env: Column, ddl: Column) -> Column:
+    row_type = F.coalesce(env["type"].isin(*ROW_TYPES), F.lit(False))
     pk_col = F.get(env["pkNames"], 0)
     bad_key = F.exists(env["data"], lambda e: ~is_long_text(e[pk_col]))
-    ddl = F.coalesce(env["isDdl"], F.lit(False))
-    loose_ddl = F.coalesce(F.lower(loose["isDdl"]) == "true", F.lit(False))
-    rejected = (
-        F.when(loose["_corrupt"].isNotNull(), "malformed")
-        .when(~loose["type"].isin(*ROW_TYPES) & ~loose_ddl, "unknown_type")
-        .when(loose["type"].isin(*ROW_TYPES) & ~F.coalesce(loose["data"].startswith("["), F.lit(False)), "no_data")
-        .otherwise("malformed")
-    )
+    # ``data`` is null too when it is an array with an element that is no object, and so has no key.
+    data = F.from_json(raw, "data variant")["data"]
+    no_rows = ~F.coalesce(F.schema_of_variant(data).startswith("ARRAY"), F.lit(False))
     return (
-        F.when(raw.isNull(), "malformed")
-        .when(~is_object, "malformed")
-        .when(env["_corrupt"].isNotNull(), rejected)
-        .when(~F.coalesce(row_type, F.lit(False)) & ~ddl, "unknown_type")
-        .when(row_type & env["data"].isNull(), "no_data")
+        F.when(env.isNull(), "malformed")
+        .when(~row_type & ~ddl, "unknown_type")
+        .when(row_type & env["data"].isNull(), F.when(no_rows, "no_data").otherwise("bad_key"))
         .when(row_type & bad_key, "bad_key")
         .when(ddl, "ddl")
         .otherwise("ok")
@@ -114,16 +93,12 @@ def decode_messages(records: DataFrame) -> DataFrame:
         F.col("value"),
         raw.alias("raw"),
     )
-    # The parse sits inside a generator so that Catalyst cannot copy it into
-    # every filter and projection that reads one of its fields: each record is
-    # parsed exactly once.
-    parsed = parsed.select("*", F.inline(F.array(F.struct(
-        F.from_json("raw", ENVELOPE_SCHEMA, _PARSE_OPTIONS).alias("_env")))))
+    parsed = with_json_object(parsed, "raw", ENVELOPE_SCHEMA, "_env")
     env = F.col("_env")
-    loose = F.when(env["_corrupt"].isNotNull(), F.from_json("raw", _LOOSE_SCHEMA, _PARSE_OPTIONS))
+    is_ddl = F.lower(env["isDdl"]) == "true"
     status = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), "empty")
-        .otherwise(_status(F.col("raw"), env, loose))
+        .otherwise(_status(F.col("raw"), env, F.coalesce(is_ddl, F.lit(False))))
     )
     return parsed.select(
         "topic", "src_partition", "src_offset", "record_ts", "raw",
@@ -131,12 +106,12 @@ def decode_messages(records: DataFrame) -> DataFrame:
         env["database"].alias("database"),
         env["table"].alias("table_name"),
         env["type"].alias("type"),
-        env["isDdl"].alias("is_ddl"),
+        is_ddl.alias("is_ddl"),
         env["sql"].alias("sql"),
-        env["es"].alias("es"),
-        env["ts"].alias("ts"),
+        long_from_text(env["es"]).alias("es"),
+        long_from_text(env["ts"]).alias("ts"),
         env["pkNames"].alias("pk_names"),
-        env["sqlType"].alias("sql_type"),
+        F.transform_values(env["sqlType"], lambda _, code: code.try_cast("int")).alias("sql_type"),
         env["data"].alias("data"),
         env["old"].alias("old"),
     )
@@ -306,7 +281,9 @@ def convert_text(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType)):
         return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(data_type))
     if isinstance(data_type, T.TimestampNTZType):
-        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), text.try_cast(data_type))
+        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), text.try_cast(data_type))
+    if isinstance(data_type, T.DecimalType):
+        return F.when(text.rlike(decimal_text(data_type.scale)), text.try_cast(data_type))
     return text.try_cast(data_type)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import epoch_ms_to_timestamp
-from tidemark.sources.topics import value_text
+from tidemark.functions.columns import decimal_text, epoch_ms_to_timestamp
+from tidemark.sources.topics import value_text, with_json_object
 
 _IMAGE = T.MapType(T.StringType(), T.VariantType())
 
@@ -32,14 +32,11 @@ ENVELOPE_SCHEMA = T.StructType([
         T.StructField("ts_ms", T.LongType()),
     ])),
     T.StructField("ts_ms", T.LongType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 OPS = ["c", "r", "u", "d"]
 REASONS = ["malformed", "unknown_op", "missing_image"]
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-
 
 def decode_events(records: DataFrame) -> DataFrame:
     """Parse and classify every record of a Debezium topic capture.
@@ -57,17 +54,14 @@ def decode_events(records: DataFrame) -> DataFrame:
         F.col("value"),
         raw.alias("raw"),
     )
-    # Parsed inside a generator so the parse runs once per record.
-    parsed = base.select("*", F.inline(F.array(F.struct(
-        F.from_json("raw", ENVELOPE_SCHEMA, _PARSE_OPTIONS).alias("_env")))))
+    parsed = with_json_object(base, "raw", ENVELOPE_SCHEMA, "_env")
     env = F.col("_env")
     op = env["op"]
     missing_after = op.isin("c", "r", "u") & env["after"].isNull()
     missing_before = op.isin("u", "d") & env["before"].isNull()
     status = (
         F.when(F.col("value").isNull(), "tombstone")
-        .when(F.col("raw").isNull() | ~F.col("raw").rlike(r"^\s*\{") | env.isNull() | env["_corrupt"].isNotNull(),
-              "malformed")
+        .when(env.isNull(), "malformed")
         .when(~F.coalesce(op.isin(*OPS), F.lit(False)), "unknown_op")
         .when(missing_after | missing_before, "missing_image")
         .otherwise("ok")
@@ -134,9 +128,21 @@ def image_json(image: Column, drop_nulls: bool) -> Column:
     return F.to_json(image)
 
 
-def field(image: Column, name: str, data_type: str) -> Column:
-    """A typed field of a variant image; null when absent or not convertible."""
-    return F.try_variant_get(image[name], "$", data_type)
+def field(image: Column, name: str, data_type: T.DataType) -> Column:
+    """A typed field of a variant image; null when absent or when the type cannot hold its exact value."""
+    value = F.try_variant_get(image[name], "$", data_type.simpleString())
+    if not isinstance(data_type, (T.DecimalType, T.LongType)):
+        return value
+    written = F.try_variant_get(image[name], "$", "string")
+    return F.when(written.rlike(decimal_text(getattr(data_type, "scale", 0))), value)
+
+
+def conversion_errors(image: Column, schema: T.StructType, epoch_ms_fields: tuple[str, ...] = ()) -> Column:
+    """True for a row image with a value, other than null, that its field's type cannot hold exactly."""
+    bad = F.lit(False)
+    for f, value in zip(schema.fields, fit(image, schema, epoch_ms_fields), strict=True):
+        bad = bad | F.coalesce(image[f.name].isNotNull() & ~F.is_variant_null(image[f.name]) & value.isNull(), F.lit(False))
+    return bad
 
 
 def fit(image: Column, schema: T.StructType, epoch_ms_fields: tuple[str, ...] = ()) -> list[Column]:
@@ -148,7 +154,7 @@ def fit(image: Column, schema: T.StructType, epoch_ms_fields: tuple[str, ...] =
     cols = []
     for f in schema.fields:
         if f.name in epoch_ms_fields:
-            cols.append(epoch_ms_to_timestamp(field(image, f.name, "bigint")).alias(f.name))
+            cols.append(epoch_ms_to_timestamp(field(image, f.name, T.LongType())).alias(f.name))
         else:
-            cols.append(field(image, f.name, f.dataType.simpleString()).alias(f.name))
+            cols.append(field(image, f.name, f.dataType).alias(f.name))
     return cols

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import is_long_text
-from tidemark.sources.topics import value_text
+from tidemark.sources.topics import value_text, with_json_object
 
 ROW_KINDS = ["+I", "-U", "+U", "-D"]
 REASONS = ["malformed", "bad_key", "bad_op"]
 
 USER_FIELDS = ["user_id", "user_name", "mobile", "password", "create_time"]
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-
 
 def record_schema(fields: Sequence[str]) -> T.StructType:
     """Schema of a history record whose data fields are read as text.
@@ -32,7 +30,6 @@ def record_schema(fields: Sequence[str]) -> T.StructType:
     return T.StructType([
         T.StructField("op", T.StringType()),
         T.StructField("data", T.StructType([T.StructField(f, T.StringType()) for f in fields])),
-        T.StructField("_corrupt", T.StringType()),
     ])
 
 
@@ -46,13 +43,11 @@ def decode_records(records: DataFrame, fields: Sequence[str] = USER_FIELDS, key:
     """
     raw = value_text(F.col(value_column))
     base = records.select("*", raw.alias("raw"))
-    parsed = base.select("*", F.inline(F.array(F.struct(
-        F.from_json("raw", record_schema(fields), _PARSE_OPTIONS).alias("_rec")))))
+    parsed = with_json_object(base, "raw", record_schema(fields), "_rec")
     rec = F.col("_rec")
     key_text = rec["data"][key]
     status = (
-        F.when(F.col("raw").isNull() | ~F.col("raw").rlike(r"^\s*\{") | rec.isNull()
-               | rec["_corrupt"].isNotNull() | rec["data"].isNull(), "malformed")
+        F.when(rec.isNull() | rec["data"].isNull(), "malformed")
         .when(~is_long_text(key_text), "bad_key")
         .when(~F.coalesce(rec["op"].isin(*ROW_KINDS), F.lit(False)), "bad_op")
         .otherwise("ok")

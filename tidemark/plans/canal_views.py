@@ -44,19 +44,20 @@ ORDER_SCHEMA = T.StructType([
 ])
 
 
-def _user_rows(records: DataFrame, table: tuple[str, str] = USERS) -> DataFrame:
+def _user_rows(records: DataFrame, table: tuple[str, str] = USERS, keyed: bool = True) -> DataFrame:
     """Changelog rows of the user table with typed key and text payload.
 
     A ``-U`` row whose old key (from ``old``) is not an integer has no key to
-    apply it to and is left out of the keyed views.
+    apply it to: ``keyed`` leaves it out, otherwise its key is null.
     """
     rows = canal.expand(canal.good_messages(canal.decode_messages(records), *table))
-    return rows.select(
+    rows = rows.select(
         "*",
         long_from_text(F.col("pk")).alias("user_id"),
         long_from_text(F.col("new_pk")).alias("new_user_id"),
         *[F.col("image")[c].alias(c) for c in USER_FIELDS],
-    ).filter(F.col("user_id").isNotNull())
+    )
+    return rows.filter(F.col("user_id").isNotNull()) if keyed else rows
 
 
 def _row_time():
@@ -178,7 +179,7 @@ def to_upsert(records: DataFrame, on_key_change: str = "tombstone") -> DataFrame
 
 def to_history(records: DataFrame) -> DataFrame:
     """History records ``{data, op}`` of the user table, all four row kinds."""
-    rows = _user_rows(records).select("topic", "op", *_user_payload(), *LOG_ORDER)
+    rows = _user_rows(records, keyed=False).select("topic", "op", *_user_payload(), *LOG_ORDER)
     out = rec.history_records(rows, ["user_id", "user_name", "mobile", "password", "create_time"],
                               carry=["topic", *LOG_ORDER])
     return dedupe_on(out, ROW_ID).drop("topic")

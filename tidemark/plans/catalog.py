@@ -217,6 +217,10 @@ def debezium_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.quarantined(_dbz(spark, tables_dir))
 
 
+def payment_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dv.payment_conversion_quarantine(_dbz(spark, tables_dir))
+
+
 def debezium_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.payment_changes(_dbz(spark, tables_dir))
 

@@ -49,9 +49,26 @@ def _events(records: DataFrame, topic: str | None = None) -> DataFrame:
     events = dbz.decode_events(records)
     if topic is not None:
         events = events.filter(F.col("topic") == topic)
+    if topic == PAYMENTS_TOPIC:
+        events = events.filter(~_unfit_payment())
     return events
 
 
+def _unfit_payment() -> Column:
+    """True for a payment event with a value that the payment schema cannot hold exactly."""
+    before, after = (F.coalesce(dbz.conversion_errors(F.col(c), PAYMENT_SCHEMA, ("paid_at",)), F.lit(False))
+                     for c in ("before", "after"))
+    return before | after
+
+
+def payment_conversion_quarantine(records: DataFrame) -> DataFrame:
+    """Payment events with a value that does not fit the declared schema; typed payment jobs leave them out."""
+    events = _events(records).filter((F.col("topic") == PAYMENTS_TOPIC)
+                                     & ((F.col("decode_status") == "ok") | F.col("missing_before_only")))
+    bad = events.filter(_unfit_payment())
+    return bad.select(*RECORD_ID, F.lit("bad_value").alias("reason"), "raw").transform(dedupe_on, RECORD_ID)
+
+
 def change_log(records: DataFrame, databases: Sequence[str] = ("crm", "billing"), with_key: bool = False) -> DataFrame:
     """One JSON change log ``{source, data, op}`` for the listed databases.
 

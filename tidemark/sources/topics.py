@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Columns of Spark's Kafka source, in its order.
 TOPIC_COLUMNS = [
@@ -161,7 +162,6 @@ def dedupe_on(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _has_map(data_type) -> bool:
-    from pyspark.sql import types as T
     if isinstance(data_type, T.MapType):
         return True
     if isinstance(data_type, T.ArrayType):
@@ -177,6 +177,23 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def with_json_object(df: DataFrame, text: str, schema: T.StructType, name: str) -> DataFrame:
+    """Add ``name``: the one JSON object that the column ``text`` holds, or null if it holds anything else.
+
+    Spark's parser stops at the end of the first value, so the text is read as
+    the only element of an array with a field after it: text behind the object,
+    or a second object, is then noticed.  A field of another type than
+    ``schema`` says is null and the rest of the object stays readable.  The
+    parse sits inside a generator so that Catalyst cannot copy it into every
+    filter and projection that reads a field: each text is parsed once.
+    """
+    whole = T.StructType([T.StructField("only", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    enclosed = F.concat(F.lit('{"only":['), F.col(text), F.lit('],"end":1}'))
+    parsed = df.select("*", F.inline(F.array(F.struct(F.from_json(enclosed, whole).alias("_json")))))
+    single = F.col(text).rlike(r"^\s*\{") & (F.col("_json.end") == 1) & (F.size("_json.only") == 1)
+    return parsed.withColumn(name, F.when(single, F.col("_json.only")[0])).drop("_json")
+
+
 def key_text(key: Column) -> Column:
     """The record key as UTF-8 text (null stays null)."""
     return key.cast("string")

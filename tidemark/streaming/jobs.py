@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.columns import epoch_ms_to_timestamp, utc_date
 from tidemark.operators import canal
 from tidemark.plans import canal_views as cv, debezium_views as dv, history_views as hv
-from tidemark.sources.topics import RECORD_ID, read_capture_stream
+from tidemark.sources.topics import RECORD_ID, read_capture_stream, records_already_distinct
 from tidemark.streaming.sinks import TableOutput, batch_writer, latest_per_key, read_table, write_once
 
 LOG_ORDER = ["src_partition", "src_offset", "row_index", "step"]
@@ -124,7 +124,7 @@ def start_latest_users(spark: SparkSession, path: str, root: str, checkpoint: st
     or revives a deleted key.  Every batch writes its changed keys (upserts
     and deletes) to the ``updates`` log.
     """
-    states = cv.user_states(open_stream(spark, path, max_files_per_trigger))
+    states = cv.user_states(read_capture_stream(spark, path, max_files_per_trigger))  # copies change no maximum
     outputs = [TableOutput("updates", lambda b: b)]
     writer = states.writeStream.outputMode("update").foreachBatch(batch_writer(root, outputs)) \
         .option("checkpointLocation", checkpoint)
@@ -263,7 +263,9 @@ def start_members_replica(spark: SparkSession, snapshot: DataFrame, path: str, r
         "user_id", F.lit(f).cast("bigint").alias("file_no"), F.lit(p).cast("bigint").alias("pos"),
         F.lit(-1).cast("bigint").alias("src_offset"), F.lit("c").alias("op"), *dv.MEMBER_FIELDS)
     write_export_once(spark, seed, root, "seed")
-    events = dv.member_events(open_stream(spark, path, max_files_per_trigger)).filter(F.col("op").isin("c", "u", "d"))
+    with records_already_distinct():  # copies change no maximum, so none need be removed
+        events = dv.member_events(read_capture_stream(spark, path, max_files_per_trigger))
+    events = events.filter(F.col("op").isin("c", "u", "d"))
     packed = F.struct(*[F.col(c) for c in MEMBER_ORDER], "op", *dv.MEMBER_FIELDS)
     states = events.groupBy("user_id").agg(F.max(packed).alias("_l")).select(
         "user_id", *[F.col(f"_l.{c}").alias(c) for c in [*MEMBER_ORDER, "op", *dv.MEMBER_FIELDS]])

@@ -185,6 +185,28 @@ def test_licenses_come_from_the_nearest_directory(spark):
     }
 
 
+def test_licenses_in_whole_texts_and_usual_notices(spark):
+    """Licence texts are real; the notices follow the usual wording."""
+    gnu = " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version.\n"
+    full = {r.license: r.text for r in license_scan.templates(spark).collect() if len(r.text) > 300}
+    untitled = full["MIT"].split("\n", 1)[1]
+    cases = [(x, text) for x, text in full.items()] + [(x, text[:700]) for x, text in full.items() if x in ("BSD-3-Clause", "GPL-2.0", "LGPL-3.0")]
+    cases += [
+        ("MIT", untitled), ("MIT", "/*\n * " + untitled.replace("\n", "\n * ") + "\n */\nint main() { return 0; }\n" * 50), ("BSD-2-Clause", "BSD License\n\n" + full["BSD-2-Clause"]),
+        ("GPL-2.0", "/*\n" + gnu.format("", "2") + " */\nint x;"), ("AGPL-3.0", gnu.format("Affero ", "3")), ("LGPL-2.1", gnu.format("Lesser ", "2.1")),
+        ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007\n\n Copyright (C) 2007"), ("GPL-3.0", "Distributed under version 3 of the GNU General Public License."),
+        ("MIT", "// SPDX-License-Identifier: MIT\nint x;"), ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later"), ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+        ("CC-BY-SA-4.0", "<p>Licensed under <a href='/terms'>CC BY-SA 4.0</a></p>"), ("CC-BY-NC-ND-3.0", '<a rel="license" href="https://creativecommons.org/licenses/by-nc-nd/3.0/"><img src="x.png"></a>'),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons\nAttribution 4.0 International License."), ("ISC", "Released under the ISC license."),
+        ("MIT", "The parser was written over two summers, is released under the MIT License, and may be copied by anyone who keeps this line in the file."),
+        ("BSD-3-Clause", "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."), ("MPL-2.0", "subject to the terms of the Mozilla Public\nLicense, v. 2.0."),
+        ("Apache-2.0", '# Licensed under the Apache License, Version 2.0 (the "License");'), (None, "Copyright 2020 by the authors. All rights reserved."), (None, "Lizenz: fragen Sie mit Namen an."),
+    ]
+    files = spark.createDataFrame([(f"{i}/x", t) for i, (_, t) in enumerate(cases)], "path string, text string")
+    got = {r.path: r.license.id for r in license_scan.file_licenses(files, license_scan.templates(spark), F.col("path"), F.col("text")).collect()}
+    assert [(x, t[:60], got[f"{i}/x"]) for i, (x, t) in enumerate(cases) if got[f"{i}/x"] != x] == []
+
+
 def test_empty_tables(spark, tokenizer):
     none = _documents(spark, ["x"]).where("doc_id < 0")
     assert minhash_dedup.near_duplicates(none).count() == 0

@@ -172,6 +172,17 @@ def test_languages_held_out(spark):
     assert not got[1000].accepted and not got[1001].accepted and got[0].accepted
 
 
+def test_rare_languages_are_fitted_and_wrong_labels_are_not(spark):
+    """Rows of a few common words each. Labels "xx" stand on German texts."""
+    words = {"en": "the of and to in that was with for this", "de": "der die und das mit von den nicht ist ein", "cy": "yn mae wedi hwn ond ddim gan bod oedd eich"}
+    rng = random.Random(2)
+    drawn = [("en", "en")] * 1500 + [("de", "de")] * 1500 + [("cy", "cy")] * 4 + [("de", "xx")] * 8 + [("cy", None)] * 3
+    rows = [(i, " ".join(rng.choices(words[c].split(), k=30)), label, "h.example.com") for i, (c, label) in enumerate(drawn)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, host string")
+    got = language_id.identify(docs, F.col("text"), F.col("lang"), F.col("host")).orderBy("doc_id").collect()
+    assert [r.language.code for r in got] == [c for c, _ in drawn]
+
+
 def test_licenses_come_from_the_nearest_directory(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/code.py", "x = 1"), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),

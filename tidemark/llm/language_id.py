@@ -16,6 +16,10 @@ from tidemark.llm.shared import settled, texts_of
 BUCKETS = 1 << 14
 #: Labelled rows that the text model is fitted on, about.
 FIT_ROWS = 20_000
+#: The share of each language's chances that is the mean of all languages, so that runs not seen in a small language cost no less than in a large one.
+SHARED = 0.05
+#: Labels are wrong if their texts fit a commoner language as well as its own texts do, within this log chance a run.
+MISFIT = 0.3
 #: A text's weight against other evidence grows with its length only up to this many independent runs.
 RUNS = 50
 #: The chance that a declared language, or the language of a country's suffix, is the text's.
@@ -46,16 +50,20 @@ def language_code(column: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(column.cast("string")), "^\\s*([a-z]{2,3})(?:[-_].*)?\\s*$", 1), F.lit(""))
 
 
-def fit(labelled: DataFrame, rows: int = FIT_ROWS, least_share: float = 0.01) -> dict[str, np.ndarray]:
+def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> dict[str, np.ndarray]:
     """Log chances of each run for each language, from about `rows` rows of `labelled` (columns text, declared).
 
-    The rows are drawn by a hash of their text. Languages with less than `least_share` of the drawn rows are left
-    out; they are most often wrong labels.
+    Each declared language gives an equal number of rows, or all it has, so that rare languages are fitted as well. The
+    rows are drawn by a hash of their text. A language is left out only if its labels are wrong: its texts fit commoner
+    languages as well as those languages' own texts do.
     """
-    known = labelled.where("declared is not null and text is not null")
-    total = known.count()
-    share = min(1.0, rows / max(1, total))
-    drawn = known.where(F.pmod(F.xxhash64("text", F.lit(17)), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = labelled.where("declared is not null and text is not null").withColumn("draw", F.pmod(F.xxhash64("text", F.lit(17)), F.lit(1_000_000)))
+    sizes = {r.declared: r for r in known.groupBy("declared").agg(F.count("*").alias("n"), F.min("draw").alias("first")).collect()}
+    if not sizes:
+        return {}
+    codes = sorted(sizes, key=lambda x: (-sizes[x].n, x))
+    limits = [(x, k, max(int(min(1.0, rows / len(codes) / sizes[x].n) * 1_000_000), sizes[x].first + 1)) for k, x in enumerate(codes)]
+    limits = F.broadcast(labelled.sparkSession.createDataFrame(limits, "declared string, own int, below long"))
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def runs(texts: pa.Array) -> pa.Array:
@@ -63,14 +71,24 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS, least_share: float = 0.01) ->
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
-    each = drawn.select("declared", runs("text").alias("runs"))
-    counts = each.select("declared", F.explode("runs").alias("run")).groupBy("declared", "run").count()
-    sizes = {r.declared: r["count"] for r in drawn.groupBy("declared").count().orderBy(F.desc("count")).limit(200).collect()}
-    kept = [x for x, n in sizes.items() if n >= least_share * sum(sizes.values())]
-    tables = {x: np.full(BUCKETS, 0.5) for x in sorted(kept)}
-    for r in counts.where(F.col("declared").isin(kept)).collect() if kept else []:
-        tables[r.declared][r.run] += r["count"]
-    return {x: np.log(t / t.sum()) for x, t in tables.items()}
+    drawn = known.join(limits, "declared").where("draw < below")
+    counts = drawn.select("own", runs("text").alias("runs")).select("own", F.explode("runs").alias("run")).groupBy("own", "run").count().toArrow()
+    table = np.zeros((len(codes), BUCKETS), np.float32)
+    table[counts["own"].to_numpy(), counts["run"].to_numpy()] = counts["count"].to_numpy()
+    table /= np.maximum(1, table.sum(axis=1, keepdims=True))
+    table = np.log((1 - SHARED) * table + SHARED * (0.99 * table.mean(axis=0) + 0.01 / BUCKETS))
+
+    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    def fits(texts: pa.Array) -> pa.Array:
+        """The mean log chance of a text's runs in each language; null for a text without letters."""
+        return pa.array([table[:, found].mean(axis=1) if len(found := _runs(x)) else None for x in texts_of(texts)], pa.list_(pa.float32()))
+
+    each = settled(drawn.select("own", fits("text").alias("fits")).where("fits is not null"))
+    usual = {r.own: r.fit for r in each.groupBy("own").agg(F.avg(F.get("fits", F.col("own"))).alias("fit")).collect()}
+    usual = F.lit([usual.get(k, 0.0) for k in range(len(codes))])
+    gap = F.array_min(F.zip_with(F.slice(usual, 1, F.col("own")), F.slice("fits", 1, F.col("own")), lambda mean, own: mean - own))
+    gaps = {r.own: r.gap for r in each.groupBy("own").agg(F.avg(gap).alias("gap")).collect()}
+    return {x: table[k] for k, x in enumerate(codes) if k in gaps and (gaps[k] is None or gaps[k] >= MISFIT)}
 
 
 def identify(documents: DataFrame, text: Column, declared: Column, host: Column, address: Column | None = None, model: dict[str, np.ndarray] | None = None) -> DataFrame:
@@ -96,17 +114,14 @@ def identify(documents: DataFrame, text: Column, declared: Column, host: Column,
         out = []
         for x in texts_of(texts):
             found = _runs(x)
-            each = [table[k][found].mean() * min(len(found), RUNS) for k in range(len(codes))] if len(found) else None
+            each = table[:, found].mean(axis=1, dtype=np.float64) * min(len(found), RUNS) if len(found) else None
             out.append(each)
         return pa.array(out, pa.list_(pa.float64()))
 
-    def evidence(column: Column, trust: float, means: dict[str, str]) -> Column:
-        """Adds the log chance of seeing this value, for each language."""
-        value = F.lit(None).cast("string")
-        for seen, code in means.items():
-            value = F.when(column == seen, F.lit(code)).otherwise(value)
+    def evidence(value: Column, trust: float) -> Column:
+        """The log chance of seeing this language stated, for each language; zeros if it is not in the model."""
         other = log((1 - trust) / max(1, len(codes) - 1))
-        return F.array(*[F.when(value == x, F.lit(log(trust))).when(value.isNotNull(), F.lit(other)).otherwise(F.lit(0.0)) for x in codes])
+        return F.transform(F.lit(codes), lambda x: F.when(x == value, F.lit(log(trust))).when(F.array_contains(F.lit(codes), value), F.lit(other)).otherwise(F.lit(0.0)))
 
     def plus(a: Column | str, b: Column) -> Column:
         return F.zip_with(a, b, lambda x, y: x + y)
@@ -115,8 +130,8 @@ def identify(documents: DataFrame, text: Column, declared: Column, host: Column,
     own = likelihood(F.col(f"{taken}.text"))
     rows = rows.withColumn("_scores", own)
     if codes:
-        known = {x: x for x in codes}
-        rows = rows.withColumn("_scores", plus(plus("_scores", evidence(F.col(f"{taken}.declared"), DECLARED, known)), evidence(F.col(f"{taken}.suffix"), SUFFIX, {s: x for s, x in SUFFIX_LANGUAGES.items() if x in known})))
+        suffix = F.try_element_at(F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair]), F.col(f"{taken}.suffix"))
+        rows = rows.withColumn("_scores", plus(plus("_scores", evidence(F.col(f"{taken}.declared"), DECLARED)), evidence(suffix, SUFFIX)))
         rows = rows.withColumn("_host", F.col(f"{taken}.host"))
         priors = host_priors(rows.where("_scores is not null").select("_host", F.array_position("_scores", F.array_max("_scores")).alias("best")), len(codes))
         if priors.count() <= BROADCAST_HOSTS:
@@ -135,8 +150,9 @@ def host_priors(rows: DataFrame, languages: int) -> DataFrame:
     parent = F.regexp_replace("_host", "^[^.]+\\.(?=[^.]+\\.)", "")
 
     def counted(key: Column, name: str) -> DataFrame:
-        each = [F.coalesce(F.sum(F.when(F.col("best") == k + 1, F.col("count"))), F.lit(0)).cast("double") for k in range(languages)]
-        return counts.groupBy(key.alias("_key")).agg(F.array(*each).alias(name))
+        each = counts.groupBy(key.alias("_key"), "best").agg(F.sum("count").cast("double").alias("n"))
+        found = each.groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias("found"))
+        return found.select("_key", F.transform(F.sequence(F.lit(1), F.lit(languages)), lambda k: F.coalesce(F.try_element_at("found", k.cast("long")), F.lit(0.0))).alias(name))
 
     everywhere = F.lit(counted(F.lit(1), "all").first()["all"] if not counts.isEmpty() else [0.0] * languages)
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, embedding_dedup, language_id, license_scan, minhash_dedup, packing, repeated_text, secret_scan, token_counts, token_files
+from tidemark.llm import decontamination, embedding_dedup, language_id, license_scan, minhash_dedup, packing, queries, repeated_text, secret_scan, token_counts, token_files
 
 ODD = ["", None, " ", "\n\n", "a  b", "x\n  y", "é日本 'S 's", "<|endoftext|> a", "a\0b", "0 " * 3000, "word"]
 
@@ -218,6 +218,11 @@ def test_licenses_in_whole_texts_and_usual_notices(spark):
     assert [(x, t[:60], got[f"{i}/x"]) for i, (x, t) in enumerate(cases) if got[f"{i}/x"] != x] == []
 
 
+def test_documents_state_licenses(spark, scratch):
+    _documents(spark, ["Some prose.\nReleased under the MIT License.\nMore prose.", "no notice", None]).write.parquet(f"{scratch}/documents.parquet")
+    assert {r.doc_id: r.license for r in queries.document_licenses(spark, scratch).collect()} == {0: "MIT", 1: None, 2: None}
+
+
 def test_empty_tables(spark, tokenizer):
     none = _documents(spark, ["x"]).where("doc_id < 0")
     assert minhash_dedup.near_duplicates(none).count() == 0

@@ -29,6 +29,12 @@ def page_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("page_id", "url", F.col("license.id").alias("license"), F.col("license.score").alias("score"), F.col("license.source").alias("source"))
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that every document states; documents have no path to inherit one by."""
+    found = license_scan.file_licenses(_table(spark, folder, "documents"), license_scan.templates(spark), F.lit(None).cast("string"), F.col("text"))
+    return found.select("doc_id", F.col("license.id").alias("license"), F.col("license.score").alias("score"))
+
+
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links to others of its label at a cosine of 0.93 or more, and its component."""
     return embedding_dedup.linked_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", "label")

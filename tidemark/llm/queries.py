@@ -1,4 +1,4 @@
-"""The corpus jobs over a folder of tables: documents, embeddings, pages and benchmark."""
+"""The corpus jobs over a folder of tables: documents, embeddings, pages, benchmark and labels."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, embedding_dedup, language_id, license_scan, minhash_dedup, packing, repeated_text, secret_scan, token_counts, token_files
+from tidemark.llm import decontamination, embedding_dedup, filter_audit, language_id, license_scan, minhash_dedup, packing, repeated_text, secret_scan, token_counts, token_files, web_archives
 from tidemark.llm.shared import new_table_path
 
 
@@ -108,3 +108,21 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_table_path(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", token_files.ids_crc32("codes").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all web pages to WARC archives, each payload once, and returns what those archives hold for each page."""
+    path = new_table_path(spark, "archives")
+    web_archives.write_archives(_table(spark, folder, "pages"), path, F.col("page_id"), F.col("url"), F.col("html"))
+    found = web_archives.read_archives(spark, path, payloads=False)
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, r"^<urn:x-page:(-?\d+)>$", 1).try_cast("long")
+
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five usual text filters remove from the documents of each language, for every order of the filters."""
+    counts = filter_audit.failure_counts(_table(spark, folder, "documents"), _table(spark, folder, "labels"), F.col("lang"))
+    return filter_audit.removals(counts)

@@ -232,3 +232,14 @@ def test_empty_tables(spark, tokenizer):
     empty = none.select("doc_id", F.array(F.lit(1.0)).alias("v"), F.lit(1).alias("label"))
     assert embedding_dedup.linked_vectors(empty, "doc_id", "v", "label").count() == 0
     assert language_id.identify(none, F.col("text"), F.lit("en"), F.lit("h")).count() == 0
+
+
+def test_an_encoder_that_forgets_pieces_still_equals_the_library(tokenizer):
+    from tidemark.llm.tokenizing import PieceEncoder
+
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["the", "and", f"x{rng.randrange(10**6)}"]) for _ in range(40)) for _ in range(60)]
+    encoder = PieceEncoder(tokenizer, limit=50)
+    got = [ids.tolist() for k in range(0, 60, 7) for ids in encoder.encode(texts[k : k + 7])]
+    assert got == _library_ids(tokenizer, texts)
+    assert " ".join(encoder.codes).count("the") and len(encoder.codes) < 1000

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import log
 
 import numpy as np
@@ -45,6 +46,16 @@ def _runs(text: str | None) -> np.ndarray:
     return (codes[keep] >> np.uint32(18)).astype(np.int64)
 
 
+def _fit(table: np.ndarray, text: str | None, most: int = 1) -> np.ndarray | None:
+    """The mean log chance of the text's runs in each language, times their number or `most`; None without runs."""
+    found = _runs(text)
+    if not len(found):
+        return None
+    counts = np.bincount(found, minlength=BUCKETS)
+    present = np.flatnonzero(counts)
+    return table[:, present] @ (counts[present] * (min(len(found), most) / len(found)))
+
+
 def language_code(column: Column) -> Column:
     """A declared language's main code in small letters: en for en-GB; null if it has none."""
     return F.nullif(F.regexp_extract(F.lower(column.cast("string")), "^\\s*([a-z]{2,3})(?:[-_].*)?\\s*$", 1), F.lit(""))
@@ -65,23 +76,25 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> dict[str, np.ndarray]:
     limits = [(x, k, max(int(min(1.0, rows / len(codes) / sizes[x].n) * 1_000_000), sizes[x].first + 1)) for k, x in enumerate(codes)]
     limits = F.broadcast(labelled.sparkSession.createDataFrame(limits, "declared string, own int, below long"))
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def runs(texts: pa.Array) -> pa.Array:
-        found = [_runs(x).astype(np.int32) for x in texts_of(texts)]
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((len(codes), BUCKETS), np.int64)
+        for batch in batches:
+            for own, text in zip(batch.column("own").to_pylist(), texts_of(batch.column("text")), strict=True):
+                found[own] += np.bincount(_runs(text), minlength=BUCKETS)
+        own, run = np.nonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(run), pa.array(found[own, run])], ["own", "run", "n"])
 
     drawn = known.join(limits, "declared").where("draw < below")
-    counts = drawn.select("own", runs("text").alias("runs")).select("own", F.explode("runs").alias("run")).groupBy("own", "run").count().toArrow()
+    counts = drawn.select("own", "text").mapInArrow(count_runs, "own long, run long, n long").groupBy("own", "run").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros((len(codes), BUCKETS), np.float32)
-    table[counts["own"].to_numpy(), counts["run"].to_numpy()] = counts["count"].to_numpy()
+    table[counts["own"].to_numpy(), counts["run"].to_numpy()] = counts["n"].to_numpy()
     table /= np.maximum(1, table.sum(axis=1, keepdims=True))
     table = np.log((1 - SHARED) * table + SHARED * (0.99 * table.mean(axis=0) + 0.01 / BUCKETS))
 
     @F.arrow_udf(T.ArrayType(T.FloatType()))
     def fits(texts: pa.Array) -> pa.Array:
         """The mean log chance of a text's runs in each language; null for a text without letters."""
-        return pa.array([table[:, found].mean(axis=1) if len(found := _runs(x)) else None for x in texts_of(texts)], pa.list_(pa.float32()))
+        return pa.array([_fit(table, x) for x in texts_of(texts)], pa.list_(pa.float32()))
 
     each = settled(drawn.select("own", fits("text").alias("fits")).where("fits is not null"))
     usual = {r.own: r.fit for r in each.groupBy("own").agg(F.avg(F.get("fits", F.col("own"))).alias("fit")).collect()}
@@ -111,12 +124,7 @@ def identify(documents: DataFrame, text: Column, declared: Column, host: Column,
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def likelihood(texts: pa.Array) -> pa.Array:
         """By language; null for a text without letters."""
-        out = []
-        for x in texts_of(texts):
-            found = _runs(x)
-            each = table[:, found].mean(axis=1, dtype=np.float64) * min(len(found), RUNS) if len(found) else None
-            out.append(each)
-        return pa.array(out, pa.list_(pa.float64()))
+        return pa.array([_fit(table, x, RUNS) for x in texts_of(texts)], pa.list_(pa.float64()))
 
     def evidence(value: Column, trust: float) -> Column:
         """The log chance of seeing this language stated, for each language; zeros if it is not in the model."""

@@ -16,7 +16,7 @@ from tidemark.llm.shared import settled, texts_of
 from tidemark.llm.tokenizing import encoder
 
 #: Pieces of text whose ids a task keeps.
-PIECES = 250_000
+PIECES = 600_000
 #: Pieces packed together in one task. Each group may leave one sequence partly filled.
 GROUP = 8000
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -45,7 +45,7 @@ class PieceEncoder:
     """Encodes texts as the tokenizer at `path` does, without adding special tokens.
 
     A text is cut before spaces, where neither a byte-level nor a word-level tokenizer joins tokens.
-    The ids of each piece are kept until `limit` pieces are known; then the memory starts anew.
+    The ids of each piece are kept until `limit` pieces are known; then only the half that was used most stays.
     """
 
     def __init__(self, path: str, limit: int = 1_500_000):
@@ -53,15 +53,21 @@ class PieceEncoder:
         self.limit = limit
         self.mark = self._ids(MARK)[-1]
         self.space = [x for x in self._ids(" " + MARK) if x != self.mark]
-        self._clear()
+        self.codes = Codes()
+        self.ids = np.zeros(0, np.uint32)
+        self.starts = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int32)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _clear(self) -> None:
-        self.codes = Codes()
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+    def _forget(self) -> None:
+        keep = np.sort(np.argpartition(-self.uses, self.limit // 2)[: self.limit // 2])
+        stays = np.zeros(len(self.uses), bool)
+        stays[keep] = True
+        self.codes = Codes((key, k) for k, key in enumerate(compress(self.codes, stays.tolist())))
+        self.ids, self.starts = self._joined(keep), np.concatenate([[0], np.cumsum(np.diff(self.starts)[keep])])
+        self.uses = self.uses[keep] // 2  # what was common long ago counts less
 
     def _learn(self) -> None:
         """Encodes the new pieces, most of them in one string with marks between."""
@@ -87,13 +93,16 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for null."""
         if len(self.codes) > self.limit:
-            self._clear()
+            self._forget()
         coded = []
         for text in texts:
             keys = cut(text or "")
             coded.append(np.fromiter(map(self.codes.__getitem__, keys), np.int64, len(keys)))
         if len(self.codes) >= len(self.starts):
             self._learn()
+        uses = np.bincount(np.concatenate([np.zeros(0, np.int64), *coded]), minlength=len(self.codes)).astype(np.int32)
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
         return [self._joined(x) for x in coded]
 
     def _joined(self, codes: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from tidemark.llm.shared import settled, texts_of
 from tidemark.llm.tokenizing import encoder
 
 #: Pieces of text whose ids a task keeps.
-PIECES = 600_000
+PIECES = 1_000_000
 #: Pieces packed together in one task. Each group may leave one sequence partly filled.
 GROUP = 8000
 
@@ -31,7 +31,7 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int, length: int = 1024
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def cut(texts: pa.Array) -> pa.Array:
         out = []
-        parts = map(list, batched(texts_of(texts), 250))  # bounds the memory for ids
+        parts = map(list, batched(texts_of(texts, keep=True), 250))  # bounds the memory for ids
         for ids in chain.from_iterable(encoder(tokenizer, PIECES).encode(part) for part in parts):
             ids = np.append(ids, np.uint32(end_id)).astype("<u4")
             first = len(ids) % length or length

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,28 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def texts_of(batch: pa.Array) -> Iterator[str | None]:
+_kept: dict[tuple, Any] = {}
+
+
+def kept(key: tuple, make: Callable[[], Any]) -> Any:
+    """What `make` returned for this key in an earlier task of this Python process, or returns now.
+
+    A process keeps one such thing, since it outlives the job and its executor would be short of the memory.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def texts_of(batch: pa.Array, keep: bool = False) -> Iterator[str | None]:
     """The batch's texts one by one.
 
-    Arrow keeps the memory of earlier batches for later use. A Python worker outlives its stage, and its executor
-    would be short of what idle workers hold, so that memory is first given back.
+    Memory that earlier jobs and batches left in this Python process is first given back: what Arrow holds for later
+    use and, unless `keep` is set, what `kept` holds.
     """
+    if not keep:
+        _kept.clear()
     pa.default_memory_pool().release_unused()
     return (x.as_py() for x in batch)
 

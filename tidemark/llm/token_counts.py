@@ -9,7 +9,6 @@ one prefix scan.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.shared import kept
 from tidemark.llm.tokenizing import MARK, Codes, cut, piece
 
 #: Added to a word's last symbol where the tokenizer marks word ends, so that it differs from the same symbol inside.
@@ -174,10 +174,9 @@ class TokenCounter:
         return np.diff(scan[np.concatenate([[0], ends])])
 
 
-@lru_cache(maxsize=2)
 def counter(path: str) -> TokenCounter:
-    """One counter for each Python process, so that its states serve all of its tasks."""
-    return TokenCounter(path)
+    """One counter for each Python process, so that its states serve all tasks of a job."""
+    return kept(("counter", path), lambda: TokenCounter(path))
 
 
 def token_count(text: Column | str, tokenizer: str) -> Column:

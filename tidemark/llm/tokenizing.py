@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from itertools import compress, islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from tidemark.llm.shared import kept
+
 MARK = "\0"
 #: Pieces for texts with runs of white space: all but the last space of a run stay with what stands before.
 RUNS = re.compile(r"^ +$|^ +(?= )| ?[^ ]+(?: +$| +(?= ))?")
@@ -55,7 +56,7 @@ class PieceEncoder:
         self.space = [x for x in self._ids(" " + MARK) if x != self.mark]
         self.codes = Codes()
         self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.begins = self.lengths = np.zeros(0, np.int64)
         self.uses = np.zeros(0, np.int32)
 
     def _ids(self, text: str) -> list[int]:
@@ -66,29 +67,32 @@ class PieceEncoder:
         stays = np.zeros(len(self.uses), bool)
         stays[keep] = True
         self.codes = Codes((key, k) for k, key in enumerate(compress(self.codes, stays.tolist())))
-        self.ids, self.starts = self._joined(keep), np.concatenate([[0], np.cumsum(np.diff(self.starts)[keep])])
+        self.ids, self.lengths = self._joined(keep), self.lengths[keep]
+        self.begins = np.cumsum(self.lengths) - self.lengths
         self.uses = self.uses[keep] // 2  # what was common long ago counts less
 
     def _learn(self) -> None:
         """Encodes the new pieces, most of them in one string with marks between."""
-        new = [piece(x) for x in islice(self.codes, len(self.starts) - 1, None)]
-        found: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(new)
-        plain = [i for i, x in enumerate(new) if (x[:1].isalnum() or x[:1] in (" ", "\n")) and MARK not in x]
+        first = len(self.begins)
+        new = [*islice(self.codes, first, None)]
+        plain = [i for i, key in enumerate(new) if MARK not in key or (key[1:2].isalnum() and key.count(MARK) == 1)]
+        ids, begins, lengths, total = [self.ids], np.zeros(len(new), np.int64), np.zeros(len(new), np.int64), len(self.ids)
         for at in range(0, len(plain), 5000):
             part = plain[at : at + 5000]
-            text = "".join(f"{new[i]} {MARK}" for i in part)
-            ids = np.array(self._ids(text), np.uint32)
-            ends = np.flatnonzero(ids == self.mark)
+            found = np.array(self._ids("".join([f"{piece(new[i])} {MARK}" for i in part])), np.uint32)
+            ends = np.flatnonzero(found == self.mark)
             if len(ends) != len(part):
                 raise ValueError("the tokenizer joins text across spaces")
-            begin = 0
-            for i, end in zip(part, ends.tolist(), strict=True):
-                found[i] = ids[begin : end - len(self.space)]
-                begin = end + 1
+            begins[part] = total + np.concatenate([[0], ends[:-1] + 1])
+            lengths[part] = np.diff(ends, prepend=-1) - 1 - len(self.space)
+            ids.append(found)
+            total += len(found)
         for i in set(range(len(new))).difference(plain):
-            found[i] = np.array(self._ids(new[i]), np.uint32)
-        self.ids = np.concatenate([self.ids, *found])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+            ids.append(np.array(self._ids(piece(new[i])), np.uint32))
+            begins[i], lengths[i] = total, len(ids[-1])
+            total += len(ids[-1])
+        self.ids = np.concatenate(ids)
+        self.begins, self.lengths = np.concatenate([self.begins, begins]), np.concatenate([self.lengths, lengths])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for null."""
@@ -98,7 +102,7 @@ class PieceEncoder:
         for text in texts:
             keys = cut(text or "")
             coded.append(np.fromiter(map(self.codes.__getitem__, keys), np.int64, len(keys)))
-        if len(self.codes) >= len(self.starts):
+        if len(self.codes) > len(self.begins):
             self._learn()
         uses = np.bincount(np.concatenate([np.zeros(0, np.int64), *coded]), minlength=len(self.codes)).astype(np.int32)
         uses[: len(self.uses)] += self.uses
@@ -106,14 +110,12 @@ class PieceEncoder:
         return [self._joined(x) for x in coded]
 
     def _joined(self, codes: np.ndarray) -> np.ndarray:
-        begin = self.starts[codes]
-        length = self.starts[codes + 1] - begin
+        begin, length = self.begins[codes], self.lengths[codes]
         ends = np.cumsum(length)
         total = int(ends[-1]) if len(ends) else 0
         return self.ids[np.repeat(begin - ends + length, length) + np.arange(total)]
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str, limit: int = 1_500_000) -> PieceEncoder:
-    """One encoder for each Python process, so that its memory serves all of its tasks."""
-    return PieceEncoder(path, limit)
+    """One encoder for each Python process, so that its memory serves all tasks of a job."""
+    return kept(("encoder", path, limit), lambda: PieceEncoder(path, limit))

@@ -1,10 +1,12 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from helpers import records, rows_of
 from tidemark.operators import canal
+from tidemark.operators.strict import strict_decoding
 from tidemark.plans import canal_views as cv, roundtrip
 
 PK = {"pkNames": ["user_id"]}
@@ -207,11 +209,10 @@ def test_keep_old_keys_on_key_change(cases):
         cv.to_upsert(cases, on_key_change="drop")
 
 
-def test_fail_fast_names_the_record(spark):
-    from pyspark.errors import PySparkException
-    msgs = canal.fail_on_bad_records(canal.decode_messages(records(spark, BAD)))
-    with pytest.raises(PySparkException) as err:
-        msgs.collect()
-    assert "undecodable Canal record" in str(err.value)
-    ok = canal.fail_on_bad_records(canal.decode_messages(records(spark, CASES[1:])))
-    assert ok.count() == 5
+def test_strict_jobs_stop_at_a_bad_record(spark):
+    with strict_decoding():
+        bad, good = cv.inserts(records(spark, BAD)), cv.inserts(records(spark, CASES[1:]))
+    with pytest.raises(PySparkException, match="undecodable record in topic ods_binlog partition 0 offset [0-9]+: "):
+        bad.collect()
+    assert good.count() == cv.inserts(records(spark, CASES[1:])).count() > 0
+    assert cv.inserts(records(spark, BAD)).count() >= 0  # strict only where asked for

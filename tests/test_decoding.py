@@ -3,6 +3,8 @@
 import json
 from decimal import Decimal
 
+import pytest
+
 from helpers import records, rows_of
 from tidemark.operators import canal, debezium, history
 from tidemark.plans import canal_views as cv, debezium_views as dv
@@ -61,3 +63,11 @@ def test_history_keeps_an_old_row_without_a_usable_key(spark):
     found = cv.to_history(records(spark, [change]))
     assert rows_of(found, "step", "op") == [(0, "-U"), (1, "+U")]
     assert json.loads(found.filter("step = 0").first().value)["data"]["user_id"] is None
+
+
+@pytest.mark.parametrize("behind", ['],"x":[1', ']]],"x":[[[1', ' ] ] ] , "x":[[[{}', ']]],"only":[[[{}', "]]]", "{}", ",{}"])
+def test_text_that_closes_the_reader_s_brackets_is_no_object(spark, behind):
+    """Made-up values: a good message with text behind it."""
+    good = json.dumps({"data": [{"user_id": "1"}], "type": "INSERT", "database": "shop", "table": "tb_user", "pkNames": ["user_id"], "note": "]]]"})
+    rows = canal.decode_messages(records(spark, [good, good + behind])).orderBy("src_offset").collect()
+    assert [r.decode_status for r in rows] == ["ok", "malformed"]

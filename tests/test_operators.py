@@ -10,7 +10,7 @@ from tidemark.operators import changelog
 from tidemark.operators.merge import merge_changes, read_version
 from tidemark.plans import canal_views as cv, debezium_views as dv
 from tidemark.sources.snapshot import snapshot_changelog
-from tidemark.streaming.sinks import topic_records
+from tidemark.streaming.sinks import topic_log, with_position
 
 
 def test_align_by_position_renames_and_checks_counts(spark):
@@ -36,14 +36,19 @@ def test_snapshot_changelog_dedupes_and_orders_first(spark):
     assert rows_of(out, "op", "user_id", "seq_major", "seq_minor") == [("+I", 1, -1, 0), ("+I", 2, -1, 0)]
 
 
-def test_topic_records_carry_sequence_header(spark):
-    ups = cv.to_upsert(records(spark, CASES))
-    enc = topic_records(ups, "key", "value", ["src_partition", "src_offset", "row_index", "step"], partitions=4)
-    row = enc.filter("src_offset = 5").first()
-    assert json.loads(bytes(row.headers[0].value)) == {"src_partition": 0, "src_offset": 5, "row_index": 0, "step": 0}
-    assert bytes(row.key) == b'{"user_id":1}' and 0 <= row.partition < 4
-    keys = enc.groupBy("key").agg(F.countDistinct("partition").alias("n"))
-    assert keys.filter("n > 1").count() == 0
+def test_topic_log_carries_positions_and_ascending_offsets(spark):
+    order = ["src_partition", "src_offset", "row_index", "step"]
+    log = [topic_log(cv.to_upsert(records(spark, CASES)), F.lit("users"), order, batch, partitions=4) for batch in (0, 1)]
+    rows = with_position(log[0], "src_partition int, src_offset bigint, row_index int, step int").collect()
+    assert sorted((r.src_offset, r.step) for r in rows) == sorted(tuple(r) for r in cv.to_upsert(records(spark, CASES)).select("src_offset", "step").collect())
+    for a in rows:
+        for b in rows:
+            if a.partition == b.partition and a.src_offset < b.src_offset:
+                assert a.offset < b.offset
+    assert max(r.offset for r in rows) < min(r.offset for r in log[1].collect())
+    assert log[0].groupBy("key").agg(F.countDistinct("partition").alias("n")).filter("n > 1").isEmpty()
+    with pytest.raises(ValueError):
+        topic_log(cv.to_upsert(records(spark, CASES)), F.lit("users"), order, 1 << 23)
 
 
 def test_merge_changes_semantics(spark):
@@ -72,7 +77,7 @@ def test_member_merge_is_idempotent(spark, scratch):
 def test_replayed_batch_is_written_once(spark, scratch):
     from tidemark.streaming.sinks import TableOutput, read_table, write_batch
     batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    outputs = [TableOutput("t", lambda b: b, keys=["k"], order=["k"])]
+    outputs = [TableOutput("t", lambda b: b, order=["k"])]
     write_batch(batch, 0, scratch, outputs)
     write_batch(batch, 0, scratch, outputs)
     write_batch(batch, 1, scratch, outputs)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import records
 from test_canal import CASES
 from tidemark.plans import canal_views as cv, debezium_views as dv, history_views as hv
+from tidemark.sources.topics import read_capture_stream
 from tidemark.streaming import jobs, sinks
 
 
@@ -81,19 +82,61 @@ def test_changelog_stream_exactly_once(spark, canal_capture, scratch):
 
 def test_upsert_stream_matches_batch(spark, canal_capture, scratch):
     root = _run_in_two_parts(spark, canal_capture, scratch, _stateless(spark, jobs.canal_upsert_outputs()))
-    _same(jobs.read_output(spark, root, "records"), cv.to_upsert(canal_capture))
+    want = cv.to_upsert(canal_capture)
+    got = jobs.read_records(spark, root, jobs.CANAL_POSITION)
+    _same(got.select(want.columns), want)
+    assert got.select("partition", "offset").distinct().count() == got.count()
+    assert got.groupBy("key").agg(F.countDistinct("partition").alias("n")).filter("n > 1").isEmpty()
+
+
+def test_history_topic_is_read_by_history_jobs(spark, canal_capture, scratch):
+    root = _run_in_two_parts(spark, canal_capture, scratch, _stateless(spark, jobs.canal_history_outputs()))
+    topic = sinks.read_topic(spark, root, "records", jobs.HISTORY_TOPIC)
+    got = hv.inserts(topic).select("user_id", "user_name", "mobile", "password", "create_time")
+    want = cv.inserts(canal_capture).select("user_id", F.col("username").alias("user_name"), "mobile", "password", "create_time")
+    _same(got, want)
+    _same(hv.latest(topic).select(cv.latest_users(canal_capture).columns), cv.latest_users(canal_capture))
+
+
+def test_inserts_and_change_log_streams_match_batch(spark, canal_capture, data_root, scratch):
+    root = _run_in_two_parts(spark, canal_capture, os.path.join(scratch, "i"), _stateless(spark, jobs.canal_inserts_outputs()))
+    _same(jobs.read_output(spark, root, "inserts").drop("procTime"), cv.inserts(canal_capture).drop("procTime"))
+    _same(jobs.read_output(spark, root, "quarantine"), cv.quarantined(canal_capture))
+    dbz = spark.read.parquet(os.path.join(data_root, "sf0.001", "debezium_records.parquet"))
+    root = _run_in_two_parts(spark, dbz, os.path.join(scratch, "l"), _stateless(spark, jobs.database_log_outputs()))
+    _same(jobs.read_output(spark, root, "log", schema=jobs.CHANGE_LOG, format="json"), dv.change_log(dbz))
+
+
+def test_order_totals_stream_takes_back_what_changes_replace(spark, canal_capture, scratch):
+    def start(inbox, root, ckpt):
+        return jobs.start_order_totals(read_capture_stream(spark, inbox, 1), root, ckpt)
+    twice = canal_capture.unionByName(canal_capture.filter("offset % 3 = 0"))
+    root = _run_in_two_parts(spark, twice, scratch, start)
+    want = cv.latest_orders(canal_capture).groupBy("status").agg(
+        F.count("*").alias("orders"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("total_amount"))
+    _same(jobs.read_order_totals(spark, root), want)
+
+
+def test_rows_of_a_hot_key_fill_several_files_in_log_order(spark, scratch):
+    rows = spark.range(20_000).selectExpr("1 AS user_id", "id AS place")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the rows are few
+    sinks.write_batch(rows, 0, str(scratch), [sinks.TableOutput("hot", lambda b: b, ["place"])])
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(f"{scratch}/hot").select("place", F.input_file_name().alias("file"))
+    spans = files.groupBy("file").agg(F.min("place").alias("a"), F.max("place").alias("b")).orderBy("file").collect()
+    assert len(spans) > 1 and all(x.b < y.a for x, y in zip(spans, spans[1:]))
 
 
 def test_latest_stream_matches_batch(spark, canal_capture, scratch):
     def start(inbox, root, ckpt):
-        return jobs.start_latest_users(spark, inbox, root, ckpt, max_files_per_trigger=1)
+        return jobs.start_latest_users(read_capture_stream(spark, inbox, 1), root, ckpt)
     root = _run_in_two_parts(spark, canal_capture, scratch, start)
     _same(jobs.read_latest_users(spark, root), cv.latest_users(canal_capture))
 
 
 def test_windows_stream_matches_batch(spark, canal_capture, scratch):
     def start(inbox, root, ckpt):
-        return jobs.start_change_rate_windows(spark, inbox, root, ckpt, max_files_per_trigger=1)
+        return jobs.start_change_rate_windows(jobs.open_stream(spark, inbox, 1), root, ckpt)
     root = _run_in_two_parts(spark, canal_capture, scratch, start)
     got = jobs.read_change_rate_windows(spark, root)
     msgs = cv._counted_messages(canal_capture).filter("es is not null").dropDuplicates(cv.MESSAGE_ID)
@@ -112,9 +155,9 @@ def test_stale_insert_after_delete_stays_deleted(spark, scratch):
     newer.coalesce(1).write.parquet(os.path.join(scratch, "a"))
     older.coalesce(1).write.parquet(os.path.join(scratch, "b"))
     _feed([os.path.join(scratch, "a")], inbox)
-    jobs.start_latest_users(spark, inbox, root, ckpt).awaitTermination()
+    jobs.start_latest_users(read_capture_stream(spark, inbox), root, ckpt).awaitTermination()
     _feed([os.path.join(scratch, "b")], inbox)
-    jobs.start_latest_users(spark, inbox, root, ckpt).awaitTermination()
+    jobs.start_latest_users(read_capture_stream(spark, inbox), root, ckpt).awaitTermination()
     got = sorted(r.user_id for r in jobs.read_latest_users(spark, root).collect())
     assert got == [2]
 
@@ -129,14 +172,14 @@ def test_history_and_members_streams(spark, data_root, scratch):
     snap = spark.read.parquet(os.path.join(base, "member_snapshot.parquet"))
 
     def start(inbox, r, ckpt):
-        return jobs.start_members_replica(spark, snap, inbox, r, ckpt, max_files_per_trigger=1)
+        return jobs.start_members_replica(read_capture_stream(spark, inbox, 1), snap, r, ckpt)
     root = _run_in_two_parts(spark, dbz, os.path.join(scratch, "m"), start)
     _same(jobs.read_members_replica(spark, root), dv.snapshot_merge(snap, dbz))
 
 
 def test_archive_once(spark, canal_capture, scratch):
     def start(inbox, root, ckpt):
-        return jobs.start_topic_archive(spark, inbox, root, ckpt, max_files_per_trigger=1)
+        return jobs.start_topic_archive(jobs.open_stream(spark, inbox, 1), root, ckpt)
     twice = canal_capture.unionByName(canal_capture.filter("offset % 5 = 0"))
     root = _run_in_two_parts(spark, twice, scratch, start)
     got = jobs.read_topic_archive(spark, root)
@@ -160,6 +203,11 @@ def test_snapshot_upserts_stream(spark, data_root, scratch):
     snap = spark.read.parquet(os.path.join(base, "member_snapshot.parquet"))
 
     def start(inbox, root, ckpt):
-        return jobs.start_snapshot_upserts(spark, snap, inbox, root, ckpt, max_files_per_trigger=1)
+        return jobs.start_snapshot_upserts(jobs.open_stream(spark, inbox, 1), snap, root, ckpt)
     root = _run_in_two_parts(spark, dbz, scratch, start)
-    _same(jobs.read_snapshot_upserts(spark, root), dv.snapshot_to_upsert(snap, dbz))
+    want = dv.snapshot_to_upsert(snap, dbz)
+    got = jobs.read_records(spark, root, jobs.MEMBER_POSITION)
+    _same(got.select(want.columns), want)
+    first, last = (getattr(F, f)("offset") for f in ("min", "max"))
+    ends = {(r.partition, r.origin): r for r in got.groupBy("partition", "origin").agg(first.alias("first"), last.alias("last")).collect()}
+    assert all(r.last < ends[p, "log"].first for (p, origin), r in ends.items() if origin == "snapshot" and (p, "log") in ends)

@@ -13,9 +13,11 @@ environment; the shared checkpoint folder is read from
 from __future__ import annotations
 
 import argparse
+import contextlib
 import inspect
 import sys
 
+from tidemark.operators.strict import strict_decoding
 from tidemark.plans import catalog
 
 
@@ -36,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument("--strict", action="store_true", help="fail at a record that cannot be decoded instead of skipping it")
     args = parser.parse_args(argv)
     table = jobs()
     if args.command == "list":
@@ -50,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
     apply_recommended_conf(spark)
-    result = table[args.job](spark, args.tables_dir)
+    with strict_decoding() if args.strict else contextlib.nullcontext():
+        result = table[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

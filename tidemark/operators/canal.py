@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import decimal_text, epoch_ms_to_timestamp, is_long_text, long_from_text
+from tidemark.operators.strict import stop_if_strict
 from tidemark.sources.topics import value_text, with_json_object
 
 #: Envelope of a Canal flat message.  Images are read as string maps because
@@ -100,7 +101,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
         F.when(F.col("value").isNull() | (F.length("value") == 0), "empty")
         .otherwise(_status(F.col("raw"), env, F.coalesce(is_ddl, F.lit(False))))
     )
-    return parsed.select(
+    decoded = parsed.select(
         "topic", "src_partition", "src_offset", "record_ts", "raw",
         status.alias("decode_status"),
         env["database"].alias("database"),
@@ -115,18 +116,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
         env["data"].alias("data"),
         env["old"].alias("old"),
     )
-
-
-def fail_on_bad_records(messages: DataFrame) -> DataFrame:
-    """Fail the job at the first record that cannot be decoded.
-
-    For pipelines that must stop rather than set records aside: the error
-    names the record's position and the reason.
-    """
-    bad = F.col("decode_status").isin(*REASONS)
-    message = F.concat(F.lit("undecodable Canal record at partition "), F.col("src_partition").cast("string"),
-                       F.lit(" offset "), F.col("src_offset").cast("string"), F.lit(": "), F.col("decode_status"))
-    return messages.filter(F.when(bad, F.raise_error(message)).isNull())
+    return stop_if_strict(decoded, REASONS)
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -187,7 +177,7 @@ def expand(messages: DataFrame) -> DataFrame:
 
     Columns: the message's envelope columns, ``row_index``, ``op``, ``image``
     (text map), ``step`` (1 for ``+U``), ``pk`` (text of the first key column in
-    ``image``) and ``new_pk`` (the key of the element's new image, which
+    ``image``), ``new_image`` (the element's new image) and ``new_pk`` (its key, which
     differs from ``pk`` on a key-changing ``-U``).  Per key, log order is
     ``(src_partition, src_offset, row_index, step)``.
     """
@@ -203,7 +193,7 @@ def expand(messages: DataFrame) -> DataFrame:
             F.struct(F.lit("-D").alias("op"), F.col("after").alias("image"), F.lit(0).alias("step"))))
     )
     pk_col = F.get(F.col("pk_names"), 0)
-    rows = el.drop("pk").select("*", F.inline(kinds)).drop("after", "before", "old_image")
+    rows = el.drop("pk").select("*", F.inline(kinds)).withColumnRenamed("after", "new_image").drop("before", "old_image")
     return rows.withColumn("pk", F.col("image")[pk_col])
 
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LIVE_OPS = ("+I", "+U")
 ROW_KINDS = ("+I", "-U", "+U", "-D")
@@ -58,19 +59,41 @@ def flatten_struct(rows: DataFrame, column: str, keep: Sequence[str] = ()) -> Da
     return rows.select(*keep, f"{column}.*")
 
 
-def align_by_position(rows: DataFrame, target: Sequence[str], passthrough: Sequence[str] = ()) -> DataFrame:
+def fits(source: T.DataType, target: T.DataType) -> bool:
+    """True if every value of ``source`` can be stored as ``target`` without changing it."""
+    integers = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+    digits = [3, 5, 10, 19]
+    if source in integers and target in integers:
+        return integers.index(source) <= integers.index(target)
+    if isinstance(target, T.DecimalType):
+        whole, scale = (digits[integers.index(source)], 0) if source in integers else (
+            (source.precision - source.scale, source.scale) if isinstance(source, T.DecimalType) else (99, 0))
+        return whole <= target.precision - target.scale and scale <= target.scale
+    return source == target or isinstance(source, T.NullType) or (source, target) == (T.FloatType(), T.DoubleType())
+
+
+def align_by_position(rows: DataFrame, target: Sequence[str] | T.StructType, passthrough: Sequence[str] = ()) -> DataFrame:
     """Rename query columns to sink columns by position, as ``INSERT INTO`` does.
 
     ``passthrough`` columns (such as ``op`` and sequence columns) keep their
-    names and do not count as positions.  A column count mismatch raises
-    before any job runs.
+    names and do not count as positions.  Another number of columns raises
+    before any job runs; so does, with the sink's schema as ``target``, a column whose type does
+    not fit the sink's at its position.
     """
-    payload = [c for c in rows.columns if c not in passthrough]
-    if len(payload) != len(target):
+    payload = [f for f in rows.schema.fields if f.name not in passthrough]
+    names = target.fieldNames() if isinstance(target, T.StructType) else list(target)
+    if len(payload) != len(names):
         raise ValueError(
-            f"column count mismatch: query has {len(payload)} ({payload}), sink has {len(target)} ({list(target)})"
+            f"column count mismatch: query has {len(payload)} ({[f.name for f in payload]}), sink has {len(names)} ({names})"
         )
-    return rows.select(*[F.col(a).alias(b) for a, b in zip(payload, target)], *passthrough)
+    kinds = [f.dataType for f in (target if isinstance(target, T.StructType) else payload)]
+    wrong = [
+        f"column {place} ({f.name} {f.dataType.simpleString()}) does not fit {name} {kind.simpleString()}"
+        for place, (f, name, kind) in enumerate(zip(payload, names, kinds, strict=True), 1) if not fits(f.dataType, kind)
+    ]
+    if wrong:
+        raise ValueError("column type mismatch: " + "; ".join(wrong))
+    return rows.select(*[F.col(f.name).cast(kind).alias(name) for f, name, kind in zip(payload, names, kinds, strict=True)], *passthrough)
 
 
 def sorted_entries(image: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import decimal_text, epoch_ms_to_timestamp
+from tidemark.operators.strict import stop_if_strict
 from tidemark.sources.topics import value_text, with_json_object
 
 _IMAGE = T.MapType(T.StringType(), T.VariantType())
@@ -66,7 +67,7 @@ def decode_events(records: DataFrame) -> DataFrame:
         .when(missing_after | missing_before, "missing_image")
         .otherwise("ok")
     )
-    return parsed.select(
+    decoded = parsed.select(
         "topic", "src_partition", "src_offset", "record_ts", "key_text", "raw",
         status.alias("decode_status"),
         F.coalesce(missing_before & ~missing_after, F.lit(False)).alias("missing_before_only"),
@@ -83,6 +84,7 @@ def decode_events(records: DataFrame) -> DataFrame:
         env["source"]["ts_ms"].alias("source_ts_ms"),
         env["ts_ms"].alias("ts_ms"),
     )
+    return stop_if_strict(decoded, REASONS)
 
 
 def quarantine(events: DataFrame) -> DataFrame:

@@ -84,9 +84,13 @@ def merge_into_folder(
     """
     current = read_version(spark, target)
     current = seed.select(*keys, *payload) if current is None else current
-    merged = merge_changes(current, changes, keys, order, payload, is_delete)
+    return write_version(spark, target, merge_changes(current, changes, keys, order, payload, is_delete))
+
+
+def write_version(spark: SparkSession, target: str, rows: DataFrame) -> int:
+    """Commit ``rows`` as the next version of ``target``, in place of all its present rows; return its number."""
     nxt = _highest_folder(spark, target) + 1
-    merged.write.mode("errorifexists").parquet(f"{target}/version={nxt}")
+    rows.write.mode("errorifexists").parquet(f"{target}/version={nxt}")
     return nxt
 
 

@@ -97,7 +97,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs: Sequen
             finals.append((F.col(loc) + F.coalesce(F.col(car), F.lit(0))).alias(spec.name))
             continue
         cond = F.lit(True) if spec.where is None else F.coalesce(spec.where, F.lit(False))
-        base = base.withColumn(cand, F.when(cond, spec.value))
+        base = base.withColumn(cand, F.when(cond, F.struct(spec.value.alias("v"))))  # tells a null value from no row
         if isinstance(spec, Previous):
             local_cols.append(F.last(cand, ignorenulls=True).over(w_before).alias(loc))
             local_cols.append(F.last(cand, ignorenulls=True).over(w_upto).alias(incl))
@@ -110,7 +110,7 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs: Sequen
             local_cols.append(F.first(cand, ignorenulls=True).over(w_upto).alias(incl))
             carry_cols.append(F.last(agg, ignorenulls=True).over(chunks_back).alias(car))
         summary_aggs.append(F.max_by(incl, seq).alias(agg))
-        finals.append(F.coalesce(F.col(loc), F.col(car)).alias(spec.name))
+        finals.append(F.coalesce(F.col(loc), F.col(car))["v"].alias(spec.name))
     local = base.select("*", *local_cols)
     summary = local.groupBy(*part).agg(*summary_aggs)
     carry = summary.select(*part, *carry_cols)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,11 +177,29 @@ def to_upsert(records: DataFrame, on_key_change: str = "tombstone") -> DataFrame
     return dedupe_on(out, ROW_ID).drop("topic")
 
 
-def to_history(records: DataFrame) -> DataFrame:
-    """History records ``{data, op}`` of the user table, all four row kinds."""
+def to_history(records: DataFrame, with_key: bool = False) -> DataFrame:
+    """History records ``{data, op}`` of the user table, all four row kinds; ``with_key`` adds their ``user_id``."""
     rows = _user_rows(records, keyed=False).select("topic", "op", *_user_payload(), *LOG_ORDER)
     out = rec.history_records(rows, ["user_id", "user_name", "mobile", "password", "create_time"],
-                              carry=["topic", *LOG_ORDER])
+                              carry=["topic", *LOG_ORDER, *(["user_id"] if with_key else [])])
+    return dedupe_on(out, ROW_ID).drop("topic")
+
+
+def to_table_upserts(records: DataFrame) -> DataFrame:
+    """Keyed upsert records of every table: ``key`` and ``value`` as JSON text, with database and table_name.
+
+    The key holds the columns that the message names as primary key.  A ``-U`` becomes a tombstone only
+    if its ``+U`` has another key.
+    """
+    rows = canal.expand(canal.decode_messages(records))
+    names = F.array_distinct("pk_names")
+
+    def key(image: Column) -> Column:
+        return F.to_json(F.map_from_arrays(names, F.transform(names, lambda k: image[k])), {"ignoreNullFields": "false"})
+
+    emit = (F.col("op") != "-U") | ~key(F.col("image")).eqNullSafe(key(F.col("new_image")))
+    value = F.when(F.col("op").isin(*changelog.LIVE_OPS), F.to_json("image", {"ignoreNullFields": "false"}))
+    out = rows.filter(emit).select("topic", "database", "table_name", key(F.col("image")).alias("key"), value.alias("value"), *LOG_ORDER)
     return dedupe_on(out, ROW_ID).drop("topic")
 
 
@@ -218,6 +236,12 @@ def latest_orders(records: DataFrame) -> DataFrame:
     return out.select("order_id", *payload)
 
 
+def order_states(records: DataFrame) -> DataFrame:
+    """Every change of an order with its place in the log, whether the order then exists, and its status and amount."""
+    rows = _order_rows(records).filter(F.col("order_id").isNotNull())
+    return rows.select("order_id", *LOG_ORDER, F.col("op").isin(*changelog.LIVE_OPS).alias("live"), "status", "amount")
+
+
 OPEN_STATUSES = ("CREATED", "PAID", "SHIPPED")
 
 

@@ -11,25 +11,37 @@ session's checkpoint root, then return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import canal
-from tidemark.plans import canal_views as cv, debezium_views as dv, history_views as hv, roundtrip
+from tidemark.operators.merge import read_version
+from tidemark.plans import audit, canal_views as cv, debezium_views as dv, history_views as hv, recovery, roundtrip
+from tidemark.plans.directory import load_user_directory
+from tidemark.plans.stop_points import first_bad_records
 from tidemark.session import new_run_dir
-from tidemark.sources.topics import read_capture
+from tidemark.sources.files import exists
+from tidemark.sources.topics import read_capture, read_capture_stream
 from tidemark.streaming import jobs
+from tidemark.streaming.sinks import TableOutput, write_batch
 
 
-def table_path(tables_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Path of a captured table: ``<dir>/<name>.parquet`` or ``<dir>/<name>``."""
-    path = os.path.join(tables_dir, f"{name}.parquet")
-    return path if os.path.exists(path) or "://" in tables_dir else os.path.join(tables_dir, name)
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    return f"{path}.parquet" if exists(spark, f"{path}.parquet") else path
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_capture(spark, table_path(tables_dir, name))
+    return read_capture(spark, table_path(spark, tables_dir, name))
+
+
+def _written(name: str, batch: DataFrame, outputs: list[TableOutput]) -> str:
+    """Write a job's tables and topics from a whole capture to a fresh folder, and return the folder."""
+    root = new_run_dir(batch.sparkSession, name)
+    write_batch(batch, 0, root, outputs)
+    return root
 
 
 def _canal(spark, d):
@@ -79,11 +91,23 @@ def point_in_time_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def canal_to_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cv.to_upsert(_canal(spark, tables_dir))
+    root = _written("canal_to_upsert", _canal(spark, tables_dir), jobs.canal_upsert_outputs())
+    return jobs.read_records(spark, root, jobs.CANAL_POSITION).select("key", "value", *jobs.LOG_ORDER)
+
+
+def _history_rows(spark: SparkSession, root: str) -> DataFrame:
+    rows = jobs.read_records(spark, root, jobs.CANAL_POSITION)
+    return rows.select("value", F.get_json_object("value", "$.op").alias("op"), *jobs.LOG_ORDER)
 
 
 def canal_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cv.to_history(_canal(spark, tables_dir))
+    root = _written("canal_to_history", _canal(spark, tables_dir), jobs.canal_history_outputs())
+    return _history_rows(spark, root)
+
+
+def canal_topic_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _written("canal_topic_split", _canal(spark, tables_dir), jobs.canal_split_outputs())
+    return jobs.read_records(spark, root, jobs.CANAL_POSITION)
 
 
 def upsert_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +195,27 @@ def net_changes_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def canal_to_debezium_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cv.to_debezium_events(_canal(spark, tables_dir))
+    root = _written("canal_to_debezium_events", _canal(spark, tables_dir), jobs.canal_event_outputs())
+    return jobs.read_output(spark, root, ".".join(cv.USERS))
+
+
+def undo_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    def build(records: DataFrame) -> DataFrame:
+        return recovery.undo_changes(records, dt.datetime(2026, 10, 6), dt.datetime(2026, 10, 8))
+
+    root = _written("undo_changes", _canal(spark, tables_dir), [TableOutput("changes", build, recovery.undo_order())])
+    return jobs.read_output(spark, root, "changes")
+
+
+def archive_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _written("archive_erasure", _canal(spark, tables_dir), [TableOutput("archive", recovery.erase_deleted_users)])
+    archive = jobs.read_output(spark, root, "archive")
+    return archive.select("topic", F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
+                          F.col("value").cast("string").alias("value"), "erased_rows")
+
+
+def column_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.column_changes(_canal(spark, tables_dir), _dbz(spark, tables_dir))
 
 
 def user_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +223,8 @@ def user_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_versions_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cv.user_versions(_canal(spark, tables_dir))
+    root = _written("user_versions", _canal(spark, tables_dir), [TableOutput("versions", cv.user_versions)])
+    return jobs.read_output(spark, root, "versions")
 
 
 def order_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +251,8 @@ def topic_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- Debezium, export and history -----------------------------------------
 
 def database_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dv.change_log(_dbz(spark, tables_dir), ("crm", "billing"))
+    root = _written("database_change_log", _dbz(spark, tables_dir), jobs.database_log_outputs())
+    return jobs.read_output(spark, root, "log", schema=jobs.CHANGE_LOG, format="json")
 
 
 def database_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +280,9 @@ def payments_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def debezium_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dv.dedup_events(_dbz(spark, tables_dir))
+    records = _dbz(spark, tables_dir)
+    _written("debezium_dedup", records, [TableOutput("records", dv.first_records)])
+    return dv.dedup_events(records)
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,12 +309,21 @@ def table_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.table_change_feed(_snap(spark, tables_dir), _dbz(spark, tables_dir))
 
 
+def _member_records(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.read_records(spark, root, jobs.MEMBER_POSITION).select("key", "value", "origin", "src_partition", "src_offset", "step")
+
+
 def table_snapshot_to_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dv.snapshot_to_upsert(_snap(spark, tables_dir), _dbz(spark, tables_dir))
+    export, log = jobs.member_upsert_outputs()
+    root = _written("table_snapshot_to_upsert", _snap(spark, tables_dir), [export])
+    write_batch(_dbz(spark, tables_dir), 0, root, log)
+    return _member_records(spark, root)
 
 
 def snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dv.snapshot_merge(_snap(spark, tables_dir), _dbz(spark, tables_dir))
+    target = new_run_dir(spark, "members")
+    version = dv.merge_member_changes(spark, target, _snap(spark, tables_dir), _dbz(spark, tables_dir))
+    return read_version(spark, target, version)
 
 
 def snapshot_log_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +343,22 @@ def history_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_to_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hv.to_upsert(_hist(spark, tables_dir))
+    root = _written("history_to_upsert", _hist(spark, tables_dir), jobs.history_upsert_outputs())
+    return jobs.read_records(spark, root, jobs.RECORD_POSITION).select("key", "value", "src_partition", "src_offset")
+
+
+def strict_stop_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return first_bad_records(_canal(spark, tables_dir), _dbz(spark, tables_dir), _hist(spark, tables_dir))
+
+
+def payments_with_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dv.payments_with_member(_dbz(spark, tables_dir))
+
+
+def user_directory_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = new_run_dir(spark, "user_directory")
+    members = dv.snapshot_merge(_snap(spark, tables_dir), _dbz(spark, tables_dir))
+    return load_user_directory(spark, target, {"shop": cv.latest_users(_canal(spark, tables_dir)), "crm": members})
 
 
 # ---- continuous jobs, run over what is captured ----------------------------
@@ -300,87 +372,98 @@ def _run(spark: SparkSession, name: str, start) -> str:
 
 
 def canal_changelog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "canal_records")
+    path = table_path(spark, tables_dir, "canal_records")
     root = _run(spark, "canal_changelog", lambda r, c: jobs.start_tables(
         jobs.open_stream(spark, path), jobs.canal_changelog_outputs(), r, c))
     return jobs.read_output(spark, root, "changelog", canal.CHANGELOG_COLUMNS)
 
 
 def canal_inserts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "canal_records")
+    path = table_path(spark, tables_dir, "canal_records")
     root = _run(spark, "canal_inserts", lambda r, c: jobs.start_tables(
         jobs.open_stream(spark, path), jobs.canal_inserts_outputs(), r, c))
     return jobs.read_output(spark, root, "inserts")
 
 
 def canal_to_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "canal_records")
+    path = table_path(spark, tables_dir, "canal_records")
     root = _run(spark, "canal_to_upsert", lambda r, c: jobs.start_tables(
         jobs.open_stream(spark, path), jobs.canal_upsert_outputs(), r, c))
-    return jobs.read_output(spark, root, "records")
+    return jobs.read_records(spark, root, jobs.CANAL_POSITION).select("key", "value", *jobs.LOG_ORDER)
 
 
 def canal_to_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "canal_records")
+    path = table_path(spark, tables_dir, "canal_records")
     root = _run(spark, "canal_to_history", lambda r, c: jobs.start_tables(
         jobs.open_stream(spark, path), jobs.canal_history_outputs(), r, c))
-    return jobs.read_output(spark, root, "records")
+    return _history_rows(spark, root)
 
 
 def history_inserts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "history_records")
+    path = table_path(spark, tables_dir, "history_records")
     root = _run(spark, "history_inserts", lambda r, c: jobs.start_tables(
         jobs.open_stream(spark, path), jobs.history_inserts_outputs(), r, c))
     return jobs.read_output(spark, root, "inserts")
 
 
 def database_change_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "debezium_records")
+    path = table_path(spark, tables_dir, "debezium_records")
     root = _run(spark, "database_change_log", lambda r, c: jobs.start_tables(
         jobs.open_stream(spark, path), jobs.database_log_outputs(), r, c))
-    return jobs.read_output(spark, root, "log")
+    return jobs.read_output(spark, root, "log", schema=jobs.CHANGE_LOG, format="json")
 
 
 def latest_by_key_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "canal_records")
-    root = _run(spark, "latest_by_key", lambda r, c: jobs.start_latest_users(spark, path, r, c))
+    path = table_path(spark, tables_dir, "canal_records")
+    root = _run(spark, "latest_by_key", lambda r, c: jobs.start_latest_users(
+        read_capture_stream(spark, path), r, c))
     return jobs.read_latest_users(spark, root)
 
 
 def change_rate_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "canal_records")
-    root = _run(spark, "change_rate_windows", lambda r, c: jobs.start_change_rate_windows(spark, path, r, c))
+    path = table_path(spark, tables_dir, "canal_records")
+    root = _run(spark, "change_rate_windows", lambda r, c: jobs.start_change_rate_windows(
+        jobs.open_stream(spark, path), r, c))
     return jobs.read_change_rate_windows(spark, root)
 
 
 def lag_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "canal_records")
-    root = _run(spark, "lag_alerts", lambda r, c: jobs.start_lag_alerts(spark, path, r, c))
+    path = table_path(spark, tables_dir, "canal_records")
+    root = _run(spark, "lag_alerts", lambda r, c: jobs.start_lag_alerts(jobs.open_stream(spark, path), r, c))
     return jobs.read_lag_alerts(spark, root)
 
 
 def table_change_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "debezium_records")
+    path = table_path(spark, tables_dir, "debezium_records")
     snap = _snap(spark, tables_dir)
-    root = _run(spark, "table_change_feed", lambda r, c: jobs.start_table_change_feed(spark, snap, path, r, c))
+    root = _run(spark, "table_change_feed", lambda r, c: jobs.start_table_change_feed(
+        jobs.open_stream(spark, path), snap, r, c))
     return jobs.read_table_change_feed(spark, root)
 
 
 def table_snapshot_to_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "debezium_records")
+    path = table_path(spark, tables_dir, "debezium_records")
     snap = _snap(spark, tables_dir)
-    root = _run(spark, "table_snapshot_to_upsert", lambda r, c: jobs.start_snapshot_upserts(spark, snap, path, r, c))
-    return jobs.read_snapshot_upserts(spark, root)
+    root = _run(spark, "table_snapshot_to_upsert", lambda r, c: jobs.start_snapshot_upserts(
+        jobs.open_stream(spark, path), snap, r, c))
+    return _member_records(spark, root)
+
+
+def order_status_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = table_path(spark, tables_dir, "canal_records")
+    root = _run(spark, "order_status_totals", lambda r, c: jobs.start_order_totals(read_capture_stream(spark, path), r, c))
+    return jobs.read_order_totals(spark, root)
 
 
 def members_replica_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "debezium_records")
+    path = table_path(spark, tables_dir, "debezium_records")
     snap = _snap(spark, tables_dir)
-    root = _run(spark, "members_replica", lambda r, c: jobs.start_members_replica(spark, snap, path, r, c))
+    root = _run(spark, "members_replica", lambda r, c: jobs.start_members_replica(
+        read_capture_stream(spark, path), snap, r, c))
     return jobs.read_members_replica(spark, root)
 
 
 def topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = table_path(tables_dir, "canal_records")
-    root = _run(spark, "topic_archive", lambda r, c: jobs.start_topic_archive(spark, path, r, c))
+    path = table_path(spark, tables_dir, "canal_records")
+    root = _run(spark, "topic_archive", lambda r, c: jobs.start_topic_archive(jobs.open_stream(spark, path), r, c))
     return jobs.read_topic_archive(spark, root)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.columns import epoch_ms_to_timestamp, utc_date
 from tidemark.operators import debezium as dbz, records as rec
-from tidemark.operators.sequence import Count, Following, scan
+from tidemark.operators.sequence import Count, Following, previous_value, scan
 from tidemark.sources.topics import dedupe_on, distinct_capture
 
 MEMBERS_TOPIC = "east.crm.members"
@@ -46,12 +46,7 @@ PAYMENT_SCHEMA = T.StructType([
 
 
 def _events(records: DataFrame, topic: str | None = None) -> DataFrame:
-    events = dbz.decode_events(records)
-    if topic is not None:
-        events = events.filter(F.col("topic") == topic)
-    if topic == PAYMENTS_TOPIC:
-        events = events.filter(~_unfit_payment())
-    return events
+    return dbz.decode_events(records if topic is None else records.filter(F.col("topic") == topic))
 
 
 def _unfit_payment() -> Column:
@@ -69,27 +64,20 @@ def payment_conversion_quarantine(records: DataFrame) -> DataFrame:
     return bad.select(*RECORD_ID, F.lit("bad_value").alias("reason"), "raw").transform(dedupe_on, RECORD_ID)
 
 
-def change_log(records: DataFrame, databases: Sequence[str] = ("crm", "billing"), with_key: bool = False) -> DataFrame:
+def change_log(records: DataFrame, databases: Sequence[str] = ("crm", "billing")) -> DataFrame:
     """One JSON change log ``{source, data, op}`` for the listed databases.
 
     ``data`` is the row image as a JSON object with null fields left out and
-    numbers exact; ``source`` is the record's topic.  ``with_key`` adds the
-    record key as ``_key``, for sinks that keep each key's rows together.
+    numbers exact; ``source`` is the record's topic.
     """
     rows = dbz.expand(_events(records).filter(F.col("db").isin(*databases)))
     out = rows.select(
         F.col("topic").alias("source"), dbz.image_json(F.col("image"), drop_nulls=True).alias("data"),
         F.col("row_op").alias("op"), "src_partition", "src_offset", "step", "topic",
-        *([F.col("key_text").alias("_key")] if with_key else []),
     )
     return dedupe_on(out, ["topic", "src_partition", "src_offset", "step"]).drop("topic")
 
 
-def change_log_lines(log: DataFrame) -> DataFrame:
-    """The change log as JSON lines ``{"source", "data", "op"}`` (``data`` is text)."""
-    return log.select(F.to_json(F.struct("source", "data", "op")).alias("value"), "src_partition", "src_offset", "step")
-
-
 def change_feed(records: DataFrame, databases: Sequence[str] = ("crm",)) -> DataFrame:
     """All events of the listed databases in one typed envelope, no row schema."""
     events = _events(records).filter(~F.col("decode_status").isin("tombstone", "malformed"))
@@ -111,7 +99,7 @@ def quarantined(records: DataFrame) -> DataFrame:
 
 def payment_changes(records: DataFrame) -> DataFrame:
     """Typed changelog of ``billing.payments`` with exact decimal amounts."""
-    rows = dbz.expand(_events(records, PAYMENTS_TOPIC))
+    rows = dbz.expand(_events(records, PAYMENTS_TOPIC).filter(~_unfit_payment()))
     out = rows.select(
         F.col("row_op").alias("op"), *dbz.fit(F.col("image"), PAYMENT_SCHEMA, epoch_ms_fields=("paid_at",)),
         "src_partition", "src_offset", "step", "topic",
@@ -127,7 +115,9 @@ def _last_images(records: DataFrame, topic: str, key: str, schema: T.StructType,
     events = _events(records, topic).filter(usable).filter(F.col("op").isin(*ops))
     if where is not None:
         events = events.filter(where)
-    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    # An image that the schema can't hold is left out; of a delete, only the key counts.
+    image = F.when(F.col("op") == "d", F.map_filter("before", lambda name, _: name == key)).otherwise(F.col("after"))
+    events = events.filter(~F.coalesce(dbz.conversion_errors(image, schema, epoch_ms_fields), F.lit(False)))
     typed = events.select(
         F.struct(*order).alias("_seq"), "op",
         *dbz.fit(image, schema, epoch_ms_fields),
@@ -167,6 +157,12 @@ def dedup_events(records: DataFrame) -> DataFrame:
                          F.col("_first.src_offset").alias("src_offset"), "copies")
 
 
+def first_records(records: DataFrame) -> DataFrame:
+    """The records that ``dedup_events`` keeps, as they were captured."""
+    kept = dedup_events(records).select("topic", F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"))
+    return distinct_capture(records).join(kept, ["topic", "partition", "offset"], "left_semi")
+
+
 def schema_drift(records: DataFrame) -> DataFrame:
     """Columns carried by each table's row images, with first and last sighting."""
     events = _events(records).filter(~F.col("decode_status").isin("tombstone", "malformed"))
@@ -384,7 +380,8 @@ BINLOG_ORDER = ["file_no", "pos", "src_offset", "step"]
 
 def _timed_log_rows(records: DataFrame, topic: str, schema: T.StructType, epoch_ms_fields: tuple[str, ...] = ()) -> DataFrame:
     """Typed changelog rows of one table with binlog order and event time."""
-    rows = dbz.expand(_events(records, topic)).select(
+    events = _events(records, topic)
+    rows = dbz.expand(events.filter(~_unfit_payment()) if topic == PAYMENTS_TOPIC else events).select(
         "topic", F.col("row_op").alias("op"), *dbz.fit(F.col("image"), schema, epoch_ms_fields),
         dbz.binlog_file_number(F.col("binlog_file")).alias("file_no"), F.col("binlog_pos").alias("pos"),
         "src_partition", "src_offset", "step", epoch_ms_to_timestamp(F.col("source_ts_ms")).alias("t"),
@@ -421,3 +418,33 @@ def payment_status_durations(records: DataFrame) -> DataFrame:
     closed = rows.filter(F.col("op").isin("+I", "+U") & F.col("t_end").isNotNull())
     secs = (F.unix_micros("t_end") - F.unix_micros("t")) / F.lit(1_000_000.0)
     return closed.groupBy("id", "status").agg(F.sum(secs).alias("seconds"), F.count(F.lit(1)).alias("intervals"))
+
+
+def payments_with_member(records: DataFrame) -> DataFrame:
+    """Every new or changed payment with its member's row as it stood at that moment in the binlog.
+
+    Payments and member events are put in one sequence per member, in binlog order, in which each payment
+    looks back for the last event.  The sequence is cut at binlog files (see ``operators.sequence``), so the changes of a
+    member with a large share of the log are not gathered, and no pairs are formed.  Among events at one position, the record
+    with the largest offset counts.  ``member_state`` is live, deleted, or unknown if no event stands before.
+    """
+    rows = dbz.expand(_events(records, PAYMENTS_TOPIC).filter(~_unfit_payment())).filter(F.col("row_op").isin("+I", "+U"))
+    payments = rows.select(
+        "topic", *dbz.fit(F.col("image"), PAYMENT_SCHEMA, ("paid_at",)), dbz.binlog_file_number(F.col("binlog_file")).alias("file_no"),
+        F.col("binlog_pos").alias("pos"), "src_partition", "src_offset").transform(dedupe_on, RECORD_ID)
+    events = _member_events(records).filter("user_id IS NOT NULL AND file_no IS NOT NULL AND pos IS NOT NULL")
+    both = payments.withColumn("member", F.lit(None).cast("struct<op:string,username:string,mobile:string>")).select(
+        "member_id", "file_no", "pos", F.lit(1).alias("is_payment"), "src_partition", "src_offset", "member", "id", "amount", "currency", "status",
+    ).unionByName(events.select(
+        F.col("user_id").alias("member_id"), "file_no", "pos", F.lit(0).alias("is_payment"), "src_partition", "src_offset",
+        F.struct("op", "username", "mobile").alias("member")), allowMissingColumns=True)
+    # Payments without a member are spread over all tasks: they have nothing to look back for.
+    both = both.withColumn("_spread", F.when(F.col("member_id").isNull(), F.col("id")).otherwise(0))
+    order = ["file_no", "pos", "is_payment", "src_offset", "src_partition"]
+    found = previous_value(both, ["member_id", "_spread"], order, F.col("member"), "_member", F.col("is_payment") == 0, F.col("file_no"))
+    found = found.filter("is_payment = 1")
+    state = F.when(F.col("_member").isNull(), "unknown").when(F.col("_member.op") == "d", "deleted").otherwise("live")
+    live = state == "live"
+    return found.select(
+        "id", "member_id", "amount", "currency", "status", state.alias("member_state"),
+        *[F.when(live, F.col(f"_member.{c}")).alias(c) for c in ("username", "mobile")], "src_partition", "src_offset")

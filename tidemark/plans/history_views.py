@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import changelog, history, records as rec
 from tidemark.operators.sequence import next_value
+from tidemark.operators.strict import stop_if_strict
 from tidemark.sources.topics import dedupe_on
 
 RECORD_ID = ["topic", "src_partition", "src_offset"]
@@ -18,8 +19,7 @@ def decoded(records: DataFrame) -> DataFrame:
     """History records parsed, classified and de-duplicated by position."""
     base = records.select("topic", F.col("partition").alias("src_partition"),
                           F.col("offset").alias("src_offset"), "value")
-    out = history.decode_records(base)
-    return out.drop("value")
+    return stop_if_strict(history.decode_records(base).drop("value"), history.REASONS)
 
 
 def quarantined(records: DataFrame) -> DataFrame:

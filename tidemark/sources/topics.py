@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import contextlib
 import contextvars
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.files import is_file
+
 #: Columns of Spark's Kafka source, in its order.
 TOPIC_COLUMNS = [
     "topic", "partition", "offset", "timestamp", "timestampType", "key", "value", "headers",
@@ -45,7 +46,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files that one micro-batch takes from a capture unless told otherwise, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 200
+
+
+def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Read a topic capture as an unbounded stream of new files.
 
     A single file is streamed through its folder with a glob filter, since the
@@ -53,11 +58,9 @@ def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     so that the stream never infers types from a partial batch.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -105,16 +108,6 @@ def read_kafka(spark: SparkSession, options: dict[str, str], streaming: bool = T
     return spark.read.format("kafka").options(**opts).load()
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Keep one copy of each (topic, partition, offset).
-
-    Copies are identical rows, so any one may be kept.  This is a shuffle on the
-    record identity; decoders that narrow the data first should de-duplicate
-    after narrowing instead (see ``dedupe_on``).
-    """
-    return records.dropDuplicates(RECORD_ID)
-
-
 _ALREADY_DISTINCT = contextvars.ContextVar("tidemark_records_already_distinct", default=False)
 
 
@@ -181,19 +174,20 @@ def with_json_object(df: DataFrame, text: str, schema: T.StructType, name: str)
     """Add ``name``: the one JSON object that the column ``text`` holds, or null if it holds anything else.
 
     Spark's parser stops at the end of the first value, so the text is read as
-    the only element of an array with a field after it: text behind the object,
-    or a second object, is then noticed.  A field of another type than
+    the only element of nested arrays with a field after them: text behind the object,
+    or a second object, is then noticed.  A text that could close the arrays itself is looked at
+    once more: it must add no field beside them.  A field of another type than
     ``schema`` says is null and the rest of the object stays readable.  The
     parse sits inside a generator so that Catalyst cannot copy it into every
     filter and projection that reads a field: each text is parsed once.
     """
-    whole = T.StructType([T.StructField("only", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
-    enclosed = F.concat(F.lit('{"only":['), F.col(text), F.lit('],"end":1}'))
-    parsed = df.select("*", F.inline(F.array(F.struct(F.from_json(enclosed, whole).alias("_json")))))
-    single = F.col(text).rlike(r"^\s*\{") & (F.col("_json.end") == 1) & (F.size("_json.only") == 1)
-    return parsed.withColumn(name, F.when(single, F.col("_json.only")[0])).drop("_json")
+    whole = T.StructType([T.StructField("only", T.ArrayType(T.ArrayType(T.ArrayType(schema)))), T.StructField("end", T.IntegerType())])
+    enclosed = F.concat(F.lit('{"only":[[['), F.col(text), F.lit(']]],"end":1}'))
+    closes = F.when(F.col(text).rlike(r"\]\s*\]\s*\]"), F.size(F.json_object_keys(enclosed)) != 2).otherwise(F.lit(False))
 
+    def only(parsed: Column) -> Column:
+        found = F.flatten(F.flatten(parsed["only"]))
+        single = F.col(text).rlike(r"^\s*\{") & (parsed["end"] == 1) & (F.size(found) == 1) & ~closes
+        return F.struct(F.when(single, found[0]).alias(name))
 
-def key_text(key: Column) -> Column:
-    """The record key as UTF-8 text (null stays null)."""
-    return key.cast("string")
+    return df.select("*", F.inline(F.transform(F.array(F.from_json(enclosed, whole)), only)))

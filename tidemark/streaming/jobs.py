@@ -1,8 +1,9 @@
 """Continuous CDC jobs.
 
-Every job reads a topic as a stream, removes captured-twice records with a
-checkpointed ``dropDuplicates`` on the record identity, and applies the same
-operators as the batch jobs.  Stateless jobs write each micro-batch with the
+Every job takes any stream of topic records, from a capture (``open_stream``) or a
+live topic (``sources.topics.read_kafka``), and applies the same operators as the
+batch jobs.  Where copies of a record would count twice, they are removed with a
+checkpointed ``dropDuplicates`` on the record identity (``once``).  Stateless jobs write each micro-batch with the
 idempotent sinks of ``streaming.sinks``; keyed jobs keep their per-key state
 in Spark's state store (use the RocksDB provider at scale) and write the
 changed keys of every batch to an upsert log, which ``read_*`` compacts.
@@ -15,17 +16,22 @@ batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.columns import epoch_ms_to_timestamp, utc_date
 from tidemark.operators import canal
 from tidemark.plans import canal_views as cv, debezium_views as dv, history_views as hv
-from tidemark.sources.topics import RECORD_ID, read_capture_stream, records_already_distinct
-from tidemark.streaming.sinks import TableOutput, batch_writer, latest_per_key, read_table, write_once
+from tidemark.sources.topics import FILES_PER_BATCH, RECORD_ID, read_capture_stream, records_already_distinct
+from tidemark.streaming.sinks import (
+    TableOutput, TopicOutput, batch_writer, last_batch, latest_per_key, read_table, read_topic,
+    with_position, write_batch, write_once,
+)
 
 LOG_ORDER = ["src_partition", "src_offset", "row_index", "step"]
 
@@ -34,24 +40,30 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def open_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic capture as a stream, each record once across all batches.
+def once(stream: DataFrame) -> DataFrame:
+    """The stream with each record once across all batches.
 
     Every record identity stays in the de-duplication state, so a copy is
     dropped however late it arrives and no distinct record is ever lost; the
     state grows with the topic.
     """
-    return read_capture_stream(spark, path, max_files_per_trigger).dropDuplicates(RECORD_ID)
+    return stream.dropDuplicates(RECORD_ID)
+
+
+def open_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A topic capture as a stream, each record once across all batches."""
+    return once(read_capture_stream(spark, path, max_files_per_trigger))
 
 
 def start_tables(stream: DataFrame, outputs: Sequence[TableOutput], root: str, checkpoint: str,
-                 trigger: dict | None = None, name: str | None = None, input_distinct: bool = True) -> StreamingQuery:
+                 trigger: dict | None = None, name: str | None = None, input_distinct: bool = True, strict: bool = False) -> StreamingQuery:
     """Run a stateless job: every batch's outputs are written under ``root``.
 
     ``input_distinct`` says the stream holds each record once, as
     ``open_stream`` ensures; pass False for a stream that may carry copies.
+    With ``strict``, the job ends with an error at a record that it can't decode.
     """
-    writer = stream.writeStream.foreachBatch(batch_writer(root, outputs, input_distinct)) \
+    writer = stream.writeStream.foreachBatch(batch_writer(root, outputs, input_distinct, strict)) \
         .option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -60,63 +72,111 @@ def start_tables(stream: DataFrame, outputs: Sequence[TableOutput], root: str, c
 
 # ---- stateless jobs -------------------------------------------------------
 
+#: Names and types of the place that a record of an output topic came from (see ``sinks.with_position``).
+CANAL_POSITION = "src_partition int, src_offset bigint, row_index int, step int"
+RECORD_POSITION = "src_partition int, src_offset bigint"
+MEMBER_POSITION = "origin string, src_partition int, src_offset bigint, step int"
+UPSERT_TOPIC, HISTORY_TOPIC = "mysql_binlog", "dwd_binlog"
+
+
 def canal_changelog_outputs() -> list[TableOutput]:
     """Changelog rows and quarantined records of every Canal message."""
-    return [
-        TableOutput("changelog", cv.changelog_rows, keys=["database", "table_name", "pk"], order=LOG_ORDER),
-        TableOutput("quarantine", cv.quarantined),
-    ]
+    return [TableOutput("changelog", cv.changelog_rows, LOG_ORDER), TableOutput("quarantine", cv.quarantined)]
 
 
 def canal_inserts_outputs() -> list[TableOutput]:
-    return [TableOutput("inserts", cv.inserts, keys=["user_id"], order=["src_partition", "src_offset", "row_index"])]
+    return [
+        TableOutput("inserts", cv.inserts, ["src_partition", "src_offset", "row_index"]),
+        TableOutput("quarantine", cv.quarantined),
+    ]
 
 
 def canal_upsert_outputs() -> list[TableOutput]:
+    """The user table as a keyed upsert topic, and the quarantine."""
     return [
-        TableOutput("records", cv.to_upsert, keys=["key"], order=LOG_ORDER),
+        TopicOutput("records", cv.to_upsert, LOG_ORDER, topic=UPSERT_TOPIC),
         TableOutput("quarantine", cv.quarantined),
     ]
 
 
 def canal_history_outputs() -> list[TableOutput]:
-    def build(batch: DataFrame) -> DataFrame:
-        return cv.to_history(batch).withColumn("_key", F.get_json_object("value", "$.data.user_id"))
+    """The user table's changes as a history topic, all of one user in one partition, and the quarantine."""
+    return [
+        TopicOutput("records", lambda batch: cv.to_history(batch, with_key=True), LOG_ORDER, topic=HISTORY_TOPIC, route="user_id"),
+        TableOutput("quarantine", cv.quarantined),
+    ]
 
+
+def canal_event_outputs() -> list[TableOutput]:
+    """Debezium-style events in a folder named after their table, and the quarantine."""
+    return [
+        TableOutput(".".join(cv.USERS), cv.to_debezium_events, ["src_partition", "src_offset", "row_index"]),
+        TableOutput("quarantine", cv.quarantined),
+    ]
+
+
+def canal_split_outputs() -> list[TableOutput]:
+    """One keyed upsert topic per Canal table, named ``<database>.<table>``, and the quarantine."""
     return [
-        TableOutput("records", build, keys=["_key"], order=LOG_ORDER),
+        TopicOutput("records", cv.to_table_upserts, LOG_ORDER, topic=F.concat_ws(".", "database", "table_name")),
         TableOutput("quarantine", cv.quarantined),
     ]
 
 
 def history_inserts_outputs() -> list[TableOutput]:
     return [
-        TableOutput("inserts", hv.inserts, keys=["user_id"], order=["src_partition", "src_offset"]),
+        TableOutput("inserts", hv.inserts, ["src_partition", "src_offset"]),
         TableOutput("quarantine", hv.quarantined),
     ]
 
 
+def history_upsert_outputs() -> list[TableOutput]:
+    """The history topic as a keyed upsert topic; for whole captures, since a ``-U`` looks at the next record."""
+    return [
+        TopicOutput("records", hv.to_upsert, ["src_partition", "src_offset"], topic=UPSERT_TOPIC),
+        TableOutput("quarantine", hv.quarantined),
+    ]
+
+
+CHANGE_LOG = "source string, data string, op string, src_partition int, src_offset bigint, step int"
+
+
 def database_log_outputs(databases: Sequence[str] = ("crm", "billing")) -> list[TableOutput]:
+    """The change log as JSON lines, and the quarantine."""
     return [
-        TableOutput("log", lambda b: dv.change_log(b, databases, with_key=True), keys=["source", "_key"],
-                    order=["src_partition", "src_offset", "step"]),
+        TableOutput("log", lambda b: dv.change_log(b, databases), ["src_partition", "src_offset", "step"], "json"),
         TableOutput("quarantine", dv.quarantined),
     ]
 
 
+def member_upsert_outputs() -> tuple[TableOutput, list[TableOutput]]:
+    """The member table as an upsert topic: what the export writes as the first batch, and the log afterwards."""
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("row_key", F.col("key"))  # export rows have no place in the log to be ordered by
+
+    order = ["origin", "src_partition", "src_offset", "step", "row_key"]
+    first = TopicOutput("records", lambda export: spread(dv.export_upserts(export)), order, topic=UPSERT_TOPIC)
+    log = TopicOutput("records", lambda batch: spread(dv.log_upserts(batch)), order, topic=UPSERT_TOPIC, earlier=1)
+    return first, [log, TableOutput("quarantine", dv.quarantined)]
+
+
 def read_output(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None,
-                schema: str | None = None) -> DataFrame:
+                schema: str | None = None, format: str = "parquet") -> DataFrame:
     """Rows a job has written to one of its tables (without the batch id)."""
-    df = read_table(spark, root, name, schema)
-    if columns:
-        df = df.select(*columns)
-    return df.drop("_key") if "_key" in df.columns else df
+    df = read_table(spark, root, name, schema, format=format)
+    return df.select(*columns) if columns else df
+
+
+def read_records(spark: SparkSession, root: str, position: str, name: str = "records") -> DataFrame:
+    """Records a job has written to a topic: key, value, topic, partition, offset and the place they came from."""
+    records = with_position(read_topic(spark, root, name), position)
+    return records.withColumns({"key": F.col("key").cast("string"), "value": F.col("value").cast("string")}) \
+        .drop("headers", "timestamp", "timestampType")
 
 
 # ---- keyed and windowed jobs ----------------------------------------------
 
-def start_latest_users(spark: SparkSession, path: str, root: str, checkpoint: str,
-                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_latest_users(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the current user table across batches and restarts.
 
     The state holds the last change of every key ever seen, deletes
@@ -124,7 +184,7 @@ def start_latest_users(spark: SparkSession, path: str, root: str, checkpoint: st
     or revives a deleted key.  Every batch writes its changed keys (upserts
     and deletes) to the ``updates`` log.
     """
-    states = cv.user_states(read_capture_stream(spark, path, max_files_per_trigger))  # copies change no maximum
+    states = cv.user_states(stream)  # copies change no maximum
     outputs = [TableOutput("updates", lambda b: b)]
     writer = states.writeStream.outputMode("update").foreachBatch(batch_writer(root, outputs)) \
         .option("checkpointLocation", checkpoint)
@@ -139,20 +199,67 @@ def read_latest_users(spark: SparkSession, root: str) -> DataFrame:
     return live.select("user_id", F.col("username").alias("user_name"), "mobile", "password", "create_time")
 
 
+ORDER_STATE = "src_partition int, src_offset bigint, row_index int, step int, live boolean, status string, amount decimal(12,2)"
+
+
+def _status_changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What an order's newest change adds to its status, and what it takes back from the one before."""
+    last = state.get if state.exists else None
+    newest = last
+    for part in parts:
+        for row in part.drop(columns="order_id").itertuples(index=False, name=None):
+            if newest is None or row[:4] > tuple(newest)[:4]:
+                newest = row
+    if newest is not last:
+        state.update(tuple(newest))
+        moves = [(row[5], sign, None if row[6] is None else sign * row[6]) for row, sign in ((last, -1), (newest, 1)) if row and row[4]]
+        yield pd.DataFrame(moves, columns=["status", "orders", "total_amount"])
+
+
+def start_order_totals(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the number and total amount of current orders per status.
+
+    The state holds the newest change of every order ever seen, deletes included.  A newer change takes
+    back what the order added before; an older one, or a copy, changes nothing.  Every
+    batch writes the whole table of totals, which has a row per status, made of the batch before and the changes.
+    """
+    changes = cv.order_states(stream).groupBy("order_id").applyInPandasWithState(
+        _status_changes, "status string, orders bigint, total_amount decimal(22,2)", ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        path = f"{root}/totals/batch_id="
+        if batch_id:
+            batch = batch.unionByName(batch.sparkSession.read.parquet(f"{path}{batch_id - 1}"))
+        totals = batch.groupBy("status").agg(
+            F.sum("orders").alias("orders"), F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(22,2)").alias("total_amount"))
+        write_once(totals.filter("orders > 0").coalesce(1), f"{path}{batch_id}")
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def read_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The totals as of the last batch."""
+    totals = read_table(spark, root, "totals", "status string, orders bigint, total_amount decimal(22,2), batch_id int", keep_batch_id=True)
+    last = last_batch(spark, f"{root}/totals")
+    return totals.filter(F.col("batch_id") == last).drop("batch_id")
+
+
 def _window_messages(records: DataFrame) -> DataFrame:
     msgs = canal.decode_messages(records).filter((F.col("decode_status") == "ok") & F.col("es").isNotNull())
     return msgs.select("src_partition", "database", "table_name", "es", "ts", F.size("data").alias("elements"))
 
 
-def start_change_rate_windows(spark: SparkSession, path: str, root: str, checkpoint: str,
-                              trigger: dict | None = None, max_files_per_trigger: int | None = None,
+def start_change_rate_windows(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
                               minutes: int = 5) -> StreamingQuery:
     """Counts per table in fixed event-time windows, however late a message is.
 
+    The stream must hold each record once.
+
     No watermark is set, so no message is ever dropped as late; the state is
     one row per (table, window), which grows with time, not with volume.
     """
-    msgs = _window_messages(open_stream(spark, path, max_files_per_trigger))
+    msgs = _window_messages(stream)
     size = minutes * 60_000
     start = epoch_ms_to_timestamp(F.col("es") - F.pmod(F.col("es"), F.lit(size)))
     counts = msgs.groupBy("database", "table_name", start.alias("window_start")).agg(
@@ -172,11 +279,10 @@ def read_change_rate_windows(spark: SparkSession, root: str) -> DataFrame:
                           ["messages", "rows_changed"])
 
 
-def start_lag_alerts(spark: SparkSession, path: str, root: str, checkpoint: str,
-                     trigger: dict | None = None, max_files_per_trigger: int | None = None,
+def start_lag_alerts(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
                      minutes: int = 10, threshold_ms: int = 60_000) -> StreamingQuery:
-    """Flag capture-time windows of a partition whose lag exceeds ``threshold_ms``."""
-    msgs = _window_messages(open_stream(spark, path, max_files_per_trigger))
+    """Flag capture-time windows of a partition whose lag exceeds ``threshold_ms``; each record must come once."""
+    msgs = _window_messages(stream)
     size = minutes * 60_000
     lag = F.col("ts") - F.col("es")
     start = epoch_ms_to_timestamp(F.col("ts") - F.pmod(F.col("ts"), F.lit(size)))
@@ -200,7 +306,7 @@ def read_lag_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- export first, then the log -------------------------------------------
 
-def write_export_once(spark: SparkSession, snapshot: DataFrame, root: str, name: str = "export") -> bool:
+def write_export_once(snapshot: DataFrame, root: str, name: str = "export") -> bool:
     """Write the export rows completely, once; return False if already written.
 
     The folder appears only when all of its rows are written, so a restarted
@@ -209,13 +315,12 @@ def write_export_once(spark: SparkSession, snapshot: DataFrame, root: str, name:
     return write_once(snapshot, f"{root}/{name}")
 
 
-def start_table_change_feed(spark: SparkSession, snapshot: DataFrame, path: str, root: str, checkpoint: str,
-                            trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """The member table as a changelog: the export once, then the log after it."""
-    write_export_once(spark, dv.export_feed_rows(snapshot), root)
-    outputs = [TableOutput("log", dv.log_feed_rows, keys=["user_id"],
-                           order=["seq_major", "seq_minor", "src_offset", "step"])]
-    return start_tables(open_stream(spark, path, max_files_per_trigger), outputs, root, checkpoint, trigger)
+def start_table_change_feed(stream: DataFrame, snapshot: DataFrame, root: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """The member table as a changelog: the export once, then the log after it; each record must come once."""
+    write_export_once(dv.export_feed_rows(snapshot), root)
+    outputs = [TableOutput("log", dv.log_feed_rows, ["seq_major", "seq_minor", "src_offset", "step"])]
+    return start_tables(stream, outputs, root, checkpoint, trigger)
 
 
 def read_table_change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -226,31 +331,23 @@ def read_table_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return export_rows.unionByName(log.select(*export_rows.columns))
 
 
-def start_snapshot_upserts(spark: SparkSession, snapshot: DataFrame, path: str, root: str, checkpoint: str,
-                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Replicate the member table to upsert records: the export once, then the log.
+def start_snapshot_upserts(stream: DataFrame, snapshot: DataFrame, root: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Replicate the member table to an upsert topic: the export once, then the log; each record must come once.
 
     The export's records are written completely before the stream starts and
-    never again on a restart; log records follow in per-key order.
+    never again on a restart; log records follow at higher offsets.
     """
-    write_export_once(spark, dv.export_upserts(snapshot), root)
-    outputs = [TableOutput("log", dv.log_upserts, keys=["key"], order=["src_partition", "src_offset", "step"])]
-    return start_tables(open_stream(spark, path, max_files_per_trigger), outputs, root, checkpoint, trigger)
-
-
-def read_snapshot_upserts(spark: SparkSession, root: str) -> DataFrame:
-    """Export records followed by the log records written so far."""
-    export_rows = spark.read.parquet(f"{root}/export")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in export_rows.schema)
-    log = read_table(spark, root, "log", schema)
-    return export_rows.unionByName(log.select(*export_rows.columns))
+    export, log = member_upsert_outputs()
+    write_batch(snapshot, 0, root, [export])
+    return start_tables(stream, log, root, checkpoint, trigger)
 
 
 MEMBER_ORDER = ["file_no", "pos", "src_offset"]
 
 
-def start_members_replica(spark: SparkSession, snapshot: DataFrame, path: str, root: str, checkpoint: str,
-                          trigger: dict | None = None, max_files_per_trigger: int | None = None,
+def start_members_replica(stream: DataFrame, snapshot: DataFrame, root: str, checkpoint: str,
+                          trigger: dict | None = None,
                           position: tuple[int, int] = dv.EXPORT_POSITION) -> StreamingQuery:
     """Seed a member replica from the export, then apply the log continuously.
 
@@ -262,9 +359,9 @@ def start_members_replica(spark: SparkSession, snapshot: DataFrame, path: str, r
     seed = snapshot.select("user_id", *dv.MEMBER_FIELDS).distinct().select(
         "user_id", F.lit(f).cast("bigint").alias("file_no"), F.lit(p).cast("bigint").alias("pos"),
         F.lit(-1).cast("bigint").alias("src_offset"), F.lit("c").alias("op"), *dv.MEMBER_FIELDS)
-    write_export_once(spark, seed, root, "seed")
+    write_export_once(seed, root, "seed")
     with records_already_distinct():  # copies change no maximum, so none need be removed
-        events = dv.member_events(read_capture_stream(spark, path, max_files_per_trigger))
+        events = dv.member_events(stream)
     events = events.filter(F.col("op").isin("c", "u", "d"))
     packed = F.struct(*[F.col(c) for c in MEMBER_ORDER], "op", *dv.MEMBER_FIELDS)
     states = events.groupBy("user_id").agg(F.max(packed).alias("_l")).select(
@@ -286,15 +383,17 @@ def read_members_replica(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- raw archive ----------------------------------------------------------
 
-def start_topic_archive(spark: SparkSession, path: str, root: str, checkpoint: str,
-                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Archive raw records by date and partition, each record exactly once.
+def start_topic_archive(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Archive raw records by date and partition, each record exactly once if the stream holds each once.
+
+    Records are dealt to tasks by the offset's million, so that a task writes few files.
 
     Spark's file sink commits files through its metadata log, and the source
     offsets and de-duplication state are checkpointed, so a restart neither
     repeats nor skips a record.
     """
-    records = open_stream(spark, path, max_files_per_trigger).withColumn("dt", utc_date(F.col("timestamp")))
+    records = stream.withColumn("dt", utc_date(F.col("timestamp"))) \
+        .repartition("dt", "partition", F.shiftright("offset", 20))
     writer = records.writeStream.format("parquet").partitionBy("dt", "partition") \
         .option("checkpointLocation", checkpoint).option("path", f"{root}/archive")
     return _trigger(writer, trigger).start()

@@ -186,8 +186,9 @@ def with_json_object(df: DataFrame, text: str, schema: T.StructType, name: str)
     closes = F.when(F.col(text).rlike(r"\]\s*\]\s*\]"), F.size(F.json_object_keys(enclosed)) != 2).otherwise(F.lit(False))
 
     def only(parsed: Column) -> Column:
-        found = F.flatten(F.flatten(parsed["only"]))
-        single = F.col(text).rlike(r"^\s*\{") & (parsed["end"] == 1) & (F.size(found) == 1) & ~closes
-        return F.struct(F.when(single, found[0]).alias(name))
+        outer, single = parsed["only"], F.col(text).rlike(r"^\s*\{") & (parsed["end"] == 1)
+        for _ in range(2):
+            single, outer = single & (F.size(outer) == 1), F.get(outer, 0)
+        return F.struct(F.when(single & (F.size(outer) == 1) & ~closes, F.get(outer, 0)).alias(name))
 
     return df.select("*", F.inline(F.transform(F.array(F.from_json(enclosed, whole)), only)))

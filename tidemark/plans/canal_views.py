@@ -242,6 +242,12 @@ def order_states(records: DataFrame) -> DataFrame:
     return rows.select("order_id", *LOG_ORDER, F.col("op").isin(*changelog.LIVE_OPS).alias("live"), "status", "amount")
 
 
+def last_order_changes(records: DataFrame) -> DataFrame:
+    """Last change per order_id with its order and kind, deleted orders included (see ``user_states``)."""
+    rows = _order_rows(records).filter(F.col("order_id").isNotNull())
+    return changelog.latest_by_key(rows, ["order_id"], LOG_ORDER, ["user_id", "amount", "status"], keep_deleted=True, keep_order=True)
+
+
 OPEN_STATUSES = ("CREATED", "PAID", "SHIPPED")
 
 

@@ -23,7 +23,7 @@ from tidemark.plans.stop_points import first_bad_records
 from tidemark.session import new_run_dir
 from tidemark.sources.files import exists
 from tidemark.sources.topics import read_capture, read_capture_stream
-from tidemark.streaming import jobs
+from tidemark.streaming import enriched, jobs
 from tidemark.streaming.sinks import TableOutput, write_batch
 
 
@@ -279,6 +279,10 @@ def payments_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.payments_daily_totals(_dbz(spark, tables_dir))
 
 
+def payment_day_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dv.payment_day_restatements(_dbz(spark, tables_dir))
+
+
 def debezium_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _dbz(spark, tables_dir)
     _written("debezium_dedup", records, [TableOutput("records", dv.first_records)])
@@ -455,6 +459,12 @@ def order_status_totals_stream(spark: SparkSession, tables_dir: str) -> DataFram
     return jobs.read_order_totals(spark, root)
 
 
+def enriched_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = table_path(spark, tables_dir, "canal_records")
+    root = _run(spark, "enriched_orders", lambda r, c: enriched.start_enriched_orders(read_capture_stream(spark, path), r, c))
+    return enriched.read_enriched_orders(spark, root)
+
+
 def members_replica_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(spark, tables_dir, "debezium_records")
     snap = _snap(spark, tables_dir)

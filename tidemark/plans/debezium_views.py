@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import epoch_ms_to_timestamp, utc_date
+from tidemark.functions.columns import epoch_ms_to_timestamp, utc_date, utc_date_of_ms
 from tidemark.operators import debezium as dbz, records as rec
 from tidemark.operators.sequence import Count, Following, previous_value, scan
 from tidemark.sources.topics import dedupe_on, distinct_capture
@@ -107,33 +107,27 @@ def payment_changes(records: DataFrame) -> DataFrame:
     return dedupe_on(out, ["topic", "src_partition", "src_offset", "step"]).drop("topic")
 
 
-def _last_images(records: DataFrame, topic: str, key: str, schema: T.StructType,
-                 order: Sequence[Column], epoch_ms_fields: tuple[str, ...] = (),
-                 ops: Sequence[str] = ("c", "r", "u", "d"), where: Column | None = None) -> DataFrame:
-    """Last event per key (partial max aggregate), deletes left out."""
+def _row_images(records: DataFrame, topic: str, key: str, schema: T.StructType,
+                order: Sequence[Column], epoch_ms_fields: tuple[str, ...] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """What each event says of its row: place in the log (``_seq``), op, the typed new image, and ``also``."""
     usable = (F.col("decode_status") == "ok") | (F.col("decode_status") == "missing_image") & F.col("missing_before_only")
-    events = _events(records, topic).filter(usable).filter(F.col("op").isin(*ops))
-    if where is not None:
-        events = events.filter(where)
+    events = _events(records, topic).filter(usable)
     # An image that the schema can't hold is left out; of a delete, only the key counts.
     image = F.when(F.col("op") == "d", F.map_filter("before", lambda name, _: name == key)).otherwise(F.col("after"))
     events = events.filter(~F.coalesce(dbz.conversion_errors(image, schema, epoch_ms_fields), F.lit(False)))
-    typed = events.select(
-        F.struct(*order).alias("_seq"), "op",
-        *dbz.fit(image, schema, epoch_ms_fields),
-    )
-    payload = [f.name for f in schema.fields if f.name != key]
-    packed = F.struct(F.col("_seq"), F.col("op"), *[F.col(c) for c in payload])
-    last = typed.groupBy(key).agg(F.max(packed).alias("_l"))
-    out = last.filter(F.col("_l.op") != "d")
-    return out.select(key, *[F.col(f"_l.{c}").alias(c) for c in payload])
+    return events.select(F.struct(*order).alias("_seq"), "op", *dbz.fit(image, schema, epoch_ms_fields), *also)
+
+
+def _payment_images(records: DataFrame, *also: Column) -> DataFrame:
+    return _row_images(records, PAYMENTS_TOPIC, "id", PAYMENT_SCHEMA,
+                       [F.col("src_partition"), F.col("src_offset")], ("paid_at",), also)
 
 
 def latest_payments(records: DataFrame) -> DataFrame:
-    """The current payments table: last event per id, deleted ids left out."""
-    out = _last_images(records, PAYMENTS_TOPIC, "id", PAYMENT_SCHEMA,
-                       [F.col("src_partition"), F.col("src_offset")], epoch_ms_fields=("paid_at",))
-    return out.select(*PAYMENT_SCHEMA.fieldNames())
+    """The current payments table: last event per id (partial max aggregate), deleted ids left out."""
+    payload = [f for f in PAYMENT_SCHEMA.fieldNames() if f != "id"]
+    last = _payment_images(records).groupBy("id").agg(F.max(F.struct("_seq", "op", *payload)).alias("_l"))
+    return last.filter(F.col("_l.op") != "d").select("id", *[F.col(f"_l.{c}").alias(c) for c in payload])
 
 
 def payments_daily_totals(records: DataFrame) -> DataFrame:
@@ -143,6 +137,46 @@ def payments_daily_totals(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(38,2)").alias("total_amount"))
 
 
+def payment_day_restatements(records: DataFrame) -> DataFrame:
+    """How the totals of each payment day changed after it, by the UTC day on which each change became known.
+
+    A row per payment day, currency and ``known_on`` whose totals differ from those known the day before.  An
+    event's time is its ``source.ts_ms``, or ``ts_ms`` without one; events with neither are never known.  Each payment is
+    first reduced to its last event per day, so later steps see at most one row per payment and day, and one
+    per group and day, however often a payment changed.
+    """
+    known_on = utc_date_of_ms(F.coalesce("source_ts_ms", "ts_ms")).alias("known_on")
+    counts = F.coalesce((F.col("op") != "d") & (F.col("status") == "PAID") & F.col("paid_at").isNotNull(), F.lit(False))
+    state = F.struct("_seq", counts.alias("counts"), utc_date(F.col("paid_at")).alias("pay_day"), "currency", "amount")
+    daily = _payment_images(records, known_on).filter("known_on IS NOT NULL").groupBy("id", "known_on").agg(F.max(state).alias("_s"))
+
+    days = Window.partitionBy("id").orderBy("known_on")
+    states = daily.select(
+        "known_on", F.max("_s").over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
+        F.max("_s").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    moves = states.select("known_on", F.explode(F.array(
+        F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")), F.struct(F.lit(1).alias("sign"), F.col("now").alias("row")))).alias("m"))
+    amount = F.col("m.row.amount")
+    changes = moves.filter("m.row.counts").groupBy(F.col("m.row.pay_day").alias("pay_day"), F.col("m.row.currency").alias("currency"), "known_on").agg(
+        F.sum("m.sign").alias("payments"), F.sum(F.when(amount.isNotNull(), F.col("m.sign"))).alias("amounts"),
+        F.sum(F.when(F.col("m.sign") < 0, -amount).otherwise(amount)).alias("amount"))
+
+    group = Window.partitionBy("pay_day", "currency").orderBy("known_on")
+    so_far = group.rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0).cast("decimal(38,2)")
+    payments = F.sum("payments").over(so_far)
+    # Payments of which none has an amount have no total, as in the daily totals.
+    unknown = (payments > 0) & (F.coalesce(F.sum("amounts").over(so_far), F.lit(0)) == 0)
+    total = F.when(~unknown, F.coalesce(F.sum("amount").over(so_far), zero)).cast("decimal(38,2)")
+    totals = changes.select("pay_day", "currency", "known_on", payments.alias("payments"), total.alias("total_amount"))
+    last = totals.withColumns({"_payments": F.lag("payments", 1, 0).over(group), "_first": F.row_number().over(group) == 1, "_total": F.lag("total_amount").over(group)})
+    last = last.withColumn("_total", F.when(F.col("_first"), zero).otherwise(F.col("_total")))
+    changed = (F.col("payments") != F.col("_payments")) | ~F.col("total_amount").eqNullSafe(F.col("_total"))
+    return last.filter(changed).select(
+        "pay_day", "currency", "known_on", "payments", "total_amount", (F.col("payments") - F.col("_payments")).alias("payments_change"),
+        (F.coalesce("total_amount", zero) - F.coalesce("_total", zero)).cast("decimal(38,2)").alias("amount_change"))
+
+
 def dedup_events(records: DataFrame) -> DataFrame:
     """Each event once, at its first offset, with the number of copies sent.
 

@@ -1,5 +1,6 @@
 """Corpus jobs against plain versions of what they compute, on small rows made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -140,10 +141,46 @@ def test_benchmark_passages(spark):
     item = "The quick brown fox jumps over the lazy dog and runs far away"
     docs = _documents(spark, ["x " + item.upper() + " y", item[:30], "before, Short item! after", None, ""])
     items = spark.createDataFrame([(1, item), (2, "short item"), (3, None)], "item_id long, text string")
-    for words in (5_000_000, 5):  # in one part, and in several
-        got = {r.doc_id: r.passages for r in decontamination.benchmark_passages(docs, items, words).collect()}
-        assert (got[0].spans, got[0].items) == ([1, 14], ["1"]) and (got[2].spans, got[2].items) == ([1, 3], ["2"])
-        assert not got[1].spans and not got[3].spans and got[4].n_words == 0
+    got = {r.doc_id: r.passages for r in decontamination.benchmark_passages(docs, items).collect()}
+    assert (got[0].spans, got[0].items) == ([1, 14], ["1"]) and (got[2].spans, got[2].items) == ([1, 3], ["2"])
+    assert not got[1].spans and not got[3].spans and got[4].n_words == 0
+    named = docs.withColumn("passages", F.lit(1)).withColumn("digest_of_text", F.lit(2)).withColumn("found", F.lit(3))
+    clean = decontamination.without_benchmark_passages(named, items)
+    assert clean.columns == named.columns and sorted(map(tuple, clean.select("doc_id", "passages", "found").collect())) == [(1, 1, 3), (3, 1, 3), (4, 1, 3)]
+
+
+def test_contaminated_documents_equal_brute_force(spark, scratch):
+    rng = random.Random(3)
+    vocabulary = ["a", "B", "c1", "été", "日本", "x"]
+
+    def text(n):
+        return "".join(rng.choice(vocabulary) + rng.choice([" ", ", ", "\n", "_"]) for _ in range(n))
+
+    items = [(f"i{k}", text(rng.choice([0, 4, 7, 9, 10, 11, 30]))) for k in range(40)] + [("i0", text(12)), ("none", None)]
+    texts = [text(rng.randrange(60)) for _ in range(60)] + [text(3) + rng.choice(items[:40])[1] + text(3) for _ in range(60)]
+    texts += [texts[70]] * 30 + ODD + [(text(40) + items[5][1]) * 300]
+    _documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    def words(x):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), x or ""))
+
+    windows = {}
+    for name, x in items:
+        found = words(x)
+        for k in range(max(1, len(found) - 9) if found else 0):
+            windows.setdefault(tuple(found[k : k + 10]), set()).add(name)
+    want = {}
+    for i, x in enumerate(texts):
+        found, hit, names = words(x), set(), set()
+        for size in {len(w) for w in windows}:
+            for k in range(len(found) - size + 1):
+                if (owners := windows.get(tuple(found[k : k + size]))) is not None:
+                    hit.update(range(k, k + size))
+                    names |= owners
+        want[i] = (len(found), len(hit), len(names), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(), bool(hit))
+    got = {r.doc_id: tuple(r)[1:] for r in queries.contaminated_documents(spark, scratch).collect()}
+    assert got == want and {x[-1] for x in want.values()} == {True, False}
 
 
 def test_secrets(spark):

@@ -37,6 +37,14 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """A column name that the frame doesn't have, made from `name`."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 _kept: dict[tuple, Any] = {}
 
 

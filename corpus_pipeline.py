@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, language_id, minhash_dedup, packing, secret_scan
 from tidemark.llm.queries import tokenizer_file
-from tidemark.llm.shared import new_table_path
+from tidemark.llm.shared import new_table_path, unused
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leaves out documents without a letter, and those of no clear language."""
-    found = language_id.identify(docs, F.col("text"), F.col("lang"), F.col("source"))
-    return found.where("language.accepted").select(docs.columns)
+    into = unused(docs, "language")
+    found = language_id.identify(docs, F.col("text"), F.col("lang"), F.col("source"), into=into)
+    return found.where(f"{into}.accepted").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -197,6 +197,40 @@ def test_secrets(spark):
     assert clean[0] == "é [secret] and token: abc" and clean[3] is None and clean[6] == texts[6]
 
 
+def test_base_secrets_equal_brute_force(spark, scratch):
+    """Texts of made-up credentials; one has thousands of them."""
+    rng = random.Random(4)
+    parts = ["password=", "Token : ", "api_key='", "abc12", "hunter22x", "AKIA", "B2" * 8, "0af" * 9, " ", "\n", "é", "😀", '"', "="]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)] + ["token=abcdef1 é " * 20_000, None, ""]
+    _documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    kinds = {
+        "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": "(AKIA[A-Z0-9]+)", "hex": "([0-9a-f]+)",
+    }
+    least = {"assign": 6, "access": 20, "hex": 24}
+    for row in queries.document_secrets(spark, scratch).collect():
+        spans = [(m.start(), i, f"{kind}:{m.start()}:{m.end()}") for i, (kind, pattern) in enumerate(kinds.items())
+                 for m in re.finditer(pattern, texts[row.doc_id] or "") if len(m[1]) >= least[kind]]
+        assert row.base_sha256 == hashlib.sha256(",".join(x for _, _, x in sorted(spans)).encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(i == k for _, i, _ in spans) for k in range(3)]
+
+
+def test_pipeline_stages_accept_odd_rows_and_clashing_columns(spark, tokenizer, scratch):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    spark.createDataFrame([("1", "one two three four five six seven eight nine ten")], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ODD + ["the cat sat on the mat and looked at the dog for a while"] * 3 + ["a token = abcdef123 that was made up for this test"]
+    docs = _documents(spark, texts).selectExpr("doc_id", "text", "'en' AS lang", "CAST(NULL AS string) AS source", "length(text) AS n_chars")
+    extra = ["language", "secrets", "passages", "offset", "sequence_id", "piece", "found"]
+    for rows in (docs, docs.where("doc_id < 0")):
+        rows = rows.select("*", *[F.lit("own").alias(c) for c in extra])
+        for name, stage in corpus_pipeline.STAGES:
+            got = stage(spark, rows, scratch)
+            kept = [tuple(r) for r in got.select(*extra).collect()] if name != "best-fit packing" else []
+            assert all(r == ("own",) * len(extra) for r in kept)
+            assert name == "best-fit packing" or got.columns == rows.columns
+            assert name != "best-fit packing" or got.select("doc_id").distinct().count() == rows.count()
+
+
 def test_languages_held_out(spark):
     words = {"en": "the of and to in that was with for this", "de": "der die und das mit von den nicht ist ein", "fr": "le la les des dans une est pour que avec"}
     rng = random.Random(1)

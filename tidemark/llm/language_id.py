@@ -104,8 +104,8 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> dict[str, np.ndarray]:
     return {x: table[k] for k, x in enumerate(codes) if k in gaps and (gaps[k] is None or gaps[k] >= MISFIT)}
 
 
-def identify(documents: DataFrame, text: Column, declared: Column, host: Column, address: Column | None = None, model: dict[str, np.ndarray] | None = None) -> DataFrame:
-    """The documents with a column `language`: code, chance, and whether the row is accepted.
+def identify(documents: DataFrame, text: Column, declared: Column, host: Column, address: Column | None = None, model: dict[str, np.ndarray] | None = None, into: str = "language") -> DataFrame:
+    """The documents with a column `into`: code, chance, and whether the row is accepted.
 
     Bayes' rule joins four kinds of evidence: the text's likelihood by its runs of three bytes, the language that the
     row or its markup declares, the country suffix of its address, and how often each language occurs at its
@@ -149,7 +149,7 @@ def identify(documents: DataFrame, text: Column, declared: Column, host: Column,
     chance = 1 / F.aggregate("_scores", F.lit(0.0), lambda total, x: total + F.exp(x - top))
     code = F.when(top.isNotNull(), F.element_at(F.array(*map(F.lit, codes)), F.array_position("_scores", top).cast("int"))) if codes else F.lit(None).cast("string")
     language = F.struct(code.alias("code"), chance.alias("chance"), F.coalesce(chance >= 0.5 if codes else F.col("_scores").isNotNull(), F.lit(False)).alias("accepted"))
-    return rows.withColumn("language", language).drop(taken, "_scores")
+    return rows.withColumn(into, language).drop(taken, "_scores")
 
 
 def host_priors(rows: DataFrame, languages: int) -> DataFrame:

@@ -17,6 +17,8 @@ from tidemark.llm.tokenizing import encoder
 
 #: Pieces of text whose ids a task keeps.
 PIECES = 1_000_000
+#: Columns that pieces and packing add; those of the documents with such names are left out.
+ADDED = ("piece", "start", "length", "ids_crc32", "sequence_id", "offset", "_piece", "_row", "_group")
 #: Pieces packed together in one task. Each group may leave one sequence partly filled.
 GROUP = 8000
 
@@ -24,7 +26,7 @@ GROUP = 8000
 def pieces(documents: DataFrame, tokenizer: str, end_id: int, length: int = 1024, text_column: str = "text") -> DataFrame:
     """The documents' token sequences cut to at most `length`: adds piece, start, length and ids_crc32 to each row.
 
-    The text column is left out. Every document ends with `end_id`, so that an empty or null text has one token.
+    The text column is left out, and so are columns with the name of one that packing adds. Every document ends with `end_id`, so that an empty or null text has one token.
     Of a longer document, the first piece takes what is over and the others are full.
     """
 
@@ -40,7 +42,7 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int, length: int = 1024
         kind = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
         return pa.array(out, pa.list_(kind))
 
-    others = [c for c in documents.columns if c not in (text_column, "piece", "start", "length", "ids_crc32")]
+    others = [c for c in documents.columns if c != text_column and c.lower() not in ADDED]
     return documents.select(*others, F.explode(cut(text_column)).alias("_piece")).select(*others, "_piece.*")
 
 

@@ -26,7 +26,6 @@ BITMAP = 32768
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
 )
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 PASSAGES_ARROW = pa.list_(pa.struct([("fingerprint", pa.int64()), ("digest", pa.binary()), ("size", pa.int32()), ("starts", pa.list_(pa.int32()))]))
 PASSAGES = from_arrow_type(PASSAGES_ARROW)
@@ -86,6 +85,11 @@ def _document_passages(sizes: list[int], bitmaps: dict[int, bytes]) -> Column:
     return passages("text")
 
 
+@F.arrow_udf(T.LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    return pa.array([len(words(text)) for text in texts_of(texts)], pa.int64())
+
+
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def covered(runs: pa.Array) -> pa.Array:
     """The words that runs cover, as starts and ends in turn; each run has a size and several starts."""
@@ -136,10 +140,9 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, into: str = "
     key = unused(documents, "digest_of_text")
     found = found.select(F.col("digest_of_text").alias(key), F.struct("spans", "items").alias(unused(documents, "found")))
     hit = F.col(found.columns[1])
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     out = documents.withColumn(key, F.md5("text")).join(found, key, "left")
     passages = F.struct(
-        n_words.alias("n_words"), F.coalesce(hit["spans"], F.array().cast("array<long>")).alias("spans"),
+        word_count("text").alias("n_words"), F.coalesce(hit["spans"], F.array().cast("array<long>")).alias("spans"),
         F.coalesce(hit["items"], F.array().cast("array<string>")).alias("items"))
     return out.withColumn(into, passages).drop(*found.columns)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -59,16 +60,33 @@ def kept(key: tuple, make: Callable[[], Any]) -> Any:
     return _kept[key]
 
 
+#: The C library's function that returns freed memory to the system, where there is one.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back() -> None:
+    """Returns memory that Arrow and the C library hold for later use; this process outlives the job."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def texts_of(batch: pa.Array, keep: bool = False) -> Iterator[str | None]:
     """The batch's texts one by one.
 
-    Memory that earlier jobs and batches left in this Python process is first given back: what Arrow holds for later
-    use and, unless `keep` is set, what `kept` holds.
+    Memory that earlier jobs and batches left in this Python process is given back first, with what `kept` holds
+    unless `keep` is set, and again after the last text.
     """
     if not keep:
         _kept.clear()
-    pa.default_memory_pool().release_unused()
-    return (x.as_py() for x in batch)
+    give_back()
+
+    def texts() -> Iterator[str | None]:
+        for x in batch:
+            yield x.as_py()
+        give_back()
+
+    return texts()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

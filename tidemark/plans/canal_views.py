@@ -242,6 +242,12 @@ def order_states(records: DataFrame) -> DataFrame:
     return rows.select("order_id", *LOG_ORDER, F.col("op").isin(*changelog.LIVE_OPS).alias("live"), "status", "amount")
 
 
+def timed_order_changes(records: DataFrame) -> DataFrame:
+    """Every change of an order with its place in the log and its time in epoch milliseconds."""
+    rows = _order_rows(records).filter(F.col("order_id").isNotNull())
+    return rows.select("order_id", *LOG_ORDER, "op", "status", "user_id", "amount", F.coalesce("es", "ts").alias("time"))
+
+
 def last_order_changes(records: DataFrame) -> DataFrame:
     """Last change per order_id with its order and kind, deleted orders included (see ``user_states``)."""
     rows = _order_rows(records).filter(F.col("order_id").isNotNull())

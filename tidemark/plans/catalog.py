@@ -23,7 +23,7 @@ from tidemark.plans.stop_points import first_bad_records
 from tidemark.session import new_run_dir
 from tidemark.sources.files import exists
 from tidemark.sources.topics import read_capture, read_capture_stream
-from tidemark.streaming import enriched, jobs
+from tidemark.streaming import enriched, jobs, overdue
 from tidemark.streaming.sinks import TableOutput, write_batch
 
 
@@ -465,6 +465,12 @@ def enriched_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched.read_enriched_orders(spark, root)
 
 
+def overdue_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = table_path(spark, tables_dir, "canal_records")
+    root = _run(spark, "overdue_orders", lambda r, c: overdue.start_order_waits(jobs.open_stream(spark, path), r, c))
+    return overdue.read_overdue_orders(spark, root)
+
+
 def members_replica_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(spark, tables_dir, "debezium_records")
     snap = _snap(spark, tables_dir)

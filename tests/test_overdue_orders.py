@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import records
 from tidemark.plans import canal_views as cv
 from tidemark.streaming import jobs, overdue
 
@@ -34,3 +35,21 @@ def test_overdue_orders_equal_a_walk_over_the_log(spark, data_root, scratch, lim
     got = overdue.read_overdue_orders(spark, f"{scratch}/out", limit_ms)
     got = got.withColumns({c: F.unix_millis(c) for c in ("waiting_since", "ended_at")})
     assert set(map(tuple, got.collect())) == want and got.count() == len(want) > 0
+
+
+def order_message(order, status, hour):
+    """A made-up change of an order."""
+    row = {"order_id": str(order), "user_id": "7", "amount": "1.50", "status": status, "remark": None, "update_time": "2026-10-05 00:00:00"}
+    return {"data": [row], "old": None if status == "CREATED" else [{"status": "CREATED"}], "type": "INSERT" if status == "CREATED" else "UPDATE",
+            "database": "shop", "table": "tb_order", "isDdl": False, "es": hour * 3_600_000, "ts": hour * 3_600_000, "pkNames": ["order_id"]}
+
+
+def test_waits_outlast_the_batches_that_repeat_them(spark, scratch):
+    messages = [[(1, "CREATED", 0), (2, "CREATED", 1)], [(3, "CREATED", 2)], [(4, "CREATED", 3)], [(1, "PAID", 40)]]
+    for i, batch in enumerate(messages):
+        capture = records(spark, [order_message(*x) for x in batch], offsets=[10 * i + k for k in range(len(batch))])
+        capture.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = jobs.open_stream(spark, f"{scratch}/in", 1)
+        overdue.start_order_waits(stream, f"{scratch}/out", f"{scratch}/checkpoint", full_every=2).awaitTermination()
+    got = overdue.read_overdue_orders(spark, f"{scratch}/out").select("order_id", "src_offset", F.unix_millis("waiting_since") / 3_600_000, F.unix_millis("ended_at") / 3_600_000)
+    assert sorted(map(tuple, got.collect())) == [(1, 0, 0, 40), (2, 1, 1, None), (3, 10, 2, None), (4, 20, 3, None)]

@@ -117,6 +117,20 @@ def test_order_totals_stream_takes_back_what_changes_replace(spark, canal_captur
     _same(jobs.read_order_totals(spark, root), want)
 
 
+def test_order_totals_take_back_changes_from_before_the_log_was_written_whole(spark, scratch):
+    """Made-up changes of orders."""
+    def message(order, status, amount):
+        row = {"order_id": str(order), "user_id": "7", "amount": amount, "status": status, "remark": None, "update_time": None}
+        return {"data": [row], "old": None, "type": "INSERT", "database": "shop", "table": "tb_order", "isDdl": False, "es": 1, "ts": 1, "pkNames": ["order_id"]}
+
+    batches = [[(1, "CREATED", "1.50"), (2, "PAID", None)], [(3, "PAID", "4.00")], [(3, "CREATED", "5.00")], [(1, "PAID", "2.00")]]
+    for i, batch in enumerate(batches):
+        records(spark, [message(*x) for x in batch], offsets=[10 * i + k for k in range(len(batch))]).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        jobs.start_order_totals(read_capture_stream(spark, f"{scratch}/in", 1), f"{scratch}/out", f"{scratch}/checkpoint", full_every=2).awaitTermination()
+    got = jobs.read_order_totals(spark, f"{scratch}/out").collect()
+    assert sorted((r.status, r.orders, str(r.total_amount)) for r in got) == [("CREATED", 1, "5.00"), ("PAID", 2, "2.00")]
+
+
 def test_rows_of_a_hot_key_fill_several_files_in_log_order(spark, scratch):
     rows = spark.range(20_000).selectExpr("1 AS user_id", "id AS place")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the rows are few

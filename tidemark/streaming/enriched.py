@@ -2,55 +2,26 @@
 
 Each micro-batch adds the orders and users that it changed to two logs, joins what is new in either with the other, and
 writes the joined orders under its batch id.  So a renamed user updates all its orders, and an
-order that came before its user finds it later.  Every ``full_every``-th batch writes the logs whole, and readers start from the
-last such batch: what a batch reads is bounded by the tables and a few batches, not by the age of the job.
+order that came before its user finds it later.  See ``table_log`` for the logs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import changelog
-from tidemark.plans import canal_views as cv
-from tidemark.streaming.sinks import TableOutput, last_batch, latest_per_key, read_table, write_batch, write_once
+from tidemark.streaming.sinks import last_batch, latest_per_key, write_batch, write_once
+from tidemark.streaming.table_log import last_changes, log_output, read_batches
 
-#: Key, payload and source of the two logs.
-LOGS: dict[str, tuple[str, list[str], Callable[[DataFrame], DataFrame]]] = {
-    "users": ("user_id", ["username", "mobile"], cv.user_states),
-    "orders": ("order_id", ["user_id", "amount", "status"], cv.last_order_changes),
-}
 COLUMNS = ["user_id", "amount", "status", "user_found", "user_name", "mobile"]
 
 
-def _batches(spark: SparkSession, root: str, name: str, first: int, last: int) -> DataFrame:
-    return read_table(spark, root, name, keep_batch_id=True).filter(F.col("batch_id").between(first, last))
-
-
-def _last_changes(rows: DataFrame, name: str, *more: str) -> DataFrame:
-    key, payload, _ = LOGS[name]
-    return changelog.latest_by_key(rows, [key], cv.LOG_ORDER, [*payload, *more], keep_deleted=True, keep_order=True)
-
-
-def _log(spark: SparkSession, root: str, name: str, batch_id: int, full_every: int) -> TableOutput:
-    def changes(batch: DataFrame) -> DataFrame:
-        key, payload, source = LOGS[name]
-        new = source(batch).select(key, *cv.LOG_ORDER, "op", *payload)
-        if batch_id == 0 or batch_id % full_every:
-            return new
-        earlier = _batches(spark, root, name, batch_id - full_every, batch_id - 1)
-        return _last_changes(new.unionByName(earlier.drop("batch_id")), name)
-
-    return TableOutput(name, changes)
-
-
 def _joined(spark: SparkSession, root: str, batch_id: int, full_every: int) -> DataFrame:
     """The orders that the batch changed, or whose user it changed, with their users; deleted ones are not live."""
     first = batch_id - batch_id % full_every
-    users, orders = (_last_changes(_batches(spark, root, name, first, batch_id), name, "batch_id") for name in ("users", "orders"))
+    users, orders = (last_changes(read_batches(spark, root, name, first, batch_id), name, "batch_id") for name in ("users", "orders"))
     users = users.select("user_id", F.col("op").isin(*changelog.LIVE_OPS).alias("user_found"), "username", "mobile", F.col("batch_id").alias("user_batch"))
     found = F.coalesce("user_found", F.lit(False))
     both = orders.join(users, "user_id", "left").filter((F.col("batch_id") == batch_id) | (F.col("user_batch") == batch_id))
@@ -66,7 +37,7 @@ def start_enriched_orders(stream: DataFrame, root: str, checkpoint: str, trigger
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, batch_id, root, [_log(spark, root, name, batch_id, full_every) for name in LOGS])
+        write_batch(batch, batch_id, root, [log_output(spark, root, name, batch_id, full_every) for name in ("users", "orders")])
         write_once(_joined(spark, root, batch_id, full_every), f"{root}/enriched/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -76,5 +47,5 @@ def start_enriched_orders(stream: DataFrame, root: str, checkpoint: str, trigger
 def read_enriched_orders(spark: SparkSession, root: str, full_every: int = 50) -> DataFrame:
     """The joined table as of the last batch."""
     last = last_batch(spark, f"{root}/enriched")
-    rows = _batches(spark, root, "enriched", last - last % full_every, last)
+    rows = read_batches(spark, root, "enriched", last - last % full_every, last)
     return latest_per_key(rows, ["order_id"], ["batch_id"], ["live", *COLUMNS]).filter("live").drop("live")

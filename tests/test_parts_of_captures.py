@@ -23,6 +23,7 @@ def _count_parts(parts, batch, batch_id, root, outputs):
 @pytest.mark.parametrize("name", [
     "archive_erasure",
     "canal_to_debezium_events",
+    "canal_to_history",
 ])
 def test_captures_are_kept_in_more_parts_than_cores(spark, data_root, monkeypatch, name):
     parts = []

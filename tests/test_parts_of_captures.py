@@ -25,6 +25,7 @@ def _count_parts(parts, batch, batch_id, root, outputs):
     "canal_to_debezium_events",
     "canal_to_history",
     "canal_to_upsert",
+    "canal_topic_split",
 ])
 def test_captures_are_kept_in_more_parts_than_cores(spark, data_root, monkeypatch, name):
     parts = []

@@ -4,10 +4,12 @@ import os
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tidemark.plans import catalog
-from tidemark.streaming import sinks
+from tidemark.sources.topics import read_capture_stream
+from tidemark.streaming import enriched, sinks
 
 
 class Seen(Exception):
@@ -39,3 +41,12 @@ def test_captures_are_kept_in_more_parts_than_cores(spark, data_root, monkeypatc
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert parts[0] > spark.sparkContext.defaultParallelism
+
+
+def test_batches_of_files_are_kept_in_several_parts(spark, data_root, scratch, monkeypatch):
+    parts = []
+    monkeypatch.setattr(enriched, "write_batch", partial(_count_parts, parts))
+    spark.read.parquet(os.path.join(data_root, "sf0.001", "canal_records.parquet")).coalesce(1).write.parquet(f"{scratch}/in")
+    with pytest.raises(StreamingQueryException):
+        enriched.start_enriched_orders(read_capture_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert parts[0] > 1

@@ -43,6 +43,18 @@ def test_captures_are_kept_in_more_parts_than_cores(spark, data_root, monkeypatc
     assert parts[0] > spark.sparkContext.defaultParallelism
 
 
+def test_parts_grow_in_number_with_the_files(spark, scratch):
+    spark.range(1000).repartition(40).write.parquet(f"{scratch}/in")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # each file is a split
+    parts = []
+    try:
+        with pytest.raises(Seen):
+            _count_parts(parts, spark.read.parquet(f"{scratch}/in"), 0, scratch, [])
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert parts[0] > 100
+
+
 def test_batches_of_files_are_kept_in_several_parts(spark, data_root, scratch, monkeypatch):
     parts = []
     monkeypatch.setattr(enriched, "write_batch", partial(_count_parts, parts))

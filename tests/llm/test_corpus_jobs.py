@@ -289,6 +289,18 @@ def test_licenses_in_whole_texts_and_usual_notices(spark):
     assert [(x, t[:60], got[f"{i}/x"]) for i, (x, t) in enumerate(cases) if got[f"{i}/x"] != x] == []
 
 
+def test_denied_licenses_are_not_stated(spark):
+    """The notices are made up for the test."""
+    cases = [
+        (None, "This program is not licensed under the GPL."), (None, "Unlike projects under the MIT License, this one is proprietary."), (None, "It is no longer released under the terms of the Apache License 2.0."),
+        ("MIT", "Do not remove this line. Licensed under the MIT License."), ("Apache-2.0", "This program is not licensed under the GPL.\nIt is released under the Apache License, Version 2.0."),
+        ("MIT", "This file may not be copied except under the terms of the MIT License."), ("CC-BY-NC-4.0", "Not for sale, licensed under CC BY-NC 4.0."),
+    ]
+    files = spark.createDataFrame([(f"{i}/x", t) for i, (_, t) in enumerate(cases)], "path string, text string")
+    got = {r.path: r.license.id for r in license_scan.file_licenses(files, license_scan.templates(spark), F.col("path"), F.col("text")).collect()}
+    assert [(x, t, got[f"{i}/x"]) for i, (x, t) in enumerate(cases) if got[f"{i}/x"] != x] == []
+
+
 def test_documents_state_licenses(spark, scratch):
     _documents(spark, ["Some prose.\nReleased under the MIT License.\nMore prose.", "no notice", None]).write.parquet(f"{scratch}/documents.parquet")
     assert {r.doc_id: r.license for r in queries.document_licenses(spark, scratch).collect()} == {0: "MIT", 1: None, 2: None}
